@@ -11,8 +11,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from relaylog.operators import cleaning, rollup, unify
-from relaylog.sources.tables import read_messages, read_statuses
+from relaylog.operators import cleaning, duplicates, quality, rollup, unify
+from relaylog.sources.tables import read_message_updates, read_messages, read_quality_rules, read_statuses
 
 # Run time used when a job is asked for a reproducible report.
 DEFAULT_AS_OF = dt.datetime(2024, 6, 1, 0, 0, 0)
@@ -80,3 +80,79 @@ def unified_messages_clean(spark, root):
 
 def unified_without_statuses(spark, root):
     return unify.unified_without_statuses(_m(spark, root))
+
+
+def _counters(spark, root, as_of=DEFAULT_AS_OF, with_duplicates=False):
+    m, s = _m(spark, root), _s(spark, root)
+    dups = None
+    if with_duplicates:
+        dups, _rejected = duplicates.duplicate_records(duplicates.duplicate_content(m), as_of)
+    return quality.quality_counters(m, s, as_of, duplicates=dups)
+
+
+def row_totals(spark, root):
+    return _counters(spark, root).select("total_messages", "total_statuses")
+
+
+def missing_required_count(spark, root):
+    return _counters(spark, root).select("missing_required_fields")
+
+
+def invalid_status_count(spark, root):
+    return _counters(spark, root).select("invalid_statuses")
+
+
+def messages_without_status(spark, root):
+    return _counters(spark, root).select("messages_without_status")
+
+
+def future_timestamps(spark, root):
+    return _counters(spark, root).select("future_timestamps")
+
+
+def quality_checks(spark, root):
+    return quality.quality_checks(_counters(spark, root))
+
+
+def quality_report(spark, root):
+    return quality.quality_report(_counters(spark, root, with_duplicates=True), DEFAULT_AS_OF)
+
+
+def quality_summary(spark, root):
+    return quality.quality_summary(quality.quality_checks(_counters(spark, root)), DEFAULT_AS_OF)
+
+
+def configurable_quality_checks(spark, root):
+    rules = read_quality_rules(spark, root)
+    return quality.configurable_quality_checks(
+        rules, {"messages": _m(spark, root), "statuses": _s(spark, root)}, DEFAULT_AS_OF
+    )
+
+
+def duplicate_content(spark, root):
+    return duplicates.duplicate_content(_m(spark, root))
+
+
+def duplicate_records(spark, root):
+    kept, _rejected = duplicates.duplicate_records(duplicates.duplicate_content(_m(spark, root)), DEFAULT_AS_OF)
+    return kept
+
+
+def dq_duplicate_messages(spark, root):
+    return duplicates.dq_duplicate_messages(_m(spark, root))
+
+
+def duplicate_uuid_messages(spark, root):
+    return duplicates.duplicate_uuid_messages(_m(spark, root))
+
+
+def duplicate_resolution(spark, root):
+    return duplicates.duplicate_resolution(_m(spark, root))
+
+
+def duplicate_time_window(spark, root):
+    return duplicates.duplicate_time_window(_m(spark, root))
+
+
+def duplicate_key_clusters(spark, root):
+    return duplicates.duplicate_key_clusters(_m(spark, root), read_message_updates(spark, root))
