@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from relaylog.operators import cleaning, duplicates, quality, rollup, unify
+from relaylog.operators import analytics, cleaning, duplicates, quality, rollup, unify, validation
 from relaylog.sources.tables import read_message_updates, read_messages, read_quality_rules, read_statuses
 
 # Run time used when a job is asked for a reproducible report.
@@ -156,3 +156,91 @@ def duplicate_time_window(spark, root):
 
 def duplicate_key_clusters(spark, root):
     return duplicates.duplicate_key_clusters(_m(spark, root), read_message_updates(spark, root))
+
+
+def validate_messages(spark, root):
+    return validation.validate_messages(_m(spark, root))
+
+
+def validate_statuses(spark, root):
+    return validation.validate_statuses(_s(spark, root))
+
+
+def validate_domains(spark, root):
+    return validation.validate_domains(_m(spark, root))
+
+
+def parse_iso_or_keep(spark, root):
+    return validation.parse_iso_or_keep(_m(spark, root))
+
+
+def last_status_reconciliation(spark, root):
+    return analytics.last_status_reconciliation(_m(spark, root), _s(spark, root))
+
+
+def daily_delivery_funnel(spark, root):
+    return analytics.daily_delivery_funnel(_m(spark, root), _s(spark, root))
+
+
+def template_read_rates(spark, root):
+    return analytics.template_read_rates(_m(spark, root), _s(spark, root))
+
+
+def sent_to_read_latency(spark, root):
+    return analytics.sent_to_read_latency(_s(spark, root))
+
+
+def delivery_latency_percentiles(spark, root):
+    return analytics.delivery_latency_percentiles(_s(spark, root))
+
+
+def daily_active_contacts(spark, root):
+    return analytics.daily_active_contacts(_m(spark, root))
+
+
+def approx_daily_active_contacts(spark, root):
+    return analytics.approx_daily_active_contacts(_m(spark, root))
+
+
+def contact_engagement(spark, root):
+    return analytics.contact_engagement(_m(spark, root), _s(spark, root))
+
+
+def inbound_reply_latency(spark, root):
+    return analytics.inbound_reply_latency(_m(spark, root))
+
+
+def contact_sessions_24h(spark, root):
+    return analytics.contact_sessions(_m(spark, root), 24 * 3600)
+
+
+def top_reply_texts(spark, root):
+    return analytics.top_reply_texts(_m(spark, root), 20)
+
+
+def message_volume_rollup(spark, root):
+    return analytics.message_volume_rollup(_m(spark, root))
+
+
+def status_order_anomalies(spark, root):
+    return analytics.status_order_anomalies(_s(spark, root))
+
+
+def late_status_arrivals(spark, root):
+    return analytics.late_status_arrivals(_s(spark, root))
+
+
+def line_failure_rates(spark, root):
+    return analytics.line_failure_rates(_m(spark, root), _s(spark, root))
+
+
+def statuses_per_message_distribution(spark, root):
+    return analytics.statuses_per_message_distribution(_s(spark, root))
+
+
+def external_time_drift(spark, root):
+    return analytics.external_time_drift(_m(spark, root))
+
+
+def orphan_statuses(spark, root):
+    return analytics.orphan_statuses(_s(spark, root), _m(spark, root))
