@@ -8,10 +8,14 @@ and returns a lazy DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from relaylog.operators import analytics, cleaning, duplicates, quality, rollup, unify, validation
+from relaylog.plans import pipeline
+from relaylog.session import scratch_path
+from relaylog.sources import catalog, jsonl
 from relaylog.sources.tables import read_message_updates, read_messages, read_quality_rules, read_statuses
 
 # Run time used when a job is asked for a reproducible report.
@@ -244,3 +248,77 @@ def external_time_drift(spark, root):
 
 def orphan_statuses(spark, root):
     return analytics.orphan_statuses(_s(spark, root), _m(spark, root))
+
+
+def _namespace(purpose: str) -> str:
+    return f"relaylog_{purpose}_{uuid.uuid4().hex[:10]}"
+
+
+def _counts_frame(spark, pairs, first: str, second: str = "rows"):
+    return spark.createDataFrame([(n, int(r)) for n, r in pairs], f"{first} string, {second} bigint")
+
+
+def transform_all(spark, root):
+    res = pipeline.transform_all(_m(spark, root), _s(spark, root), DEFAULT_AS_OF)
+    counts = [(n, df.count()) for n, df in res.named().items()]
+    res.release()
+    return _counts_frame(spark, counts, "result")
+
+
+def derive_tables(spark, root):
+    ns = _namespace("derive")
+    catalog.write_table(_m(spark, root), ns, "messages_raw")
+    catalog.write_table(_s(spark, root), ns, "statuses_raw")
+    return _counts_frame(spark, pipeline.derive_tables(spark, ns).items(), "table_name")
+
+
+def table_materialize(spark, root):
+    ns = _namespace("materialize")
+    catalog.write_table(_s(spark, root), ns, "statuses_raw")
+    return pipeline.table_materialize(spark, ns)
+
+
+def table_write(spark, root):
+    ns = _namespace("write")
+    m = _m(spark, root)
+    catalog.write_table(m, ns, "messages", "replace")
+    catalog.write_table(m, ns, "messages", "append")
+    return catalog.read_table(spark, ns, "messages")
+
+
+def jsonl_write(spark, root):
+    out = scratch_path(spark, "jsonl_write")
+    unified = unify.unified_messages_raw(_m(spark, root), _s(spark, root))
+    jsonl.write_jsonl(unified, out)
+    return jsonl.read_jsonl_as_text(spark, out, unified.columns)
+
+
+def export_results(spark, root):
+    res = pipeline.transform_all(_m(spark, root), _s(spark, root), DEFAULT_AS_OF)
+    written = pipeline.export_results(res, scratch_path(spark, "export"))
+    res.release()
+    return _counts_frame(spark, written.items(), "output")
+
+
+def publish_tables(spark, root):
+    results = pipeline.publish_tables(_m(spark, root), _s(spark, root), DEFAULT_AS_OF, _namespace("publish"))
+    return catalog.results_frame(spark, results)
+
+
+def daily_etl_run(spark, root):
+    written = pipeline.daily_etl_run(
+        _m(spark, root), _s(spark, root), DEFAULT_AS_OF, _namespace("daily"), scratch_path(spark, "daily_export")
+    )
+    return _counts_frame(spark, written, "table_name")
+
+
+def rerun_after_failure(spark, root):
+    return pipeline.rerun_after_failure(
+        _m(spark, root), _s(spark, root), DEFAULT_AS_OF, _namespace("rerun"), scratch_path(spark, "rerun_export")
+    )
+
+
+def quarantine_invalid_messages(spark, root):
+    ns = _namespace("quarantine")
+    pipeline.quarantine_invalid_messages(_m(spark, root), ns)
+    return catalog.read_table(spark, ns, "messages_quarantine")
