@@ -133,3 +133,62 @@ LATEST_READ_STATUS_SQL = (
     f"SELECT message_uuid, {_READ_FIELDS} FROM ({_DUCK_TIMED}) t "
     f"WHERE message_uuid IS NOT NULL AND timestamp IS NOT NULL AND status = 'read' GROUP BY message_uuid"
 )
+
+
+# Mergeable form of the rollup. Each detail column holds the winning
+# struct(ts, id, uuid, v) instead of just v, so partial rollups of disjoint
+# batches combine exactly: counts add and each field keeps the larger struct.
+def _state_values(statuses=STATUSES, fields=STATUS_DETAIL_FIELDS) -> list[tuple[str, Column, Column]]:
+    """(name, per-row value, aggregate) for every column of the mergeable rollup."""
+    out = []
+    for s in statuses:
+        hit = (F.col("status") == F.lit(s)).cast("bigint")
+        out.append((s, F.coalesce(hit, F.lit(0).cast("bigint")), None))
+    for s in statuses:
+        for suffix, src, _dtype, _is_time in fields:
+            value = F.col(src)
+            keep = (F.col("status") == F.lit(s)) & value.isNotNull()
+            rank = F.struct(
+                F.col("timestamp").alias("ts"), F.col("id").alias("id"), F.col("uuid").alias("uuid"), value.alias("v")
+            )
+            out.append((f"{s}_{suffix}", F.when(keep, rank), None))
+    return out
+
+
+def state_columns(statuses=STATUSES, fields=STATUS_DETAIL_FIELDS) -> list[Column]:
+    """Aggregates building the mergeable rollup from time-read status rows."""
+    out = []
+    for name, value, _ in _state_values(statuses, fields):
+        out.append((F.sum(value) if name in statuses else F.max(value)).alias(name))
+    return out
+
+
+def state_rows(statuses: DataFrame, statuses_domain=STATUSES) -> DataFrame:
+    """Each raw status row in mergeable form, unaggregated, ready to be merged with a stored rollup."""
+    timed = _keyed_with_times(statuses)
+    return timed.select("message_uuid", *[v.alias(n) for n, v, _ in _state_values(statuses_domain)])
+
+
+def rollup_state(statuses: DataFrame, statuses_domain=STATUSES) -> DataFrame:
+    """Mergeable rollup of raw status rows (times read here)."""
+    return _keyed_with_times(statuses).groupBy("message_uuid").agg(*state_columns(statuses_domain))
+
+
+def merge_states(*states: DataFrame, statuses_domain=STATUSES) -> DataFrame:
+    """Combine mergeable rollups of disjoint batches into one."""
+    union = states[0]
+    for st in states[1:]:
+        union = union.unionByName(st)
+    details = [c for c in union.columns if c not in ("message_uuid", *statuses_domain)]
+    return union.groupBy("message_uuid").agg(
+        *[F.sum(s).cast("bigint").alias(s) for s in statuses_domain], *[F.max(c).alias(c) for c in details]
+    )
+
+
+def state_to_flat(state: DataFrame, statuses_domain=STATUSES) -> DataFrame:
+    """The 41-column rollup from its mergeable form."""
+    details = [f"{s}_{suffix}" for s in statuses_domain for suffix, *_ in STATUS_DETAIL_FIELDS]
+    return state.select(
+        "message_uuid", *[F.col(s).cast("bigint").alias(s) for s in statuses_domain],
+        *[F.col(f"{c}.v").alias(c) for c in details],
+    )

@@ -12,10 +12,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from relaylog.operators import analytics, cleaning, duplicates, quality, rollup, unify, validation
-from relaylog.plans import pipeline
+from relaylog.operators import analytics, cleaning, duplicates, quality, rollup, unify, validation, versions
+from relaylog.plans import incremental, pipeline
 from relaylog.session import scratch_path
 from relaylog.sources import catalog, jsonl
+from relaylog.streaming import jobs
 from relaylog.sources.tables import read_message_updates, read_messages, read_quality_rules, read_statuses
 
 # Run time used when a job is asked for a reproducible report.
@@ -322,3 +323,77 @@ def quarantine_invalid_messages(spark, root):
     ns = _namespace("quarantine")
     pipeline.quarantine_invalid_messages(_m(spark, root), ns)
     return catalog.read_table(spark, ns, "messages_quarantine")
+
+
+def message_upsert(spark, root):
+    ns = _namespace("upsert")
+    catalog.write_table(_m(spark, root), ns, "messages")
+    incremental.upsert_messages(spark, ns, "messages", read_message_updates(spark, root))
+    return catalog.read_table(spark, ns, "messages")
+
+
+def message_history_scd2(spark, root):
+    ns = _namespace("history")
+    incremental.merge_message_history(spark, ns, "message_history", _m(spark, root))
+    incremental.merge_message_history(spark, ns, "message_history", read_message_updates(spark, root))
+    return catalog.read_table(spark, ns, "message_history")
+
+
+def status_event_dedup(spark, root):
+    return versions.status_event_dedup(_s(spark, root))
+
+
+def repeated_status_rows(spark, root):
+    return versions.repeated_status_rows(_s(spark, root))
+
+
+def incremental_status_merge(spark, root):
+    ns = _namespace("incremental")
+    return incremental.merge_by_arrival_day(
+        spark, _s(spark, root), ns, "message_status_flat_state", scratch_path(spark, "status_arrivals")
+    )
+
+
+def status_rollup_stream(spark, root):
+    ns = _namespace("rollup_stream")
+    q = jobs.start_status_rollup(
+        jobs.status_stream(spark, root, "statuses.parquet"), ns, "message_status_flat", scratch_path(spark, "rollup_stream")
+    )
+    jobs.run_to_end(q)
+    return catalog.read_table(spark, ns, "message_status_flat")
+
+
+def message_tracking_stream(spark, root):
+    ns = _namespace("tracking_stream")
+    q = jobs.start_message_tracking(
+        _m(spark, root), jobs.status_stream(spark, root, "statuses.parquet"), ns, "unified_messages",
+        scratch_path(spark, "tracking_stream"),
+    )
+    jobs.run_to_end(q)
+    return catalog.read_table(spark, ns, "unified_messages")
+
+
+def status_dedup_stream(spark, root):
+    out = scratch_path(spark, "dedup_stream_out")
+    q = jobs.start_status_dedup(jobs.status_stream(spark, root, "statuses.parquet"), out, scratch_path(spark, "dedup_stream"))
+    jobs.run_to_end(q)
+    return spark.read.parquet(out).select(*_s(spark, root).columns)
+
+
+def hourly_status_counts_stream(spark, root):
+    ns = _namespace("hourly_stream")
+    q = jobs.start_hourly_status_counts(
+        jobs.status_stream(spark, root, "statuses.parquet"), ns, "hourly_status_counts", scratch_path(spark, "hourly_stream")
+    )
+    jobs.run_to_end(q)
+    return catalog.read_table(spark, ns, "hourly_status_counts").select("window_start", "status", "events")
+
+
+def message_updates_stream(spark, root):
+    ns = _namespace("updates_stream")
+    catalog.write_table(_m(spark, root), ns, "messages")
+    q = jobs.start_message_updates(
+        jobs.message_stream(spark, root, "message_updates.parquet"), ns, "messages", scratch_path(spark, "updates_stream")
+    )
+    jobs.run_to_end(q)
+    return catalog.read_table(spark, ns, "messages")

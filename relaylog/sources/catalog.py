@@ -72,7 +72,7 @@ def swap_in(df: DataFrame, namespace: str, table: str) -> int:
 
 def recover_swap(spark: SparkSession, namespace: str, table: str) -> None:
     """Finish a swap that stopped between dropping the old table and renaming the new one."""
-    if table_exists(spark, namespace, table):
+    if not spark.catalog.databaseExists(namespace) or table_exists(spark, namespace, table):
         return
     prefix = f"{table}__staged_"
     staged = [t.name for t in spark.catalog.listTables(namespace) if t.name.startswith(prefix)]
