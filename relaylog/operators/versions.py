@@ -123,3 +123,7 @@ REPEATED_STATUS_ROWS_SQL = (
     f"SELECT id, sum(n) AS copies, count(*) = 1 AS identical FROM "
     f"(SELECT {_SC}, count(*) AS n FROM statuses GROUP BY ALL) v GROUP BY id HAVING sum(n) >= 2"
 )
+STATUS_DEDUP_FIRST_SQL = (
+    f"SELECT {_SC} FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY rn) AS k FROM "
+    f"(SELECT *, row_number() OVER () AS rn FROM statuses) a) b WHERE k = 1"
+)

@@ -12,7 +12,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from relaylog.operators import analytics, cleaning, duplicates, quality, rollup, unify, validation, versions
+from relaylog.operators import (
+    analytics,
+    cleaning,
+    duplicates,
+    propensity,
+    quality,
+    rollup,
+    unify,
+    validation,
+    versions,
+)
 from relaylog.plans import incremental, pipeline
 from relaylog.session import scratch_path
 from relaylog.sources import catalog, jsonl
@@ -397,3 +407,13 @@ def message_updates_stream(spark, root):
     )
     jobs.run_to_end(q)
     return catalog.read_table(spark, ns, "messages")
+
+
+# Examples inserted from this time on are held out and scored.
+READ_MODEL_CUTOFF = dt.datetime(2024, 5, 1)
+
+
+def read_propensity_model(spark, root):
+    return propensity.read_propensity(
+        _m(spark, root), _s(spark, root), READ_MODEL_CUTOFF, scratch_path(spark, "read_propensity_model")
+    )

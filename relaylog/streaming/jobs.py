@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from relaylog.functions.times import read_time
+from relaylog.functions.times import duckdb_read_time, read_time
 from relaylog.operators.cleaning import conform_messages
 from relaylog.operators.rollup import state_columns, state_to_flat
 from relaylog.operators.unify import join_rollup
@@ -171,3 +171,11 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+# Reference SQL (DuckDB) over a view named statuses: the final counts of the hourly stream.
+HOURLY_STATUS_COUNTS_SQL = (
+    f"SELECT date_trunc('hour', t) AS window_start, status, count(*) AS events FROM (SELECT "
+    f"{duckdb_read_time('timestamp')} AS t, status FROM statuses) s WHERE t IS NOT NULL "
+    f"AND status IN ('sent', 'delivered', 'read', 'failed', 'deleted') GROUP BY 1, 2"
+)
