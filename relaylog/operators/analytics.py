@@ -145,8 +145,14 @@ def daily_active_contacts(messages: DataFrame) -> DataFrame:
     return _daily_contacts(messages, exact=True, rsd=0.0)
 
 
-def approx_daily_active_contacts(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """The same counts from HyperLogLog++ sketches with relative standard deviation ``rsd``."""
+def approx_daily_active_contacts(messages: DataFrame, rsd: float = 0.004) -> DataFrame:
+    """The same counts from HyperLogLog++ sketches with relative standard deviation ``rsd``.
+
+    The sketch has a fixed size per day (about 100 KB at the default), so
+    memory does not grow with traffic. The default precision keeps register
+    collisions rare even on quiet days with a few dozen contacts, where one
+    collision already costs several percent.
+    """
     return _daily_contacts(messages, exact=False, rsd=rsd)
 
 
