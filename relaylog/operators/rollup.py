@@ -1,14 +1,18 @@
 """Rolling the status log up to one row per message.
 
-All counts and all "latest" fields come from a single grouped aggregate, so the
-log is shuffled once on ``message_uuid``. Partial aggregation runs before the
-shuffle, which keeps a broadcast message that owns a large share of the log
-from landing whole on one task.
+The rollup is two grouped aggregates. The first groups the log by
+(message_uuid, status) and computes one count and seven "latest" fields per
+group; the second pivots the at most five status rows of each message into the
+41 output columns. Both shuffles move reduced data: partial aggregation runs
+before each one, so a broadcast message that owns a large share of the log is
+cut down to a handful of rows per map task before it is shuffled. Evaluating 7
+ranked aggregates per log row instead of 35 makes this faster than a single
+pivoting aggregate, even though it adds a small second shuffle.
 
 "Latest" is per field: each detail column holds the latest non-null value among
 the rows of its status, ranked by (read timestamp, id, uuid) with nulls lowest,
 so one output row can mix values of different events. ``max_by`` with a null
-ordering for non-matching rows expresses exactly that.
+ordering for rows where the field is null expresses exactly that.
 """
 
 from __future__ import annotations
@@ -43,6 +47,35 @@ def latest_columns(statuses=STATUSES, fields=STATUS_DETAIL_FIELDS) -> list[Colum
     return out
 
 
+def per_status_columns(fields=STATUS_DETAIL_FIELDS) -> list[Column]:
+    """Row count and latest non-null detail fields of one (message, status) group."""
+    out = [F.count(F.lit(1)).alias("_rows")]
+    for suffix, src, _dtype, _is_time in fields:
+        value = F.col(src)
+        out.append(F.max_by(value, F.when(value.isNotNull(), _rank(value))).alias(f"_{suffix}"))
+    return out
+
+
+def pivot_columns(statuses=STATUSES, fields=STATUS_DETAIL_FIELDS, with_counts: bool = True) -> list[Column]:
+    """Spread the per-status rows of one message into count and detail columns."""
+    status = F.col("status")
+    out = []
+    if with_counts:
+        out += [F.sum(F.when(status == F.lit(s), F.col("_rows")).otherwise(F.lit(0))).cast("bigint").alias(s)
+                for s in statuses]
+    for s in statuses:
+        for suffix, *_ in fields:
+            out.append(F.max(F.when(status == F.lit(s), F.col(f"_{suffix}"))).alias(f"{s}_{suffix}"))
+    return out
+
+
+def two_level_rollup(timed: DataFrame, statuses_domain=STATUSES, fields=STATUS_DETAIL_FIELDS,
+                     with_counts: bool = True) -> DataFrame:
+    """Rollup of time-read status rows through a (message, status) aggregate and a pivot."""
+    per_status = timed.groupBy("message_uuid", "status").agg(*per_status_columns(fields))
+    return per_status.groupBy("message_uuid").agg(*pivot_columns(statuses_domain, fields, with_counts))
+
+
 def _keyed_with_times(statuses: DataFrame) -> DataFrame:
     keyed = statuses.where(F.col("message_uuid").isNotNull())
     return keyed.select(
@@ -58,7 +91,7 @@ def status_counts(statuses: DataFrame, statuses_domain=STATUSES) -> DataFrame:
 
 def latest_status_fields(statuses: DataFrame, statuses_domain=STATUSES) -> DataFrame:
     """Per message uuid, the 35 latest detail fields without counts (raw log)."""
-    return _keyed_with_times(statuses).groupBy("message_uuid").agg(*latest_columns(statuses_domain))
+    return two_level_rollup(_keyed_with_times(statuses), statuses_domain, with_counts=False)
 
 
 def message_status_flat(statuses: DataFrame, statuses_domain=STATUSES) -> DataFrame:
@@ -67,9 +100,7 @@ def message_status_flat(statuses: DataFrame, statuses_domain=STATUSES) -> DataFr
     Unknown statuses and unreadable times stay in: a uuid with only unknown
     statuses gets a row of zeros.
     """
-    return _keyed_with_times(statuses).groupBy("message_uuid").agg(
-        *count_columns(statuses_domain), *latest_columns(statuses_domain)
-    )
+    return two_level_rollup(_keyed_with_times(statuses), statuses_domain)
 
 
 def status_wide_clean(statuses: DataFrame, statuses_domain=STATUSES) -> DataFrame:
@@ -79,7 +110,7 @@ def status_wide_clean(statuses: DataFrame, statuses_domain=STATUSES) -> DataFram
 
 def rollup_known(known: DataFrame, statuses_domain=STATUSES) -> DataFrame:
     """Rollup of rows that are already cleaned, filtered to known statuses and time-read."""
-    return known.groupBy("message_uuid").agg(*count_columns(statuses_domain), *latest_columns(statuses_domain))
+    return two_level_rollup(known, statuses_domain)
 
 
 def latest_status(statuses: DataFrame, status: str = "read") -> DataFrame:

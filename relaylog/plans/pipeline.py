@@ -137,7 +137,10 @@ def publish_tables(messages: DataFrame, statuses: DataFrame, as_of: dt.datetime,
         "statuses_raw": statuses,
         "message_status_flat": res.message_status_flat,
     }
-    return catalog.publish(tables, namespace, mode)
+    try:
+        return catalog.publish(tables, namespace, mode)
+    finally:
+        res.release()
 
 
 class RunStopped(RuntimeError):
@@ -167,17 +170,19 @@ def daily_etl_run(messages: DataFrame, statuses: DataFrame, as_of: dt.datetime,
         "quality_report": res.quality_report,
     }
     written: list[tuple[str, int]] = []
-    for name, df in first.items():
-        try:
-            rows = catalog.write_table(df, namespace, name, mode)
-        except RunStopped:
-            raise
-        except Exception:  # any failed write sends the run to the file export
-            exported = export_results(res, export_dir)
-            return list(exported.items())
-        written.append((name, rows))
-        if on_table_written:
-            on_table_written(name)
+    try:
+        for name, df in first.items():
+            try:
+                rows = catalog.write_table(df, namespace, name, mode)
+            except RunStopped:
+                raise
+            except Exception:  # any failed write sends the run to the file export
+                return list(export_results(res, export_dir).items())
+            written.append((name, rows))
+            if on_table_written:
+                on_table_written(name)
+    finally:
+        res.release()
     derived = derive_tables(spark, namespace)
     for name in DERIVED_TABLES:
         written.append((name, derived[name]))

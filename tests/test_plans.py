@@ -16,13 +16,20 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_rollup_has_one_exchange(spark, sf001):
+def test_rollup_shuffles_only_aggregated_rows(spark, sf001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = _plan(rollup.message_status_flat(read_statuses(spark, sf001)))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert plan.count("Exchange hashpartitioning") == 1
+    exchanges = [ln for ln in plan.splitlines() if "Exchange hashpartitioning" in ln]
+    assert len(exchanges) == 2
+    # each exchange sits above a partial aggregate, so raw log rows are never shuffled
+    lines = plan.splitlines()
+    for i, ln in enumerate(lines):
+        if "Exchange hashpartitioning" in ln:
+            below = " ".join(lines[i + 1:i + 3])
+            assert "partial_" in below
 
 
 @pytest.mark.parametrize("name", [
