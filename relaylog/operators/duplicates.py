@@ -234,6 +234,16 @@ DUPLICATE_RECORDS_SQL = (
     "CAST(NULL AS VARCHAR) AS duplicate_group FROM ({dup}) d) r "
     "WHERE uuid <> '' AND direction IN ('inbound', 'outbound')"
 ).format(ws=_WS_SQL, ins=duckdb_read_time("inserted_at"), dup=DUPLICATE_CONTENT_SQL)
+DUPLICATE_RECORDS_REJECTED_SQL = (
+    "SELECT *, list_filter([CASE WHEN uuid = '' THEN 'uuid' END, "
+    "CASE WHEN direction NOT IN ('inbound', 'outbound') THEN 'direction' END], lambda x: x IS NOT NULL) AS errors "
+    "FROM (SELECT coalesce(id, 0) AS id, trim(content, '{ws}') AS content, "
+    "coalesce({ins}, TIMESTAMP '2024-06-01 00:00:00') AS inserted_at, "
+    "CASE WHEN uuid IS NULL THEN 'unknown-uuid' ELSE trim(uuid, '{ws}') END AS uuid, "
+    "CASE WHEN direction IS NULL THEN 'unknown' ELSE trim(direction, '{ws}') END AS direction, "
+    "CAST(NULL AS VARCHAR) AS duplicate_group FROM ({dup}) d) r "
+    "WHERE uuid = '' OR direction NOT IN ('inbound', 'outbound')"
+).format(ws=_WS_SQL, ins=duckdb_read_time("inserted_at"), dup=DUPLICATE_CONTENT_SQL)
 DQ_DUPLICATE_MESSAGES_SQL = (
     "SELECT id AS message_id, count(*) AS dup_count FROM messages GROUP BY id HAVING count(*) > 1"
 )

@@ -417,3 +417,13 @@ def read_propensity_model(spark, root):
     return propensity.read_propensity(
         _m(spark, root), _s(spark, root), READ_MODEL_CUTOFF, scratch_path(spark, "read_propensity_model")
     )
+
+
+def duplicate_records_rejected(spark, root):
+    _kept, rejected = duplicates.duplicate_records(duplicates.duplicate_content(_m(spark, root)), DEFAULT_AS_OF)
+    return rejected
+
+
+def valid_messages(spark, root):
+    valid, _rejected = validation.split_valid(validation.message_contract_errors(_m(spark, root)))
+    return valid
