@@ -12,12 +12,35 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+ISO_TIME_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+
+
+def read_time_sql(column: str) -> str:
+    """The reading rule as a Spark SQL expression over the named column."""
+    c = "`" + column.replace("`", "``") + "`"
+    sign = f"substring({c}, -6, 1)"
+    offset = (
+        f"CASE WHEN {sign} IN ('+', '-') THEN (CASE WHEN {sign} = '-' THEN -1 ELSE 1 END) * "
+        f"(CAST(substring({c}, -5, 2) AS INT) * 3600 + CAST(substring({c}, -2, 2) AS INT) * 60) ELSE 0 END"
+    )
+    local = (
+        f"CASE WHEN endswith({c}, 'Z') THEN substr({c}, 1, length({c}) - 1) "
+        f"WHEN {sign} IN ('+', '-') THEN substr({c}, 1, length({c}) - 6) ELSE {c} END"
+    )
+    return (
+        f"CASE WHEN {c} RLIKE '{ISO_TIME_PATTERN}' THEN "
+        f"timestampadd(SECOND, -({offset}), try_cast({local} AS TIMESTAMP_NTZ)) END"
+    )
 
 
 def read_time(c) -> Column:
-    """Read ISO 8601 text as a UTC ``timestamp_ntz``; other text gives null."""
-    c = F.col(c) if isinstance(c, str) else c
+    """Read ISO 8601 text as a UTC ``timestamp_ntz``; other text gives null.
+
+    A column name is turned into one SQL expression, which keeps plan building
+    cheap when many time columns are read; a Column is handled with the same rule.
+    """
+    if isinstance(c, str):
+        return F.expr(read_time_sql(c))
     n = F.length(c)
     has_z = c.endswith(F.lit("Z"))
     # After the pattern check, a sign six characters from the end can only start an offset.

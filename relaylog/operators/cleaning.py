@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relaylog.functions.times import duckdb_read_time, read_time
+from relaylog.functions.times import duckdb_read_time, read_time_sql
 from relaylog.schemas import (
     CONFORMED_LAYOUT,
     MESSAGE_CLEAN_KEYS,
@@ -40,10 +40,14 @@ def clean_statuses(statuses: DataFrame, keys=STATUS_CLEAN_KEYS) -> DataFrame:
     return statuses.where(_all_not_null(keys))
 
 
+def _q(name: str) -> str:
+    return "`" + name + "`"
+
+
 def read_times(df: DataFrame, columns) -> DataFrame:
     """Replace the named text columns by their read times, keeping column order."""
     wanted = set(columns)
-    return df.select(*[read_time(c).alias(c) if c in wanted else F.col(c) for c in df.columns])
+    return df.selectExpr(*[f"{read_time_sql(c)} AS {_q(c)}" if c in wanted else _q(c) for c in df.columns])
 
 
 def coerce_timestamps(messages: DataFrame, columns=MESSAGE_TIME_COLUMNS) -> DataFrame:
@@ -54,8 +58,8 @@ def coerce_timestamps(messages: DataFrame, columns=MESSAGE_TIME_COLUMNS) -> Data
 def conform_messages(messages: DataFrame) -> DataFrame:
     """The 18 leading columns of the unified view: renamed, ordered, times read."""
     times = set(MESSAGE_TIME_COLUMNS)
-    return messages.select(
-        *[(read_time(src) if src in times else F.col(src)).alias(name) for name, src in CONFORMED_LAYOUT]
+    return messages.selectExpr(
+        *[f"{read_time_sql(src) if src in times else _q(src)} AS {_q(name)}" for name, src in CONFORMED_LAYOUT]
     )
 
 

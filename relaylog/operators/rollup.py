@@ -20,20 +20,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relaylog.functions.times import duckdb_read_time, read_time
+from relaylog.functions.times import duckdb_read_time, read_time, read_time_sql
 from relaylog.operators.cleaning import clean_statuses, known_statuses
 from relaylog.schemas import STATUS_DETAIL_FIELDS, STATUS_TIME_COLUMNS, STATUSES
 
 
-def _rank(value: Column) -> Column:
+def _q(name: str) -> str:
+    return "`" + name + "`"
+
+
+def _rank_sql(value: str) -> str:
     # The value itself is the last tie-break so that rows equal on
     # (timestamp, id, uuid) give a deterministic answer.
-    return F.struct(F.col("timestamp"), F.col("id"), F.col("uuid"), value)
+    return f"named_struct('ts', `timestamp`, 'id', `id`, 'uuid', `uuid`, 'v', {_q(value)})"
 
 
 def count_columns(statuses=STATUSES) -> list[Column]:
     """Zero-filled row counts per exact status value."""
-    return [F.count_if(F.col("status") == F.lit(s)).alias(s) for s in statuses]
+    return [F.expr(f"count_if(`status` = '{s}') AS {_q(s)}") for s in statuses]
 
 
 def latest_columns(statuses=STATUSES, fields=STATUS_DETAIL_FIELDS) -> list[Column]:
@@ -41,31 +45,28 @@ def latest_columns(statuses=STATUSES, fields=STATUS_DETAIL_FIELDS) -> list[Colum
     out = []
     for s in statuses:
         for suffix, src, _dtype, _is_time in fields:
-            value = F.col(src)
-            keep = (F.col("status") == F.lit(s)) & value.isNotNull()
-            out.append(F.max_by(value, F.when(keep, _rank(value))).alias(f"{s}_{suffix}"))
+            keep = f"`status` = '{s}' AND {_q(src)} IS NOT NULL"
+            out.append(F.expr(f"max_by({_q(src)}, CASE WHEN {keep} THEN {_rank_sql(src)} END) AS `{s}_{suffix}`"))
     return out
 
 
 def per_status_columns(fields=STATUS_DETAIL_FIELDS) -> list[Column]:
     """Row count and latest non-null detail fields of one (message, status) group."""
-    out = [F.count(F.lit(1)).alias("_rows")]
+    out = [F.expr("count(1) AS `_rows`")]
     for suffix, src, _dtype, _is_time in fields:
-        value = F.col(src)
-        out.append(F.max_by(value, F.when(value.isNotNull(), _rank(value))).alias(f"_{suffix}"))
+        out.append(F.expr(f"max_by({_q(src)}, CASE WHEN {_q(src)} IS NOT NULL THEN {_rank_sql(src)} END) AS `_{suffix}`"))
     return out
 
 
 def pivot_columns(statuses=STATUSES, fields=STATUS_DETAIL_FIELDS, with_counts: bool = True) -> list[Column]:
     """Spread the per-status rows of one message into count and detail columns."""
-    status = F.col("status")
     out = []
     if with_counts:
-        out += [F.sum(F.when(status == F.lit(s), F.col("_rows")).otherwise(F.lit(0))).cast("bigint").alias(s)
+        out += [F.expr(f"CAST(sum(CASE WHEN `status` = '{s}' THEN `_rows` ELSE 0 END) AS BIGINT) AS {_q(s)}")
                 for s in statuses]
     for s in statuses:
         for suffix, *_ in fields:
-            out.append(F.max(F.when(status == F.lit(s), F.col(f"_{suffix}"))).alias(f"{s}_{suffix}"))
+            out.append(F.expr(f"max(CASE WHEN `status` = '{s}' THEN `_{suffix}` END) AS `{s}_{suffix}`"))
     return out
 
 
@@ -77,9 +78,9 @@ def two_level_rollup(timed: DataFrame, statuses_domain=STATUSES, fields=STATUS_D
 
 
 def _keyed_with_times(statuses: DataFrame) -> DataFrame:
-    keyed = statuses.where(F.col("message_uuid").isNotNull())
-    return keyed.select(
-        *[read_time(c).alias(c) if c in STATUS_TIME_COLUMNS else F.col(c) for c in keyed.columns]
+    keyed = statuses.where("message_uuid IS NOT NULL")
+    return keyed.selectExpr(
+        *[f"{read_time_sql(c)} AS {_q(c)}" if c in STATUS_TIME_COLUMNS else _q(c) for c in keyed.columns]
     )
 
 
@@ -169,35 +170,25 @@ LATEST_READ_STATUS_SQL = (
 # Mergeable form of the rollup. Each detail column holds the winning
 # struct(ts, id, uuid, v) instead of just v, so partial rollups of disjoint
 # batches combine exactly: counts add and each field keeps the larger struct.
-def _state_values(statuses=STATUSES, fields=STATUS_DETAIL_FIELDS) -> list[tuple[str, Column, Column]]:
-    """(name, per-row value, aggregate) for every column of the mergeable rollup."""
-    out = []
-    for s in statuses:
-        hit = (F.col("status") == F.lit(s)).cast("bigint")
-        out.append((s, F.coalesce(hit, F.lit(0).cast("bigint")), None))
+def _state_values(statuses=STATUSES, fields=STATUS_DETAIL_FIELDS) -> list[tuple[str, str]]:
+    """(name, per-row SQL value) for every column of the mergeable rollup."""
+    out = [(s, f"CAST(coalesce(`status` = '{s}', false) AS BIGINT)") for s in statuses]
     for s in statuses:
         for suffix, src, _dtype, _is_time in fields:
-            value = F.col(src)
-            keep = (F.col("status") == F.lit(s)) & value.isNotNull()
-            rank = F.struct(
-                F.col("timestamp").alias("ts"), F.col("id").alias("id"), F.col("uuid").alias("uuid"), value.alias("v")
-            )
-            out.append((f"{s}_{suffix}", F.when(keep, rank), None))
+            out.append((f"{s}_{suffix}", f"CASE WHEN `status` = '{s}' AND {_q(src)} IS NOT NULL THEN {_rank_sql(src)} END"))
     return out
 
 
 def state_columns(statuses=STATUSES, fields=STATUS_DETAIL_FIELDS) -> list[Column]:
     """Aggregates building the mergeable rollup from time-read status rows."""
-    out = []
-    for name, value, _ in _state_values(statuses, fields):
-        out.append((F.sum(value) if name in statuses else F.max(value)).alias(name))
-    return out
+    return [F.expr((f"sum({v})" if name in statuses else f"max({v})") + f" AS {_q(name)}")
+            for name, v in _state_values(statuses, fields)]
 
 
 def state_rows(statuses: DataFrame, statuses_domain=STATUSES) -> DataFrame:
     """Each raw status row in mergeable form, unaggregated, ready to be merged with a stored rollup."""
     timed = _keyed_with_times(statuses)
-    return timed.select("message_uuid", *[v.alias(n) for n, v, _ in _state_values(statuses_domain)])
+    return timed.selectExpr("message_uuid", *[f"{v} AS {_q(n)}" for n, v in _state_values(statuses_domain)])
 
 
 def rollup_state(statuses: DataFrame, statuses_domain=STATUSES) -> DataFrame:
@@ -212,7 +203,8 @@ def merge_states(*states: DataFrame, statuses_domain=STATUSES) -> DataFrame:
         union = union.unionByName(st)
     details = [c for c in union.columns if c not in ("message_uuid", *statuses_domain)]
     return union.groupBy("message_uuid").agg(
-        *[F.sum(s).cast("bigint").alias(s) for s in statuses_domain], *[F.max(c).alias(c) for c in details]
+        *[F.expr(f"CAST(sum({_q(s)}) AS BIGINT) AS {_q(s)}") for s in statuses_domain],
+        *[F.expr(f"max({_q(c)}) AS {_q(c)}") for c in details],
     )
 
 

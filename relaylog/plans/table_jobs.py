@@ -262,7 +262,12 @@ def orphan_statuses(spark, root):
 
 
 def _namespace(purpose: str) -> str:
-    return f"relaylog_{purpose}_{uuid.uuid4().hex[:10]}"
+    """A fresh catalog namespace for one run, stored under the session's checkpoint folder."""
+    spark = SparkSession.getActiveSession()
+    name = f"relaylog_{purpose}_{uuid.uuid4().hex[:10]}"
+    location = scratch_path(spark, f"warehouse/{name}.db")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
+    return name
 
 
 def _counts_frame(spark, pairs, first: str, second: str = "rows"):
