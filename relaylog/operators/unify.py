@@ -9,7 +9,7 @@ the runtime size of the rollup is small, and nothing forces that choice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relaylog.operators.cleaning import (
@@ -22,22 +22,25 @@ from relaylog.operators.rollup import MESSAGE_STATUS_FLAT_SQL, STATUS_WIDE_CLEAN
 from relaylog.schemas import FLAT_SCHEMA, STATUSES, flat_columns
 
 
-def join_rollup(conformed: DataFrame, flat: DataFrame, fill_counts: bool = False,
+def join_rollup(conformed: DataFrame, flat: DataFrame, fill_counts: bool | Column = False,
                 statuses_domain=STATUSES) -> DataFrame:
     """Left-join conformed messages to a rollup on the exact message uuid.
 
-    Unmatched messages get null counts, or zeros when ``fill_counts`` is set
-    (the case of a run without any usable status rows).
+    Unmatched messages get null counts, or zeros when ``fill_counts`` holds
+    (the case of a run without any usable status rows). ``fill_counts`` may be
+    a boolean Column, such as a subquery testing whether any status row exists.
     """
-    details = [c for c in flat_columns(statuses_domain)[1:]]
+    details = flat_columns(statuses_domain)[1:]
     joined = conformed.join(flat, on="message_uuid", how="left")
-    cols = [F.col(c) for c in conformed.columns]
-    for c in details:
-        if fill_counts and c in statuses_domain:
-            cols.append(F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c))
-        else:
-            cols.append(F.col(c))
-    return joined.select(*cols)
+    if isinstance(fill_counts, Column):
+        zero = F.when(fill_counts, F.lit(0).cast("bigint"))
+        cols = [F.col(c) for c in conformed.columns]
+        cols += [F.coalesce(F.col(c), zero).alias(c) if c in statuses_domain else F.col(c) for c in details]
+        return joined.select(*cols)
+    exprs = [f"`{c}`" for c in conformed.columns]
+    exprs += [f"coalesce(`{c}`, CAST(0 AS BIGINT)) AS `{c}`" if fill_counts and c in statuses_domain else f"`{c}`"
+              for c in details]
+    return joined.selectExpr(*exprs)
 
 
 def unified_messages_raw(messages: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -53,12 +56,13 @@ def unified_from_flat(messages: DataFrame, flat: DataFrame) -> DataFrame:
 def unified_messages_clean(messages: DataFrame, statuses: DataFrame, fill_counts: bool | None = None) -> DataFrame:
     """Cleaned messages with the rollup of cleaned, known statuses.
 
-    When no known status row exists at all, counts are zero-filled; that check
-    is a single ``isEmpty`` probe unless the caller already knows the answer.
+    When no known status row exists at all, counts are zero-filled; unless the
+    caller already knows the answer, that is decided inside the plan by an
+    EXISTS subquery, which stops at the first known row.
     """
     known = known_statuses(statuses)
     if fill_counts is None:
-        fill_counts = known.isEmpty()
+        fill_counts = ~known.exists()
     return join_rollup(conform_messages(clean_messages(messages)), rollup_known(known), fill_counts=fill_counts)
 
 

@@ -72,8 +72,7 @@ def transform_all(messages: DataFrame, statuses: DataFrame, as_of: dt.datetime,
         m = m.persist(StorageLevel.MEMORY_AND_DISK)
         s = s.persist(StorageLevel.MEMORY_AND_DISK)
     known = known_statuses(s)
-    fill = known.isEmpty()
-    unified = unify.join_rollup(conform_messages(m), rollup_known(known), fill_counts=fill)
+    unified = unify.join_rollup(conform_messages(m), rollup_known(known), fill_counts=~known.exists())
     flat = rollup_known(known)
     kept, rejected = dup.duplicate_records(dup.duplicate_content(m), as_of)
     counters = quality.quality_counters(m, s, as_of, duplicates=kept, cleaned=True)
