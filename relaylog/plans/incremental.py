@@ -42,11 +42,6 @@ def merge_status_batch(spark: SparkSession, namespace: str, table: str, batch: D
     ``merged`` may carry the batch ids already read from the table, to skip the lookup.
     """
     catalog.recover_swap(spark, namespace, table)
-    partial = rollup_state(batch)
-    new_marker = spark.range(1).select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in partial.schema.fields],
-        F.lit(batch_id).alias(BATCH_COLUMN),
-    )
     if catalog.table_exists(spark, namespace, table):
         stored = catalog.read_table(spark, namespace, table)
         if merged is not None:
@@ -55,11 +50,16 @@ def merge_status_batch(spark: SparkSession, namespace: str, table: str, batch: D
         elif stored.where(F.col(BATCH_COLUMN) == F.lit(batch_id)).limit(1).count() > 0:
             return False
         state = merge_states(_state_rows(stored), state_rows(batch))
-        markers = stored.where(F.col(BATCH_COLUMN).isNotNull())
+        markers = stored.where(f"`{BATCH_COLUMN}` IS NOT NULL")
     else:
-        state = partial
-        markers = new_marker.limit(0)
-    combined = state.withColumn(BATCH_COLUMN, F.lit(None).cast("string")).unionByName(markers).unionByName(new_marker)
+        state = rollup_state(batch)
+        markers = None
+    rows = state.selectExpr("*", f"CAST(NULL AS STRING) AS `{BATCH_COLUMN}`")
+    marker = spark.range(1).selectExpr(
+        *[f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in state.schema.fields],
+        f"'{batch_id}' AS `{BATCH_COLUMN}`",
+    )
+    combined = rows.unionByName(marker) if markers is None else rows.unionByName(markers).unionByName(marker)
     catalog.swap_in(combined, namespace, table)
     return True
 
