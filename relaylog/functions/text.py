@@ -25,9 +25,21 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _ws_literal() -> str:
+    # Every whitespace character as a SQL unicode escape, so the SQL text carries no raw control characters.
+    return "'" + "".join(f"\\u{ord(ch):04x}" for ch in WHITESPACE) + "'"
+
+
+def strip_ws_sql(column: str) -> str:
+    """SQL text removing whitespace from both ends of the named column."""
+    return f"btrim(`{column}`, {_ws_literal()})"
+
+
 def strip_ws(c) -> Column:
     """Remove whitespace from both ends of a string column."""
-    return F.btrim(_col(c), F.lit(WHITESPACE))
+    if isinstance(c, str):
+        return F.expr(strip_ws_sql(c))
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def is_blank(c) -> Column:
@@ -35,7 +47,13 @@ def is_blank(c) -> Column:
     return strip_ws(c) == F.lit("")
 
 
+def has_text_sql(column: str) -> str:
+    """SQL text: the column is not null and holds a non-whitespace character."""
+    return f"(`{column}` IS NOT NULL AND {strip_ws_sql(column)} <> '')"
+
+
 def has_text(c) -> Column:
     """True when the text is not null and holds a non-whitespace character."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(has_text_sql(c))
     return c.isNotNull() & ~is_blank(c)

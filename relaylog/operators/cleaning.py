@@ -23,11 +23,8 @@ from relaylog.schemas import (
 )
 
 
-def _all_not_null(cols) -> F.Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
+def _all_not_null(cols) -> str:
+    return " AND ".join(f"`{c}` IS NOT NULL" for c in cols)
 
 
 def clean_messages(messages: DataFrame, keys=MESSAGE_CLEAN_KEYS) -> DataFrame:
@@ -65,16 +62,14 @@ def conform_messages(messages: DataFrame) -> DataFrame:
 
 def known_statuses(statuses: DataFrame, statuses_domain=STATUSES) -> DataFrame:
     """Cleaned status rows with a known status, their three times read."""
-    known = clean_statuses(statuses).where(F.col("status").isin(*statuses_domain))
+    domain = ", ".join(f"'{s}'" for s in statuses_domain)
+    known = clean_statuses(statuses).where(f"`status` IN ({domain})")
     return read_times(known, STATUS_TIME_COLUMNS)
 
 
 def dq_missing_required_fields(messages: DataFrame, required=("id", "uuid", "inserted_at")) -> DataFrame:
     """Raw message rows lacking an id, a uuid or an insert time."""
-    cond = F.lit(False)
-    for c in required:
-        cond = cond | F.col(c).isNull()
-    return messages.where(cond)
+    return messages.where(" OR ".join(f"`{c}` IS NULL" for c in required))
 
 
 # Reference SQL (DuckDB) for the queries above, over views named messages and statuses.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relaylog.functions.text import is_blank
-from relaylog.functions.times import duckdb_read_time, read_time
+from relaylog.functions.times import duckdb_read_time, read_time, read_time_sql
 from relaylog.operators.cleaning import clean_messages, clean_statuses
 from relaylog.schemas import STATUSES
 
@@ -34,40 +34,45 @@ BUILT_IN_CHECKS = (
 SCORE_START, ERROR_COST, WARNING_COST = 100, 20, 5
 
 
+def ntz_sql(value: dt.datetime) -> str:
+    """A ``timestamp_ntz`` literal as SQL text."""
+    return f"TIMESTAMP_NTZ '{value.strftime('%Y-%m-%d %H:%M:%S.%f')}'"
+
+
 def ntz(value: dt.datetime) -> Column:
     """A ``timestamp_ntz`` literal."""
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    return F.expr(ntz_sql(value))
 
 
-def _one_row(df: DataFrame, **counters: Column) -> DataFrame:
-    """An aggregate over ``df`` giving every counter column, the named ones filled."""
-    cols = [counters.get(name, F.lit(0)).cast("bigint").alias(name) for name in COUNTERS]
-    return df.agg(*cols)
+def _one_row(df: DataFrame, **counters: str) -> DataFrame:
+    """An aggregate over ``df`` giving every counter column; ``counters`` maps names to SQL aggregates."""
+    return df.agg(*[F.expr(f"CAST({counters.get(name, '0')} AS BIGINT) AS `{name}`") for name in COUNTERS])
 
 
 def _sum_rows(parts: list[DataFrame]) -> DataFrame:
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return union.agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTERS])
+    return union.agg(*[F.expr(f"CAST(sum(`{c}`) AS BIGINT) AS `{c}`") for c in COUNTERS])
 
 
 def message_counters(messages_clean: DataFrame, as_of: dt.datetime) -> DataFrame:
-    ins = read_time("inserted_at")
+    ins = read_time_sql("inserted_at")
     return _one_row(
         messages_clean,
-        total_messages=F.count(F.lit(1)),
-        missing_required_fields=F.count_if(F.col("uuid").isNull() | ins.isNull()),
-        future_timestamps=F.count_if(ins > ntz(as_of)),
+        total_messages="count(1)",
+        missing_required_fields=f"count_if(`uuid` IS NULL OR ({ins}) IS NULL)",
+        future_timestamps=f"count_if(({ins}) > {ntz_sql(as_of)})",
     )
 
 
 def status_counters(statuses_clean: DataFrame, as_of: dt.datetime, domain=STATUSES) -> DataFrame:
+    values = ", ".join(f"'{s}'" for s in domain)
     return _one_row(
         statuses_clean,
-        total_statuses=F.count(F.lit(1)),
-        invalid_statuses=F.count_if(~F.coalesce(F.col("status").isin(*domain), F.lit(False))),
-        future_timestamps=F.count_if(read_time("timestamp") > ntz(as_of)),
+        total_statuses="count(1)",
+        invalid_statuses=f"count_if(NOT coalesce(`status` IN ({values}), false))",
+        future_timestamps=f"count_if(({read_time_sql('timestamp')}) > {ntz_sql(as_of)})",
     )
 
 
@@ -85,42 +90,40 @@ def quality_counters(messages: DataFrame, statuses: DataFrame, as_of: dt.datetim
     parts = [
         message_counters(m, as_of),
         status_counters(s, as_of),
-        _one_row(messages_without_status_rows(m, s), messages_without_status=F.count(F.lit(1))),
+        _one_row(messages_without_status_rows(m, s), messages_without_status="count(1)"),
     ]
     if duplicates is not None:
-        parts.append(_one_row(duplicates, duplicates_found=F.count(F.lit(1))))
+        parts.append(_one_row(duplicates, duplicates_found="count(1)"))
     return _sum_rows(parts)
 
 
-def _check_structs() -> Column:
+def _check_structs_sql() -> str:
     items = []
     for name, description, bad_severity in BUILT_IN_CHECKS:
-        value = F.col(name)
-        severity = F.when(value > 0, F.lit(bad_severity)).otherwise(F.lit("info"))
         items.append(
-            F.struct(
-                F.lit(name).alias("check_name"),
-                F.lit("count").alias("check_type"),
-                value.cast("bigint").alias("value"),
-                F.lit(description).alias("description"),
-                severity.alias("severity"),
-            )
+            f"named_struct('check_name', '{name}', 'check_type', 'count', 'value', CAST(`{name}` AS BIGINT), "
+            f"'description', '{description}', 'severity', "
+            f"CASE WHEN `{name}` > 0 THEN '{bad_severity}' ELSE 'info' END)"
         )
-    return F.array(*items)
+    return "array(" + ", ".join(items) + ")"
+
+
+def _check_structs() -> Column:
+    return F.expr(_check_structs_sql())
 
 
 def quality_checks(counters: DataFrame) -> DataFrame:
     """The four check rows, in report order."""
-    return counters.select(F.inline(_check_structs()))
+    return counters.selectExpr(f"inline({_check_structs_sql()})")
 
 
 def quality_report(counters: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The one-row report: seven counters, the check list and the run time."""
-    return counters.select(
-        *[F.col(c) for c in ("total_messages", "total_statuses", "messages_without_status", "invalid_statuses",
-                             "future_timestamps", "missing_required_fields", "duplicates_found")],
-        _check_structs().alias("checks"),
-        ntz(as_of).alias("report_generated_at"),
+    return counters.selectExpr(
+        "total_messages", "total_statuses", "messages_without_status", "invalid_statuses",
+        "future_timestamps", "missing_required_fields", "duplicates_found",
+        f"{_check_structs_sql()} AS checks",
+        f"{ntz_sql(as_of)} AS report_generated_at",
     )
 
 
@@ -155,11 +158,11 @@ def _rule_fails(kind: str, column: str, allowed, as_of: dt.datetime) -> Column:
     if kind == "in_set":
         return c.isNotNull() & ~c.isin(*(allowed or []))
     if kind == "not_blank":
-        return c.isNotNull() & is_blank(c)
+        return c.isNotNull() & is_blank(column)
     if kind == "parses_as_time":
-        return c.isNotNull() & read_time(c).isNull()
+        return c.isNotNull() & read_time(column).isNull()
     if kind == "not_after_run_time":
-        return read_time(c) > ntz(as_of)
+        return read_time(column) > ntz(as_of)
     raise ValueError(f"unknown rule kind {kind!r}")
 
 

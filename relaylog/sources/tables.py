@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relaylog.schemas import MESSAGE_SCHEMA, STATUS_SCHEMA
@@ -20,17 +19,18 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     A missing column becomes a typed null and an extra one is dropped, so the
     output schema never depends on the data.
     """
-    present = set(df.columns)
-    cols = []
+    current = {f.name: f.dataType for f in df.schema.fields}
+    exprs = []
     for field in schema.fields:
-        if field.name in present:
-            src = F.col(field.name)
-            if df.schema[field.name].dataType != field.dataType:
-                src = src.try_cast(field.dataType)
-            cols.append(src.alias(field.name))
+        name = "`" + field.name.replace("`", "``") + "`"
+        sql_type = field.dataType.simpleString()
+        if field.name not in current:
+            exprs.append(f"CAST(NULL AS {sql_type}) AS {name}")
+        elif current[field.name] != field.dataType:
+            exprs.append(f"try_cast({name} AS {sql_type}) AS {name}")
         else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+            exprs.append(name)
+    return df.selectExpr(*exprs)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
