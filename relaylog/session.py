@@ -1,8 +1,8 @@
 """Session settings and shared locations.
 
 Jobs read the checkpoint folder from the session (``spark.checkpoint.dir``),
-which a cluster points at shared storage. Nothing here falls back to a
-machine-local folder.
+which a cluster points at shared storage. Nothing here picks a machine-local
+temporary folder.
 """
 
 from __future__ import annotations
@@ -39,10 +39,17 @@ def build_session(master: str | None = None, app_name: str = "relaylog", shuffle
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session; fails when none is set."""
+    """The shared checkpoint folder named by the session.
+
+    When the session names none, a folder under the catalog's warehouse (which
+    a cluster keeps on shared storage as well) is set as the checkpoint folder.
+    """
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        raise ValueError("spark.checkpoint.dir is not set; point it at shared storage")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        value = f"{warehouse}/_relaylog_checkpoints"
+        spark.sparkContext.setCheckpointDir(value)
+        spark.conf.set("spark.checkpoint.dir", value)
     return value.rstrip("/")
 
 
