@@ -481,3 +481,42 @@ ORPHAN_STATUSES_SQL = (
     "SELECT * FROM statuses s WHERE message_uuid IS NOT NULL AND NOT EXISTS "
     "(SELECT 1 FROM messages m WHERE m.uuid = s.message_uuid)"
 )
+
+
+def message_status_events(statuses: DataFrame) -> DataFrame:
+    """Each known status event with its 1-based position in its message's order.
+
+    Order is (timestamp, id, uuid) ascending with nulls first, then the other
+    columns, so positions are deterministic. Positions are computed per
+    (message, event day): a small per-(message, day) table gives the number of
+    the message's events on earlier days, and a row number inside the day adds
+    the rest. A message that owns a large share of the log is therefore ranked
+    by many tasks, one per day, and never gathered into one array or one task.
+    """
+    known = known_statuses(statuses).withColumn(
+        "_day", F.coalesce(F.unix_date(F.to_date("timestamp")), F.lit(-(2**31)))
+    )
+    per_day = known.groupBy("message_uuid", "_day").agg(F.count(F.lit(1)).alias("_n"))
+    by_day = Window.partitionBy("message_uuid").orderBy("_day")
+    carried = per_day.select(
+        "message_uuid", "_day",
+        F.coalesce(F.sum("_n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.sum("_n").over(Window.partitionBy("message_uuid")).alias("events"),
+    )
+    order = [F.col(c).asc_nulls_first() for c in ("timestamp", "id", "uuid", "status", "message_id", "number_id",
+                                                   "inserted_at", "updated_at")]
+    local = Window.partitionBy("message_uuid", "_day").orderBy(*order)
+    ranked = known.withColumn("_local", F.row_number().over(local))
+    return ranked.join(carried, on=["message_uuid", "_day"], how="inner").select(
+        "message_uuid", (F.col("_before") + F.col("_local")).cast("bigint").alias("position"),
+        "status", "timestamp", "id", "uuid", F.col("events").cast("bigint").alias("events"),
+    )
+
+
+MESSAGE_STATUS_EVENTS_SQL = (
+    f"SELECT message_uuid, row_number() OVER (PARTITION BY message_uuid ORDER BY t ASC NULLS FIRST, "
+    f"id ASC NULLS FIRST, uuid ASC NULLS FIRST, status ASC NULLS FIRST, message_id ASC NULLS FIRST, "
+    f"number_id ASC NULLS FIRST, ia ASC NULLS FIRST, ua ASC NULLS FIRST) AS position, status, t AS timestamp, id, uuid, "
+    f"count(*) OVER (PARTITION BY message_uuid) AS events FROM "
+    f"(SELECT *, {_t('inserted_at')} AS ia, {_t('updated_at')} AS ua FROM {_KS} k) x"
+)

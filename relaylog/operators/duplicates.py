@@ -18,6 +18,7 @@ from relaylog.functions.times import duckdb_read_time, read_time
 from relaylog.operators.cleaning import clean_messages
 from relaylog.operators.quality import ntz
 from relaylog.schemas import DIRECTIONS, MESSAGE_COLUMNS
+from relaylog.session import checkpoint_dir
 
 # Number of salt values a content group is split into when rows are matched back to it.
 DEFAULT_SALT_BUCKETS = 16
@@ -189,6 +190,7 @@ def duplicate_key_clusters(messages: DataFrame, updates: DataFrame | None = None
     changes. Each round is checkpointed to the session's checkpoint folder so
     the plan does not grow with the number of rounds.
     """
+    checkpoint_dir(messages.sparkSession)
     src = messages.select("id", "uuid")
     if updates is not None:
         src = src.unionByName(updates.select("id", "uuid"))

@@ -432,3 +432,7 @@ def duplicate_records_rejected(spark, root):
 def valid_messages(spark, root):
     valid, _rejected = validation.split_valid(validation.message_contract_errors(_m(spark, root)))
     return valid
+
+
+def message_status_events(spark, root):
+    return analytics.message_status_events(_s(spark, root))
