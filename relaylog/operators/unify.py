@@ -19,7 +19,7 @@ from relaylog.operators.cleaning import (
     known_statuses,
 )
 from relaylog.operators.rollup import MESSAGE_STATUS_FLAT_SQL, STATUS_WIDE_CLEAN_SQL, message_status_flat, rollup_known
-from relaylog.schemas import FLAT_SCHEMA, STATUSES, flat_columns
+from relaylog.schemas import FLAT_SCHEMA, STATUSES, flat_columns, unified_columns
 
 
 def join_rollup(conformed: DataFrame, flat: DataFrame, fill_counts: bool | Column = False,
@@ -97,3 +97,10 @@ UNIFIED_WITHOUT_STATUSES_SQL = (
     f"SELECT {CONFORMED_SELECT_SQL}, {_EMPTY_FIELDS} FROM messages WHERE id IS NOT NULL AND inserted_at IS NOT NULL"
 )
 
+
+_TEXT = ", ".join(
+    f"strftime({c}, '%Y-%m-%d %H:%M:%S.%f') AS {c}" if t == "ts" else f"CAST({c} AS VARCHAR) AS {c}"
+    for c, t in [(c, "ts" if (c.endswith(("_timestamp", "_at", "_timestamp_raw")) and c != "msg_last_status_raw")
+                  else "x") for c in unified_columns()]
+)
+JSONL_TEXT_SQL = f"SELECT {_TEXT} FROM ({UNIFIED_MESSAGES_RAW_SQL}) u"

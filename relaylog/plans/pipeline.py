@@ -17,8 +17,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from relaylog.operators import duplicates as dup
-from relaylog.operators import quality, unify
+from relaylog.operators import quality, rollup, unify
 from relaylog.operators.cleaning import (
+    DQ_MISSING_REQUIRED_FIELDS_SQL,
     clean_messages,
     clean_statuses,
     conform_messages,
@@ -226,3 +227,44 @@ def quarantine_invalid_messages(messages: DataFrame, namespace: str) -> tuple[in
         catalog.write_table(valid, namespace, "messages_valid"),
         catalog.write_table(rejected, namespace, "messages_quarantine"),
     )
+
+
+# Reference SQL (DuckDB) for the row counts the jobs above report, over views named messages and statuses.
+def _count_rows(label_column: str, parts: list[tuple[str, str]]) -> str:
+    return " UNION ALL ".join(f"SELECT '{name}' AS {label_column}, count(*) AS rows FROM ({sql}) q{i}"
+                              for i, (name, sql) in enumerate(parts))
+
+
+def _reference_sql():
+    d, r, u = dup, rollup, unify
+    derived = [
+        ("message_status_flat", r.MESSAGE_STATUS_FLAT_SQL),
+        ("unified_messages", u.UNIFIED_MESSAGES_RAW_SQL),
+        ("dq_duplicate_messages", d.DQ_DUPLICATE_MESSAGES_SQL),
+        ("dq_missing_required_fields", DQ_MISSING_REQUIRED_FIELDS_SQL),
+    ]
+    clean = [
+        ("unified_messages", u.UNIFIED_MESSAGES_CLEAN_SQL),
+        ("message_status_flat", r.STATUS_WIDE_CLEAN_SQL),
+        ("duplicates", d.DUPLICATE_RECORDS_SQL),
+        ("quality_report", "SELECT 1"),
+    ]
+    daily = [("messages_raw", "SELECT * FROM messages"), ("statuses_raw", "SELECT * FROM statuses"),
+             ("duplicates", d.DUPLICATE_RECORDS_SQL), ("quality_report", "SELECT 1")] + derived
+    exported = [("unified_messages", u.UNIFIED_MESSAGES_CLEAN_SQL), ("duplicates", d.DUPLICATE_RECORDS_SQL),
+                ("quality_report", "SELECT 1")]
+    published = [("unified_messages", u.UNIFIED_MESSAGES_CLEAN_SQL), ("duplicates", d.DUPLICATE_RECORDS_SQL),
+                 ("messages_raw", "SELECT * FROM messages"), ("statuses_raw", "SELECT * FROM statuses"),
+                 ("message_status_flat", r.STATUS_WIDE_CLEAN_SQL)]
+    publish_sql = " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, true AS ok, count(*) AS rows, CAST(NULL AS VARCHAR) AS error FROM ({sql}) q{i}"
+        for i, (name, sql) in enumerate(published)
+    )
+    return (
+        _count_rows("table_name", derived), _count_rows("result", clean), _count_rows("table_name", daily),
+        _count_rows("output", exported), publish_sql,
+    )
+
+
+DERIVE_TABLES_SQL, TRANSFORM_ALL_SQL, DAILY_ETL_RUN_SQL, EXPORT_RESULTS_SQL, PUBLISH_TABLES_SQL = _reference_sql()
+TABLE_WRITE_SQL = "SELECT * FROM messages UNION ALL SELECT * FROM messages"
