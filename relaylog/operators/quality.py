@@ -12,10 +12,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relaylog.functions.text import is_blank
+from relaylog.functions.text import WHITESPACE, is_blank
 from relaylog.functions.times import duckdb_read_time, read_time, read_time_sql
 from relaylog.operators.cleaning import clean_messages, clean_statuses
-from relaylog.schemas import STATUSES
+from relaylog.schemas import MESSAGE_COLUMNS, STATUS_COLUMNS, STATUSES
 
 COUNTERS = (
     "total_messages", "total_statuses", "messages_without_status", "invalid_statuses",
@@ -156,6 +156,7 @@ def _rule_fails(kind: str, column: str, allowed, as_of: dt.datetime) -> Column:
     if kind == "not_null":
         return c.isNull()
     if kind == "in_set":
+        # A rule without a set allows nothing, so every present value fails it.
         return c.isNotNull() & ~c.isin(*(allowed or []))
     if kind == "not_blank":
         return c.isNotNull() & is_blank(column)
@@ -235,3 +236,44 @@ FUTURE_TIMESTAMPS_SQL = (
     f"SELECT (SELECT count(*) FROM {_CM} m WHERE {duckdb_read_time('inserted_at')} > {_AS_OF_SQL}) + "
     f"(SELECT count(*) FROM {_CS} s WHERE {duckdb_read_time('timestamp')} > {_AS_OF_SQL}) AS future_timestamps"
 )
+_COUNTS_SQL = (
+    f"SELECT (SELECT count(*) FROM {_CM} a) AS total_messages, (SELECT count(*) FROM {_CS} b) AS total_statuses, "
+    f"({MISSING_REQUIRED_COUNT_SQL}) AS missing_required_fields, ({INVALID_STATUS_COUNT_SQL}) AS invalid_statuses"
+)
+QUALITY_CHECKS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS check_name, 'count' AS check_type, {name} AS value, '{description}' AS description, "
+    f"CASE WHEN {name} > 0 THEN '{bad}' ELSE 'info' END AS severity FROM ({_COUNTS_SQL}) c"
+    for name, description, bad in BUILT_IN_CHECKS
+)
+QUALITY_SUMMARY_SQL = (
+    f"SELECT max(value) FILTER (WHERE check_name = 'total_messages') AS total_messages, "
+    f"max(value) FILTER (WHERE check_name = 'total_statuses') AS total_statuses, "
+    f"greatest(0, 100 - 20 * count(*) FILTER (WHERE severity = 'error') - 5 * count(*) FILTER (WHERE severity = 'warning')) "
+    f"AS data_quality_score, count(*) FILTER (WHERE severity = 'error') AS errors_found, "
+    f"count(*) FILTER (WHERE severity = 'warning') AS warnings_found, {_AS_OF_SQL} AS report_generated_at "
+    f"FROM ({QUALITY_CHECKS_SQL}) k"
+)
+
+
+def _rules_sql(table: str, columns) -> str:
+    cells = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in columns)
+    ws = WHITESPACE.replace("'", "''")
+    fails = (
+        "CASE r.rule_kind WHEN 'not_null' THEN u.val IS NULL "
+        "WHEN 'in_set' THEN u.val IS NOT NULL AND NOT list_contains(coalesce(r.allowed_values, []), u.val) "
+        f"WHEN 'not_blank' THEN u.val IS NOT NULL AND trim(u.val, '{ws}') = '' "
+        f"WHEN 'parses_as_time' THEN u.val IS NOT NULL AND {duckdb_read_time('u.val')} IS NULL "
+        f"WHEN 'not_after_run_time' THEN coalesce({duckdb_read_time('u.val')} > {_AS_OF_SQL}, false) END"
+    )
+    return (
+        f"SELECT r.rule_name, r.target_table, count(*) FILTER (WHERE {fails}) AS failed_rows, "
+        f"CASE WHEN count(*) FILTER (WHERE {fails}) > 0 THEN r.severity ELSE 'info' END AS severity "
+        f"FROM (SELECT * FROM quality_rules WHERE enabled AND target_table = '{table}') r "
+        f"JOIN (SELECT * FROM (SELECT {cells} FROM {table}) t UNPIVOT INCLUDE NULLS (val FOR col IN ({', '.join(columns)}))) u "
+        f"ON u.col = r.target_column GROUP BY r.rule_name, r.target_table, r.severity"
+    )
+
+
+CONFIGURABLE_QUALITY_CHECKS_SQL = (
+    f"{_rules_sql('messages', MESSAGE_COLUMNS)} UNION ALL {_rules_sql('statuses', STATUS_COLUMNS)}"
+)
