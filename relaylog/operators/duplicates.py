@@ -267,3 +267,20 @@ DUPLICATE_TIME_WINDOW_SQL = (
     f"WHERE a.ts IS NOT NULL AND b.ts IS NOT NULL "
     f"GROUP BY a.rid, a.id, a.uuid, a.content, a.ts HAVING count(*) > 1"
 )
+_NODES_SQL = (
+    "SELECT DISTINCT id, uuid, coalesce(CAST(id AS VARCHAR), '~') || '|' || coalesce(uuid, '~') AS node FROM "
+    "(SELECT id, uuid FROM messages UNION ALL SELECT id, uuid FROM message_updates) a "
+    "WHERE id IS NOT NULL OR uuid IS NOT NULL"
+)
+DUPLICATE_KEY_CLUSTERS_SQL = (
+    f"WITH RECURSIVE nodes AS ({_NODES_SQL}), "
+    "edges AS (SELECT a.node AS src, b.node AS dst FROM nodes a JOIN nodes b "
+    "ON (a.id = b.id OR a.uuid = b.uuid)), "
+    "reach(node, label) AS (SELECT node, node FROM nodes UNION SELECT e.dst, r.label FROM reach r "
+    "JOIN edges e ON e.src = r.node), "
+    "labelled AS (SELECT n.id, n.uuid, min(r.label) AS label FROM nodes n JOIN reach r ON r.node = n.node "
+    "GROUP BY n.id, n.uuid), "
+    "sizes AS (SELECT label, min(id) AS cluster_id, count(*) AS cluster_size FROM labelled GROUP BY label) "
+    "SELECT l.id, l.uuid, s.cluster_id, s.cluster_size FROM labelled l JOIN sizes s ON s.label = l.label "
+    "WHERE s.cluster_size >= 2"
+)
