@@ -1,9 +1,13 @@
 """Stored tables kept current by merging new data instead of recomputing history.
 
-Merged results are swapped in through a staging table, so a failed merge
-leaves the previous version readable. The status rollup is stored in its
-mergeable form together with marker rows naming every merged batch; both are
-replaced in the same swap, so a batch is recorded exactly when its rows are.
+The status rollup is stored in its mergeable form: each batch appends its own
+partial rollup together with a marker row naming the batch, in one write, so a
+batch is recorded exactly when its rows are and a repeated batch is skipped.
+The cost of a batch follows the batch, not the history. Reading combines the
+partial rows of each message (counts add, each field keeps its highest-ranked
+value); a compaction folds them into one row per message from time to time.
+Compactions and the other merges replace their table through a staging table,
+so a failure leaves the previous version readable.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaylog.functions.times import read_time
-from relaylog.operators.rollup import merge_states, rollup_state, state_rows, state_to_flat
+from relaylog.operators.rollup import merge_states, rollup_state, state_to_flat
 from relaylog.operators.versions import build_history, merge_history, newest_versions, version_rows
 from relaylog.schemas import MESSAGE_COLUMNS
 from relaylog.sources import catalog
@@ -43,38 +47,44 @@ def merge_status_batch(spark: SparkSession, namespace: str, table: str, batch: D
     """
     catalog.recover_swap(spark, namespace, table)
     if catalog.table_exists(spark, namespace, table):
-        stored = catalog.read_table(spark, namespace, table)
         if merged is not None:
             if batch_id in merged:
                 return False
-        elif stored.where(F.col(BATCH_COLUMN) == F.lit(batch_id)).limit(1).count() > 0:
-            return False
-        state = merge_states(_state_rows(stored), state_rows(batch))
-        markers = stored.where(f"`{BATCH_COLUMN}` IS NOT NULL")
-    else:
-        state = rollup_state(batch)
-        markers = None
-    rows = state.selectExpr("*", f"CAST(NULL AS STRING) AS `{BATCH_COLUMN}`")
+        else:
+            stored = catalog.read_table(spark, namespace, table)
+            if stored.where(F.col(BATCH_COLUMN) == F.lit(batch_id)).limit(1).count() > 0:
+                return False
+    partial = rollup_state(batch)
+    rows = partial.selectExpr("*", f"CAST(NULL AS STRING) AS `{BATCH_COLUMN}`")
     marker = spark.range(1).selectExpr(
-        *[f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in state.schema.fields],
+        *[f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in partial.schema.fields],
         f"'{batch_id}' AS `{BATCH_COLUMN}`",
     )
-    combined = rows.unionByName(marker) if markers is None else rows.unionByName(markers).unionByName(marker)
-    catalog.swap_in(combined, namespace, table)
+    catalog.write_table(rows.unionByName(marker), namespace, table, "append")
     return True
 
 
+def compact_rollup(spark: SparkSession, namespace: str, table: str) -> int:
+    """Fold the stored partial rollups into one row per message, keeping the batch markers."""
+    catalog.recover_swap(spark, namespace, table)
+    stored = catalog.read_table(spark, namespace, table)
+    state = merge_states(_state_rows(stored)).selectExpr("*", f"CAST(NULL AS STRING) AS `{BATCH_COLUMN}`")
+    markers = stored.where(f"`{BATCH_COLUMN}` IS NOT NULL")
+    return catalog.swap_in(state.unionByName(markers), namespace, table)
+
+
 def stored_rollup(spark: SparkSession, namespace: str, table: str) -> DataFrame:
     """The 41-column rollup held by a stored mergeable table."""
-    return state_to_flat(_state_rows(catalog.read_table(spark, namespace, table)))
+    return state_to_flat(merge_states(_state_rows(catalog.read_table(spark, namespace, table))))
 
 
 def merge_by_arrival_day(spark: SparkSession, statuses: DataFrame, namespace: str, table: str,
-                         landing_path: str) -> DataFrame:
+                         landing_path: str, compact_every: int = 30) -> DataFrame:
     """Feed a status log into the stored rollup one arrival day at a time, oldest first.
 
     The log is landed once, partitioned by arrival day, so each batch read is a
-    partition scan. The list of days is calendar-sized.
+    partition scan. The list of days is calendar-sized. The stored rollup is
+    compacted every ``compact_every`` batches and after the last one.
     """
     statuses.withColumn("_batch", arrival_batch()).write.mode("overwrite").partitionBy("_batch").parquet(landing_path)
     landed = spark.read.parquet(landing_path)
@@ -82,10 +92,17 @@ def merge_by_arrival_day(spark: SparkSession, statuses: DataFrame, namespace: st
     done = set()
     if catalog.table_exists(spark, namespace, table):
         done = {r[BATCH_COLUMN] for r in merged_batches(spark, namespace, table).collect()}
+    since_compaction = 0
     for day in days:
         batch = landed.where(F.col("_batch") == F.lit(day)).drop("_batch")
         if merge_status_batch(spark, namespace, table, batch, day, merged=done):
             done.add(day)
+            since_compaction += 1
+        if since_compaction >= compact_every:
+            compact_rollup(spark, namespace, table)
+            since_compaction = 0
+    if since_compaction:
+        compact_rollup(spark, namespace, table)
     return stored_rollup(spark, namespace, table)
 
 

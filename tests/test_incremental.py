@@ -28,6 +28,10 @@ def test_batches_merge_to_full_rollup_and_repeat_is_noop(spark, odd_dir):
     assert not incremental.merge_status_batch(spark, ns, "state", groups["late"].drop("_b"), "late")
     got = incremental.stored_rollup(spark, ns, "state")
     assert normalized(got.collect()) == normalized(rollup.message_status_flat(statuses).collect())
+    incremental.compact_rollup(spark, ns, "state")
+    compacted = incremental.stored_rollup(spark, ns, "state")
+    assert normalized(compacted.collect()) == normalized(rollup.message_status_flat(statuses).collect())
+    assert not incremental.merge_status_batch(spark, ns, "state", groups["early"].drop("_b"), "early")
     ledger = sorted(r[0] for r in incremental.merged_batches(spark, ns, "state").collect())
     assert ledger == ["early", "first", "late"]
 
