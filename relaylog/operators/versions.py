@@ -15,8 +15,25 @@ from relaylog.schemas import MESSAGE_COLUMNS, STATUS_COLUMNS
 
 
 def _ranked(df: DataFrame, source_rank: int) -> DataFrame:
-    return df.select(*MESSAGE_COLUMNS).withColumn("_src", F.lit(source_rank)).withColumn(
-        "_updated", read_time("updated_at")
+    return df.select(*MESSAGE_COLUMNS).withColumn("_src", F.lit(source_rank))
+
+
+# Column of a stored message table telling re-exported versions (1) from the original export (0).
+SOURCE = "_src"
+
+
+def newest_ranked(rows: DataFrame) -> DataFrame:
+    """One row per non-null uuid of message rows carrying ``_src``, keeping ``_src``.
+
+    The newest version has the latest read ``updated_at``; null or unreadable
+    times rank lowest, at equal rank the higher ``_src`` wins, and the row's own
+    values settle what is left.
+    """
+    timed = rows.where(F.col("uuid").isNotNull()).withColumn("_updated", read_time("updated_at"))
+    row = F.struct(*[F.col(c) for c in MESSAGE_COLUMNS], F.col(SOURCE))
+    rank = F.struct(F.col("_updated"), F.col(SOURCE), row)
+    return timed.groupBy("uuid").agg(F.max_by(row, rank).alias("_row")).select(
+        *[F.col(f"_row.{c}").alias(c) for c in MESSAGE_COLUMNS], F.col(f"_row.{SOURCE}").alias(SOURCE)
     )
 
 
@@ -26,12 +43,8 @@ def newest_versions(base: DataFrame, updates: DataFrame) -> DataFrame:
     Null or unreadable times rank lowest; at equal rank a row of ``updates``
     beats a row of ``base``, and the row's own values settle what is left.
     """
-    rows = _ranked(base, 0).unionByName(_ranked(updates, 1)).where(F.col("uuid").isNotNull())
-    row = F.struct(*[F.col(c) for c in MESSAGE_COLUMNS])
-    rank = F.struct(F.col("_updated"), F.col("_src"), row)
-    return rows.groupBy("uuid").agg(F.max_by(row, rank).alias("_row")).select(
-        *[F.col(f"_row.{c}").alias(c) for c in MESSAGE_COLUMNS]
-    )
+    rows = _ranked(base, 0).unionByName(_ranked(updates, 1))
+    return newest_ranked(rows).drop(SOURCE)
 
 
 def version_rows(df: DataFrame, source_rank: int) -> DataFrame:

@@ -375,7 +375,7 @@ def status_rollup_stream(spark, root):
         jobs.status_stream(spark, root, "statuses.parquet"), ns, "message_status_flat", scratch_path(spark, "rollup_stream")
     )
     jobs.run_to_end(q)
-    return catalog.read_table(spark, ns, "message_status_flat")
+    return jobs.read_latest(spark, ns, "message_status_flat", "message_uuid")
 
 
 def message_tracking_stream(spark, root):
@@ -385,7 +385,7 @@ def message_tracking_stream(spark, root):
         scratch_path(spark, "tracking_stream"),
     )
     jobs.run_to_end(q)
-    return catalog.read_table(spark, ns, "unified_messages")
+    return jobs.read_tracked_view(spark, ns, "unified_messages")
 
 
 def status_dedup_stream(spark, root):
@@ -401,17 +401,17 @@ def hourly_status_counts_stream(spark, root):
         jobs.status_stream(spark, root, "statuses.parquet"), ns, "hourly_status_counts", scratch_path(spark, "hourly_stream")
     )
     jobs.run_to_end(q)
-    return catalog.read_table(spark, ns, "hourly_status_counts").select("window_start", "status", "events")
+    return jobs.read_latest(spark, ns, "hourly_status_counts", "_key").select("window_start", "status", "events")
 
 
 def message_updates_stream(spark, root):
     ns = _namespace("updates_stream")
-    catalog.write_table(_m(spark, root), ns, "messages")
+    jobs.init_message_table(_m(spark, root), ns, "messages")
     q = jobs.start_message_updates(
         jobs.message_stream(spark, root, "message_updates.parquet"), ns, "messages", scratch_path(spark, "updates_stream")
     )
     jobs.run_to_end(q)
-    return catalog.read_table(spark, ns, "messages")
+    return jobs.read_messages_current(spark, ns, "messages")
 
 
 # Examples inserted from this time on are held out and scored.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,8 +10,8 @@ from relaylog.functions.times import duckdb_read_time, read_time
 from relaylog.operators.cleaning import conform_messages
 from relaylog.operators.rollup import state_columns, state_to_flat
 from relaylog.operators.unify import join_rollup
-from relaylog.plans.incremental import upsert_messages
-from relaylog.schemas import FLAT_SCHEMA, MESSAGE_SCHEMA, STATUS_SCHEMA, STATUS_TIME_COLUMNS, STATUSES
+from relaylog.operators.versions import SOURCE, newest_ranked
+from relaylog.schemas import FLAT_SCHEMA, MESSAGE_COLUMNS, MESSAGE_SCHEMA, STATUS_SCHEMA, STATUS_TIME_COLUMNS, STATUSES
 from relaylog.sources import catalog
 
 
@@ -38,23 +38,42 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
-def upsert_by_key(batch: DataFrame, namespace: str, table: str, key: str) -> None:
-    """Replace the rows of ``table`` whose ``key`` occurs in ``batch`` with the batch rows.
+# Stream sinks append each micro-batch's changed rows tagged with the batch id
+# ("epoch"); a read keeps the newest row of each key. A micro-batch therefore
+# costs what the batch costs, whatever the size of the stored table, and a
+# replayed batch appends rows equal to the ones it already wrote. Every
+# ``COMPACT_EVERY`` batches the table is folded back to one row per key.
+EPOCH = "_epoch"
+COMPACT_EVERY = 20
 
-    Applying the same batch twice gives the same table, so a replayed
-    micro-batch changes nothing.
-    """
-    spark = batch.sparkSession
-    catalog.recover_swap(spark, namespace, table)
+
+def append_changes(batch: DataFrame, namespace: str, table: str, epoch: int) -> None:
+    """Append changed rows of one micro-batch, tagged with its batch id."""
+    catalog.write_table(batch.withColumn(EPOCH, F.lit(epoch).cast("bigint")), namespace, table, "append")
+
+
+def latest_by_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per key: the one written by the latest micro-batch (keeps the batch id column)."""
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.groupBy(key).agg(F.max_by(row, F.col(EPOCH)).alias("_row")).select("_row.*")
+
+
+def compact(spark: SparkSession, namespace: str, table: str, key: str) -> None:
+    """Fold an appended change table to its latest row per key."""
+    catalog.swap_in(latest_by_key(catalog.read_table(spark, namespace, table), key), namespace, table)
+
+
+def read_latest(spark: SparkSession, namespace: str, table: str, key: str) -> DataFrame:
+    """The current rows of a stream sink table, one per key."""
+    return latest_by_key(catalog.read_table(spark, namespace, table), key).drop(EPOCH)
+
+
+def _apply_changes(batch: DataFrame, namespace: str, table: str, key: str, epoch: int) -> None:
     batch = batch.persist()
     try:
-        if catalog.table_exists(spark, namespace, table):
-            stored = catalog.read_table(spark, namespace, table)
-            keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
-            kept = stored.join(keys, on=key, how="left_anti").select(*stored.columns)
-            catalog.swap_in(kept.unionByName(batch), namespace, table)
-        else:
-            catalog.write_table(batch, namespace, table, "replace")
+        append_changes(batch, namespace, table, epoch)
+        if epoch % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact(batch.sparkSession, namespace, table, key)
     finally:
         batch.unpersist()
 
@@ -76,8 +95,8 @@ def start_status_rollup(statuses: DataFrame, namespace: str, table: str, checkpo
     add a watermark to expire it.
     """
 
-    def apply(batch: DataFrame, _epoch: int) -> None:
-        upsert_by_key(state_to_flat(batch), namespace, table, "message_uuid")
+    def apply(batch: DataFrame, epoch: int) -> None:
+        _apply_changes(state_to_flat(batch), namespace, table, "message_uuid", epoch)
 
     writer = rollup_aggregate(statuses).writeStream.outputMode("update").foreachBatch(apply)
     return _trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
@@ -88,29 +107,40 @@ def start_message_tracking(messages: DataFrame, statuses: DataFrame, namespace:
     """Keep the stored unified view current as status events stream in.
 
     The view starts as the conformed messages without rollup values. Each
-    micro-batch recomputes only the rows of messages whose rollup changed.
+    micro-batch appends fresh rows only for the messages whose rollup changed;
+    ``read_tracked_view`` keeps, per message uuid, the rows of its latest batch.
     """
     spark = messages.sparkSession
     conformed = conform_messages(messages)
     if not catalog.table_exists(spark, namespace, table):
         empty = spark.createDataFrame([], FLAT_SCHEMA)
-        catalog.write_table(join_rollup(conformed, empty), namespace, table, "replace")
+        append_changes(join_rollup(conformed, empty), namespace, table, -1)
 
-    def apply(batch: DataFrame, _epoch: int) -> None:
+    def apply(batch: DataFrame, epoch: int) -> None:
         changed = state_to_flat(batch).persist()
         touched = conformed.join(changed.select("message_uuid"), on="message_uuid", how="left_semi").select(
             *conformed.columns
         )
-        fresh = join_rollup(touched, changed)
-        stored = catalog.read_table(spark, namespace, table)
-        kept = stored.join(changed.select("message_uuid"), on="message_uuid", how="left_anti").select(*stored.columns)
-        catalog.swap_in(kept.unionByName(fresh), namespace, table)
+        append_changes(join_rollup(touched, changed), namespace, table, epoch)
         changed.unpersist()
+        if epoch % COMPACT_EVERY == COMPACT_EVERY - 1:
+            catalog.swap_in(_tracked(catalog.read_table(spark, namespace, table)), namespace, table)
 
     writer = rollup_aggregate(statuses).writeStream.outputMode("update").foreachBatch(apply)
     return _trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
 
 
+def _tracked(stored: DataFrame) -> DataFrame:
+    # Messages sharing a uuid change together, so the rows of a uuid's latest batch are its current rows.
+    newest = F.max(EPOCH).over(Window.partitionBy("message_uuid"))
+    return stored.withColumn("_newest", newest).where(F.col(EPOCH) == F.col("_newest")).drop("_newest")
+
+
+def read_tracked_view(spark: SparkSession, namespace: str, table: str) -> DataFrame:
+    """The current unified view kept by ``start_message_tracking``."""
+    return _tracked(catalog.read_table(spark, namespace, table)).drop(EPOCH)
+
+
 def start_status_dedup(statuses: DataFrame, output_path: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Pass each status id on once; the seen ids are streaming state in the checkpoint.
@@ -141,31 +171,42 @@ def start_hourly_status_counts(statuses: DataFrame, namespace: str, table: str,
     one entry per (hour, status), which grows with time, not with traffic.
     """
 
-    def apply(batch: DataFrame, _epoch: int) -> None:
+    def apply(batch: DataFrame, epoch: int) -> None:
         keyed = batch.withColumn("_key", F.concat_ws("|", F.col("window_start").cast("string"), F.col("status")))
-        upsert_by_key(keyed, namespace, table, "_key")
+        _apply_changes(keyed, namespace, table, "_key", epoch)
 
     writer = hourly_status_counts(statuses).writeStream.outputMode("update").foreachBatch(apply)
     return _trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
 
 
+def init_message_table(messages: DataFrame, namespace: str, table: str) -> None:
+    """Store the starting message table that streamed versions are applied to."""
+    catalog.write_table(messages.select(*MESSAGE_COLUMNS).withColumn(SOURCE, F.lit(0)), namespace, table, "replace")
+
+
 def start_message_updates(updates: DataFrame, namespace: str, table: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Apply streamed message versions to the stored message table, newest version per uuid.
 
-    The upsert keeps the higher-ranked version, so a replayed or stale batch
-    changes nothing.
+    Each micro-batch appends its versions; ``read_messages_current`` keeps the
+    newest version per uuid, so a replayed or stale batch changes nothing.
     """
 
-    def apply(batch: DataFrame, _epoch: int) -> None:
-        batch = batch.persist()
-        upsert_messages(batch.sparkSession, namespace, table, batch)
-        batch.unpersist()
+    def apply(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        catalog.write_table(batch.select(*MESSAGE_COLUMNS).withColumn(SOURCE, F.lit(1)), namespace, table, "append")
+        if epoch % COMPACT_EVERY == COMPACT_EVERY - 1:
+            catalog.swap_in(newest_ranked(catalog.read_table(spark, namespace, table)), namespace, table)
 
     writer = updates.writeStream.outputMode("append").foreachBatch(apply)
     return _trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
 
 
+def read_messages_current(spark: SparkSession, namespace: str, table: str) -> DataFrame:
+    """The newest version per uuid of the stored message table."""
+    return newest_ranked(catalog.read_table(spark, namespace, table)).drop(SOURCE)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to drain its source, raising its error if it failed."""
     query.awaitTermination()

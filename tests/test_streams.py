@@ -48,18 +48,20 @@ def chunks(spark, sf001, tmp_path_factory):
     }
 
 
-def test_status_rollup_stream_restart(spark, sf001, chunks, tmp_dir):
+def test_status_rollup_stream_restart(spark, sf001, chunks, tmp_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
     ns, feed, ckpt = f"t_{uuid.uuid4().hex[:8]}", os.path.join(tmp_dir, "feed"), os.path.join(tmp_dir, "ckpt")
     _feed(chunks["statuses"], feed, 2)
     jobs.run_to_end(jobs.start_status_rollup(jobs.status_stream(spark, feed, max_files_per_trigger=1), ns, "flat", ckpt))
     _feed(chunks["statuses"], feed, 4)
     jobs.run_to_end(jobs.start_status_rollup(jobs.status_stream(spark, feed, max_files_per_trigger=1), ns, "flat", ckpt))
-    got = catalog.read_table(spark, ns, "flat")
+    got = jobs.read_latest(spark, ns, "flat", "message_uuid")
     expected = rollup.message_status_flat(read_statuses(spark, sf001))
     assert normalized(got.collect()) == normalized(expected.collect())
 
 
-def test_message_tracking_stream_restart(spark, sf001, chunks, tmp_dir):
+def test_message_tracking_stream_restart(spark, sf001, chunks, tmp_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
     ns, feed, ckpt = f"t_{uuid.uuid4().hex[:8]}", os.path.join(tmp_dir, "feed"), os.path.join(tmp_dir, "ckpt")
     messages = read_messages(spark, sf001)
     _feed(chunks["statuses"], feed, 3)
@@ -68,7 +70,7 @@ def test_message_tracking_stream_restart(spark, sf001, chunks, tmp_dir):
     _feed(chunks["statuses"], feed, 4)
     jobs.run_to_end(jobs.start_message_tracking(messages, jobs.status_stream(spark, feed, max_files_per_trigger=2),
                                                 ns, "unified", ckpt))
-    got = catalog.read_table(spark, ns, "unified")
+    got = jobs.read_tracked_view(spark, ns, "unified")
     assert got.columns == unify.unified_messages_raw(messages, read_statuses(spark, sf001)).columns
     expected = unify.unified_messages_raw(messages, read_statuses(spark, sf001))
     assert normalized(got.collect()) == normalized(expected.collect())
@@ -91,21 +93,36 @@ def test_hourly_counts_stream_restart(spark, sf001, chunks, tmp_dir):
     jobs.run_to_end(jobs.start_hourly_status_counts(jobs.status_stream(spark, feed), ns, "hourly", ckpt))
     _feed(chunks["statuses"], feed, 4)
     jobs.run_to_end(jobs.start_hourly_status_counts(jobs.status_stream(spark, feed), ns, "hourly", ckpt))
-    got = catalog.read_table(spark, ns, "hourly").select("window_start", "status", "events")
+    got = jobs.read_latest(spark, ns, "hourly", "_key").select("window_start", "status", "events")
     expected = jobs.hourly_status_counts(read_statuses(spark, sf001))
     assert normalized(got.collect()) == normalized(expected.collect())
 
 
-def test_message_updates_stream_restart(spark, sf001, chunks, tmp_dir):
+def test_message_updates_stream_restart(spark, sf001, chunks, tmp_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
     ns, feed, ckpt = f"t_{uuid.uuid4().hex[:8]}", os.path.join(tmp_dir, "feed"), os.path.join(tmp_dir, "ckpt")
     messages = read_messages(spark, sf001)
-    catalog.write_table(messages, ns, "messages")
+    jobs.init_message_table(messages, ns, "messages")
     _feed(chunks["updates"], feed, 1)
     stream = jobs.message_stream(spark, feed, max_files_per_trigger=1)
     jobs.run_to_end(jobs.start_message_updates(stream, ns, "messages", ckpt))
     _feed(chunks["updates"], feed, 3)
     stream = jobs.message_stream(spark, feed, max_files_per_trigger=1)
     jobs.run_to_end(jobs.start_message_updates(stream, ns, "messages", ckpt))
-    got = catalog.read_table(spark, ns, "messages")
+    got = jobs.read_messages_current(spark, ns, "messages")
     expected = versions.newest_versions(messages, read_message_updates(spark, sf001))
     assert normalized(got.collect()) == normalized(expected.collect())
+
+
+def test_compaction_keeps_latest_rows(spark, tmp_dir):
+    ns = f"t_{uuid.uuid4().hex[:8]}"
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint")
+    second = spark.createDataFrame([("a", 10)], "k string, v bigint")
+    jobs.append_changes(first, ns, "t", 0)
+    jobs.append_changes(second, ns, "t", 1)
+    jobs.append_changes(second, ns, "t", 1)
+    before = sorted(tuple(r) for r in jobs.read_latest(spark, ns, "t", "k").collect())
+    jobs.compact(spark, ns, "t", "k")
+    after = sorted(tuple(r) for r in jobs.read_latest(spark, ns, "t", "k").collect())
+    assert before == after == [("a", 10), ("b", 2)]
+    assert catalog.read_table(spark, ns, "t").count() == 2
