@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from relaylog.functions.times import read_time
 from relaylog.operators.rollup import merge_states, rollup_state, state_to_flat
-from relaylog.operators.versions import build_history, merge_history, newest_versions, version_rows
+from relaylog.operators.versions import SOURCE, build_history, merge_history, newest_ranked, version_rows
 from relaylog.schemas import MESSAGE_COLUMNS
 from relaylog.sources import catalog
 
@@ -106,14 +106,36 @@ def merge_by_arrival_day(spark: SparkSession, statuses: DataFrame, namespace: st
     return stored_rollup(spark, namespace, table)
 
 
-def upsert_messages(spark: SparkSession, namespace: str, table: str, updates: DataFrame) -> int:
-    """Merge new message versions into a stored message table, keeping the newest per uuid."""
+def init_message_table(messages: DataFrame, namespace: str, table: str) -> int:
+    """Store a starting message table (the original export) that later versions are merged into."""
+    rows = messages.select(*MESSAGE_COLUMNS).withColumn(SOURCE, F.lit(0))
+    return catalog.write_table(rows, namespace, table, "replace")
+
+
+def upsert_messages(spark: SparkSession, namespace: str, table: str, updates: DataFrame,
+                    compact: bool = False) -> int:
+    """Merge re-exported message versions into the stored message table by uuid.
+
+    The versions are appended, which costs what the update costs; reading
+    with ``current_messages`` keeps the newest version per uuid, so a stale or
+    repeated version never wins. ``compact`` folds the table to one row per uuid.
+    """
+    rows = updates.select(*MESSAGE_COLUMNS).withColumn(SOURCE, F.lit(1))
+    written = catalog.write_table(rows, namespace, table, "append")
+    if compact:
+        compact_messages(spark, namespace, table)
+    return written
+
+
+def compact_messages(spark: SparkSession, namespace: str, table: str) -> int:
+    """Fold a stored message table to its newest version per uuid."""
     catalog.recover_swap(spark, namespace, table)
-    if catalog.table_exists(spark, namespace, table):
-        current = catalog.read_table(spark, namespace, table)
-    else:
-        current = updates.limit(0).select(*MESSAGE_COLUMNS)
-    return catalog.swap_in(newest_versions(current, updates), namespace, table)
+    return catalog.swap_in(newest_ranked(catalog.read_table(spark, namespace, table)), namespace, table)
+
+
+def current_messages(spark: SparkSession, namespace: str, table: str) -> DataFrame:
+    """The newest version per uuid of a stored message table."""
+    return newest_ranked(catalog.read_table(spark, namespace, table)).drop(SOURCE)
 
 
 def merge_message_history(spark: SparkSession, namespace: str, table: str, new_rows: DataFrame) -> int:

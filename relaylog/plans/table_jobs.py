@@ -342,9 +342,9 @@ def quarantine_invalid_messages(spark, root):
 
 def message_upsert(spark, root):
     ns = _namespace("upsert")
-    catalog.write_table(_m(spark, root), ns, "messages")
+    incremental.init_message_table(_m(spark, root), ns, "messages")
     incremental.upsert_messages(spark, ns, "messages", read_message_updates(spark, root))
-    return catalog.read_table(spark, ns, "messages")
+    return incremental.current_messages(spark, ns, "messages")
 
 
 def message_history_scd2(spark, root):
@@ -406,7 +406,7 @@ def hourly_status_counts_stream(spark, root):
 
 def message_updates_stream(spark, root):
     ns = _namespace("updates_stream")
-    jobs.init_message_table(_m(spark, root), ns, "messages")
+    incremental.init_message_table(_m(spark, root), ns, "messages")
     q = jobs.start_message_updates(
         jobs.message_stream(spark, root, "message_updates.parquet"), ns, "messages", scratch_path(spark, "updates_stream")
     )

@@ -10,8 +10,8 @@ from relaylog.functions.times import duckdb_read_time, read_time
 from relaylog.operators.cleaning import conform_messages
 from relaylog.operators.rollup import state_columns, state_to_flat
 from relaylog.operators.unify import join_rollup
-from relaylog.operators.versions import SOURCE, newest_ranked
-from relaylog.schemas import FLAT_SCHEMA, MESSAGE_COLUMNS, MESSAGE_SCHEMA, STATUS_SCHEMA, STATUS_TIME_COLUMNS, STATUSES
+from relaylog.plans.incremental import current_messages, upsert_messages
+from relaylog.schemas import FLAT_SCHEMA, MESSAGE_SCHEMA, STATUS_SCHEMA, STATUS_TIME_COLUMNS, STATUSES
 from relaylog.sources import catalog
 
 
@@ -179,11 +179,6 @@ def start_hourly_status_counts(statuses: DataFrame, namespace: str, table: str,
     return _trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
 
 
-def init_message_table(messages: DataFrame, namespace: str, table: str) -> None:
-    """Store the starting message table that streamed versions are applied to."""
-    catalog.write_table(messages.select(*MESSAGE_COLUMNS).withColumn(SOURCE, F.lit(0)), namespace, table, "replace")
-
-
 def start_message_updates(updates: DataFrame, namespace: str, table: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Apply streamed message versions to the stored message table, newest version per uuid.
@@ -193,10 +188,8 @@ def start_message_updates(updates: DataFrame, namespace: str, table: str, checkp
     """
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        catalog.write_table(batch.select(*MESSAGE_COLUMNS).withColumn(SOURCE, F.lit(1)), namespace, table, "append")
-        if epoch % COMPACT_EVERY == COMPACT_EVERY - 1:
-            catalog.swap_in(newest_ranked(catalog.read_table(spark, namespace, table)), namespace, table)
+        compact = epoch % COMPACT_EVERY == COMPACT_EVERY - 1
+        upsert_messages(batch.sparkSession, namespace, table, batch, compact=compact)
 
     writer = updates.writeStream.outputMode("append").foreachBatch(apply)
     return _trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
@@ -204,7 +197,7 @@ def start_message_updates(updates: DataFrame, namespace: str, table: str, checkp
 
 def read_messages_current(spark: SparkSession, namespace: str, table: str) -> DataFrame:
     """The newest version per uuid of the stored message table."""
-    return newest_ranked(catalog.read_table(spark, namespace, table)).drop(SOURCE)
+    return current_messages(spark, namespace, table)
 
 
 def run_to_end(query: StreamingQuery) -> None:

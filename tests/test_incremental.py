@@ -46,12 +46,17 @@ def test_state_form_equals_direct_rollup(spark, odd_dir):
 def test_upsert_and_history_merge(spark, odd_dir):
     messages, updates = read_messages(spark, odd_dir), read_message_updates(spark, odd_dir)
     ns = f"t_{uuid.uuid4().hex[:8]}"
-    catalog.write_table(messages, ns, "messages")
+    incremental.init_message_table(messages, ns, "messages")
     incremental.upsert_messages(spark, ns, "messages", updates)
     incremental.upsert_messages(spark, ns, "messages", updates)
-    got = catalog.read_table(spark, ns, "messages")
-    assert normalized(got.collect()) == normalized(versions.newest_versions(messages, updates).collect())
-    assert got.count() == got.select("uuid").distinct().count()
+    expected = normalized(versions.newest_versions(messages, updates).collect())
+    got = incremental.current_messages(spark, ns, "messages")
+    assert normalized(got.collect()) == expected
+    current = got.count()
+    assert current == got.select("uuid").distinct().count()
+    incremental.compact_messages(spark, ns, "messages")
+    assert normalized(incremental.current_messages(spark, ns, "messages").collect()) == expected
+    assert catalog.read_table(spark, ns, "messages").count() == current
 
     incremental.merge_message_history(spark, ns, "history", messages)
     incremental.merge_message_history(spark, ns, "history", updates)

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from relaylog.operators import rollup, unify, versions
+from relaylog.plans import incremental
 from relaylog.sources import catalog
 from relaylog.sources.tables import read_message_updates, read_messages, read_statuses
 from relaylog.streaming import jobs
@@ -102,7 +103,7 @@ def test_message_updates_stream_restart(spark, sf001, chunks, tmp_dir, monkeypat
     monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
     ns, feed, ckpt = f"t_{uuid.uuid4().hex[:8]}", os.path.join(tmp_dir, "feed"), os.path.join(tmp_dir, "ckpt")
     messages = read_messages(spark, sf001)
-    jobs.init_message_table(messages, ns, "messages")
+    incremental.init_message_table(messages, ns, "messages")
     _feed(chunks["updates"], feed, 1)
     stream = jobs.message_stream(spark, feed, max_files_per_trigger=1)
     jobs.run_to_end(jobs.start_message_updates(stream, ns, "messages", ckpt))
