@@ -42,58 +42,72 @@ def _s(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coerce_timestamps(spark, root):
+    """Messages with their four time columns read from text; unreadable text becomes null."""
     return cleaning.coerce_timestamps(_m(spark, root))
 
 
 def clean_messages(spark, root):
+    """Messages that have an id and an insert time as given."""
     return cleaning.clean_messages(_m(spark, root))
 
 
 def clean_statuses(spark, root):
+    """Status rows that have a message uuid, a status and a time as given."""
     return cleaning.clean_statuses(_s(spark, root))
 
 
 def conform_messages(spark, root):
+    """Messages renamed and ordered into the 18 leading columns of the unified view, times read."""
     return cleaning.conform_messages(_m(spark, root))
 
 
 def known_statuses(spark, root):
+    """Cleaned status rows whose status is one of the five known ones, times read."""
     return cleaning.known_statuses(_s(spark, root))
 
 
 def dq_missing_required_fields(spark, root):
+    """Raw messages lacking an id, a uuid or an insert time."""
     return cleaning.dq_missing_required_fields(_m(spark, root))
 
 
 def status_counts(spark, root):
+    """Per message uuid, the number of status rows of each status."""
     return rollup.status_counts(_s(spark, root))
 
 
 def latest_status(spark, root):
+    """Per message uuid, the latest time, status uuid and status id of its read events."""
     return rollup.latest_status(_s(spark, root), "read")
 
 
 def latest_status_fields(spark, root):
+    """Per message uuid, the latest non-null value of seven fields for each status."""
     return rollup.latest_status_fields(_s(spark, root))
 
 
 def message_status_flat(spark, root):
+    """The 41-column status rollup of the raw log."""
     return rollup.message_status_flat(_s(spark, root))
 
 
 def status_wide_clean(spark, root):
+    """The status rollup over cleaned rows with a known status."""
     return rollup.status_wide_clean(_s(spark, root))
 
 
 def unified_messages_raw(spark, root):
+    """Every raw message joined to the rollup of the raw log (58 columns)."""
     return unify.unified_messages_raw(_m(spark, root), _s(spark, root))
 
 
 def unified_messages_clean(spark, root):
+    """Cleaned messages joined to the rollup of cleaned, known statuses."""
     return unify.unified_messages_clean(_m(spark, root), _s(spark, root))
 
 
 def unified_without_statuses(spark, root):
+    """The cleaned unified view of a run without usable statuses: zero counts, null details."""
     return unify.unified_without_statuses(_m(spark, root))
 
 
@@ -106,38 +120,47 @@ def _counters(spark, root, as_of=DEFAULT_AS_OF, with_duplicates=False):
 
 
 def row_totals(spark, root):
+    """Cleaned message and status row counts."""
     return _counters(spark, root).select("total_messages", "total_statuses")
 
 
 def missing_required_count(spark, root):
+    """Cleaned messages still lacking a uuid or a readable insert time."""
     return _counters(spark, root).select("missing_required_fields")
 
 
 def invalid_status_count(spark, root):
+    """Cleaned status rows whose status is not one of the five known ones."""
     return _counters(spark, root).select("invalid_statuses")
 
 
 def messages_without_status(spark, root):
+    """Cleaned messages that no cleaned status row refers to."""
     return _counters(spark, root).select("messages_without_status")
 
 
 def future_timestamps(spark, root):
+    """Cleaned messages and statuses timed after the run time."""
     return _counters(spark, root).select("future_timestamps")
 
 
 def quality_checks(spark, root):
+    """The four check rows of the quality report."""
     return quality.quality_checks(_counters(spark, root))
 
 
 def quality_report(spark, root):
+    """The one-row quality report with counters, checks and the run time."""
     return quality.quality_report(_counters(spark, root, with_duplicates=True), DEFAULT_AS_OF)
 
 
 def quality_summary(spark, root):
+    """The quality score computed from the check rows."""
     return quality.quality_summary(quality.quality_checks(_counters(spark, root)), DEFAULT_AS_OF)
 
 
 def configurable_quality_checks(spark, root):
+    """Failing-row counts of each enabled rule of the rule table."""
     rules = read_quality_rules(spark, root)
     return quality.configurable_quality_checks(
         rules, {"messages": _m(spark, root), "statuses": _s(spark, root)}, DEFAULT_AS_OF
@@ -145,119 +168,148 @@ def configurable_quality_checks(spark, root):
 
 
 def duplicate_content(spark, root):
+    """Cleaned messages whose exact text occurs more than once."""
     return duplicates.duplicate_content(_m(spark, root))
 
 
 def duplicate_records(spark, root):
+    """Duplicate-content rows shaped into validated duplicate records."""
     kept, _rejected = duplicates.duplicate_records(duplicates.duplicate_content(_m(spark, root)), DEFAULT_AS_OF)
     return kept
 
 
 def dq_duplicate_messages(spark, root):
+    """Raw message ids found in more than one row."""
     return duplicates.dq_duplicate_messages(_m(spark, root))
 
 
 def duplicate_uuid_messages(spark, root):
+    """Message uuids carried by more than one raw row."""
     return duplicates.duplicate_uuid_messages(_m(spark, root))
 
 
 def duplicate_resolution(spark, root):
+    """Each duplicated text with its hash, size and the earliest message to keep."""
     return duplicates.duplicate_resolution(_m(spark, root))
 
 
 def duplicate_time_window(spark, root):
+    """Cleaned messages whose exact text repeats within a minute (likely double sends)."""
     return duplicates.duplicate_time_window(_m(spark, root))
 
 
 def duplicate_key_clusters(spark, root):
+    """Message records linked by shared ids or uuids into clusters."""
     return duplicates.duplicate_key_clusters(_m(spark, root), read_message_updates(spark, root))
 
 
 def validate_messages(spark, root):
+    """Raw messages with the required fields they lack."""
     return validation.validate_messages(_m(spark, root))
 
 
 def validate_statuses(spark, root):
+    """Raw status rows with the required fields they lack."""
     return validation.validate_statuses(_s(spark, root))
 
 
 def validate_domains(spark, root):
+    """Message fields whose values lie outside their domains."""
     return validation.validate_domains(_m(spark, root))
 
 
 def parse_iso_or_keep(spark, root):
+    """Message times read as ISO 8601, keeping unreadable text for repair."""
     return validation.parse_iso_or_keep(_m(spark, root))
 
 
 def last_status_reconciliation(spark, root):
+    """Each message's exported last status against the latest status in the log."""
     return analytics.last_status_reconciliation(_m(spark, root), _s(spark, root))
 
 
 def daily_delivery_funnel(spark, root):
+    """Per day and type, outbound messages and how many were sent, delivered, read, failed."""
     return analytics.daily_delivery_funnel(_m(spark, root), _s(spark, root))
 
 
 def template_read_rates(spark, root):
+    """Template texts ranked by how often their outbound messages were read."""
     return analytics.template_read_rates(_m(spark, root), _s(spark, root))
 
 
 def sent_to_read_latency(spark, root):
+    """Per message, seconds from its first sent to its first read event."""
     return analytics.sent_to_read_latency(_s(spark, root))
 
 
 def delivery_latency_percentiles(spark, root):
+    """Per day, approximate p50, p90 and p99 of sent-to-delivered seconds."""
     return analytics.delivery_latency_percentiles(_s(spark, root))
 
 
 def daily_active_contacts(spark, root):
+    """Per day, distinct contacts who wrote in and who were written to."""
     return analytics.daily_active_contacts(_m(spark, root))
 
 
 def approx_daily_active_contacts(spark, root):
+    """The same daily contact counts from fixed-size sketches."""
     return analytics.approx_daily_active_contacts(_m(spark, root))
 
 
 def contact_engagement(spark, root):
+    """Per contact, messages to and from them, reads, and first and last seen."""
     return analytics.contact_engagement(_m(spark, root), _s(spark, root))
 
 
 def inbound_reply_latency(spark, root):
+    """For each reply, the last message sent to that contact before it and the gap."""
     return analytics.inbound_reply_latency(_m(spark, root))
 
 
 def contact_sessions_24h(spark, root):
+    """Each contact's history split into sessions ending after 24 silent hours."""
     return analytics.contact_sessions(_m(spark, root), 24 * 3600)
 
 
 def top_reply_texts(spark, root):
+    """The 20 most frequent reply texts."""
     return analytics.top_reply_texts(_m(spark, root), 20)
 
 
 def message_volume_rollup(spark, root):
+    """Message counts per day, direction and type with subtotals."""
     return analytics.message_volume_rollup(_m(spark, root))
 
 
 def status_order_anomalies(spark, root):
+    """Messages whose events came out of order."""
     return analytics.status_order_anomalies(_s(spark, root))
 
 
 def late_status_arrivals(spark, root):
+    """Per event day, status rows that arrived over an hour late and the worst lag."""
     return analytics.late_status_arrivals(_s(spark, root))
 
 
 def line_failure_rates(spark, root):
+    """Per sending line and day, outbound messages and the share that failed."""
     return analytics.line_failure_rates(_m(spark, root), _s(spark, root))
 
 
 def statuses_per_message_distribution(spark, root):
+    """How many messages have each number of status rows."""
     return analytics.statuses_per_message_distribution(_s(spark, root))
 
 
 def external_time_drift(spark, root):
+    """Per day, the gap between provider time and insert time."""
     return analytics.external_time_drift(_m(spark, root))
 
 
 def orphan_statuses(spark, root):
+    """Status rows whose message uuid names no exported message."""
     return analytics.orphan_statuses(_s(spark, root), _m(spark, root))
 
 
@@ -275,6 +327,7 @@ def _counts_frame(spark, pairs, first: str, second: str = "rows"):
 
 
 def transform_all(spark, root):
+    """Row counts of the four results of one transform of both feeds."""
     res = pipeline.transform_all(_m(spark, root), _s(spark, root), DEFAULT_AS_OF)
     counts = [(n, df.count()) for n, df in res.named().items()]
     res.release()
@@ -282,6 +335,7 @@ def transform_all(spark, root):
 
 
 def derive_tables(spark, root):
+    """Stores the raw feeds, rebuilds the four derived tables from them and returns their row counts."""
     ns = _namespace("derive")
     catalog.write_table(_m(spark, root), ns, "messages_raw")
     catalog.write_table(_s(spark, root), ns, "statuses_raw")
@@ -289,12 +343,14 @@ def derive_tables(spark, root):
 
 
 def table_materialize(spark, root):
+    """Stores the raw statuses, replaces the stored rollup from them and returns it."""
     ns = _namespace("materialize")
     catalog.write_table(_s(spark, root), ns, "statuses_raw")
     return pipeline.table_materialize(spark, ns)
 
 
 def table_write(spark, root):
+    """Writes the messages as a table in replace and then append mode and returns the stored rows."""
     ns = _namespace("write")
     m = _m(spark, root)
     catalog.write_table(m, ns, "messages", "replace")
@@ -303,6 +359,7 @@ def table_write(spark, root):
 
 
 def jsonl_write(spark, root):
+    """Writes the raw unified view as JSON Lines and reads the objects back as text."""
     out = scratch_path(spark, "jsonl_write")
     unified = unify.unified_messages_raw(_m(spark, root), _s(spark, root))
     jsonl.write_jsonl(unified, out)
@@ -310,6 +367,7 @@ def jsonl_write(spark, root):
 
 
 def export_results(spark, root):
+    """Writes the file export of one transform and returns the objects written per output."""
     res = pipeline.transform_all(_m(spark, root), _s(spark, root), DEFAULT_AS_OF)
     written = pipeline.export_results(res, scratch_path(spark, "export"))
     res.release()
@@ -317,11 +375,13 @@ def export_results(spark, root):
 
 
 def publish_tables(spark, root):
+    """Publishes the five tables of one transform and returns each outcome."""
     results = pipeline.publish_tables(_m(spark, root), _s(spark, root), DEFAULT_AS_OF, _namespace("publish"))
     return catalog.results_frame(spark, results)
 
 
 def daily_etl_run(spark, root):
+    """Runs the daily job and returns the tables written with their row counts."""
     written = pipeline.daily_etl_run(
         _m(spark, root), _s(spark, root), DEFAULT_AS_OF, _namespace("daily"), scratch_path(spark, "daily_export")
     )
@@ -329,18 +389,21 @@ def daily_etl_run(spark, root):
 
 
 def rerun_after_failure(spark, root):
+    """Stops the daily job partway, reruns it and returns the stored unified view."""
     return pipeline.rerun_after_failure(
         _m(spark, root), _s(spark, root), DEFAULT_AS_OF, _namespace("rerun"), scratch_path(spark, "rerun_export")
     )
 
 
 def quarantine_invalid_messages(spark, root):
+    """Splits raw messages into valid and quarantined tables and returns the quarantine."""
     ns = _namespace("quarantine")
     pipeline.quarantine_invalid_messages(_m(spark, root), ns)
     return catalog.read_table(spark, ns, "messages_quarantine")
 
 
 def message_upsert(spark, root):
+    """Merges re-exported versions into a stored message table and returns its current rows."""
     ns = _namespace("upsert")
     incremental.init_message_table(_m(spark, root), ns, "messages")
     incremental.upsert_messages(spark, ns, "messages", read_message_updates(spark, root))
@@ -348,6 +411,7 @@ def message_upsert(spark, root):
 
 
 def message_history_scd2(spark, root):
+    """Builds the stored version history from both exports and returns it."""
     ns = _namespace("history")
     incremental.merge_message_history(spark, ns, "message_history", _m(spark, root))
     incremental.merge_message_history(spark, ns, "message_history", read_message_updates(spark, root))
@@ -355,14 +419,17 @@ def message_history_scd2(spark, root):
 
 
 def status_event_dedup(spark, root):
+    """Each distinct status row once."""
     return versions.status_event_dedup(_s(spark, root))
 
 
 def repeated_status_rows(spark, root):
+    """Status ids found in several rows and whether the copies are equal."""
     return versions.repeated_status_rows(_s(spark, root))
 
 
 def incremental_status_merge(spark, root):
+    """Merges the log into a stored rollup one arrival day at a time and returns it."""
     ns = _namespace("incremental")
     return incremental.merge_by_arrival_day(
         spark, _s(spark, root), ns, "message_status_flat_state", scratch_path(spark, "status_arrivals")
@@ -370,6 +437,7 @@ def incremental_status_merge(spark, root):
 
 
 def status_rollup_stream(spark, root):
+    """Streams the log into a stored rollup and returns its current rows."""
     ns = _namespace("rollup_stream")
     q = jobs.start_status_rollup(
         jobs.status_stream(spark, root, "statuses.parquet"), ns, "message_status_flat", scratch_path(spark, "rollup_stream")
@@ -379,6 +447,7 @@ def status_rollup_stream(spark, root):
 
 
 def message_tracking_stream(spark, root):
+    """Streams the log into a stored unified view and returns its current rows."""
     ns = _namespace("tracking_stream")
     q = jobs.start_message_tracking(
         _m(spark, root), jobs.status_stream(spark, root, "statuses.parquet"), ns, "unified_messages",
@@ -389,6 +458,7 @@ def message_tracking_stream(spark, root):
 
 
 def status_dedup_stream(spark, root):
+    """Streams the log through id dedup and returns the rows passed on."""
     out = scratch_path(spark, "dedup_stream_out")
     q = jobs.start_status_dedup(jobs.status_stream(spark, root, "statuses.parquet"), out, scratch_path(spark, "dedup_stream"))
     jobs.run_to_end(q)
@@ -396,6 +466,7 @@ def status_dedup_stream(spark, root):
 
 
 def hourly_status_counts_stream(spark, root):
+    """Streams the log into hourly counts per status and returns them."""
     ns = _namespace("hourly_stream")
     q = jobs.start_hourly_status_counts(
         jobs.status_stream(spark, root, "statuses.parquet"), ns, "hourly_status_counts", scratch_path(spark, "hourly_stream")
@@ -405,6 +476,7 @@ def hourly_status_counts_stream(spark, root):
 
 
 def message_updates_stream(spark, root):
+    """Streams re-exported versions into a stored message table and returns its current rows."""
     ns = _namespace("updates_stream")
     incremental.init_message_table(_m(spark, root), ns, "messages")
     q = jobs.start_message_updates(
@@ -419,20 +491,24 @@ READ_MODEL_CUTOFF = dt.datetime(2024, 5, 1)
 
 
 def read_propensity_model(spark, root):
+    """Trains the read model on earlier outbound messages and scores the later ones."""
     return propensity.read_propensity(
         _m(spark, root), _s(spark, root), READ_MODEL_CUTOFF, scratch_path(spark, "read_propensity_model")
     )
 
 
 def duplicate_records_rejected(spark, root):
+    """Duplicate-content rows rejected by record validation, with reasons."""
     _kept, rejected = duplicates.duplicate_records(duplicates.duplicate_content(_m(spark, root)), DEFAULT_AS_OF)
     return rejected
 
 
 def valid_messages(spark, root):
+    """Raw messages passing the record contract and the value domains."""
     valid, _rejected = validation.split_valid(validation.message_contract_errors(_m(spark, root)))
     return valid
 
 
 def message_status_events(spark, root):
+    """Each known status event with its position in its message's order."""
     return analytics.message_status_events(_s(spark, root))
