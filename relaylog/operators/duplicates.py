@@ -182,30 +182,37 @@ def duplicate_time_window(messages: DataFrame, window_seconds: int = 60, bucket_
     )
 
 
-def duplicate_key_clusters(messages: DataFrame, updates: DataFrame | None = None, max_iterations: int = 50) -> DataFrame:
+def duplicate_key_clusters(messages: DataFrame, updates: DataFrame | None = None, max_iterations: int = 100) -> DataFrame:
     """Link (id, uuid) records sharing an id or a uuid into connected clusters.
 
-    Each node starts with itself as label; every round gives each node the
-    smallest label among the nodes sharing its id or its uuid, until no label
-    changes. Each round is checkpointed to the session's checkpoint folder so
-    the plan does not grow with the number of rounds.
+    Each node starts labelled with its own key. Every round gives each node the
+    smallest label among the nodes sharing its id or its uuid, then jumps to the
+    label of that label's node, which shortens long chains by half each round.
+    Rounds stop when no label changes. Each round is checkpointed to the
+    session's checkpoint folder so the plan does not grow with the rounds.
     """
     checkpoint_dir(messages.sparkSession)
     src = messages.select("id", "uuid")
     if updates is not None:
         src = src.unionByName(updates.select("id", "uuid"))
-    nodes = src.where(F.col("id").isNotNull() | F.col("uuid").isNotNull()).distinct()
-    labels = nodes.withColumn("label", F.struct("id", "uuid")).checkpoint()
+    nodes = src.where("id IS NOT NULL OR uuid IS NOT NULL").distinct()
+    key = "concat(coalesce(CAST(id AS STRING), '~'), '|', coalesce(uuid, '~'))"
+    labels = nodes.selectExpr("id", "uuid", f"{key} AS node", f"{key} AS label").checkpoint()
     for _ in range(max_iterations):
-        by_id = labels.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("label").alias("_lid"))
-        by_uuid = labels.where(F.col("uuid").isNotNull()).groupBy("uuid").agg(F.min("label").alias("_lu"))
-        step = (
+        by_id = labels.where("id IS NOT NULL").groupBy("id").agg(F.min("label").alias("_lid"))
+        by_uuid = labels.where("uuid IS NOT NULL").groupBy("uuid").agg(F.min("label").alias("_lu"))
+        spread = (
             labels.join(by_id, on="id", how="left")
             .join(by_uuid, on="uuid", how="left")
-            .select("id", "uuid", F.col("label").alias("_old"), F.least("label", "_lid", "_lu").alias("label"))
+            .selectExpr("id", "uuid", "node", "label AS _old", "least(label, _lid, _lu) AS _new")
+        )
+        hops = labels.selectExpr("node AS _new", "label AS _hop")
+        step = (
+            spread.join(hops, on="_new", how="left")
+            .selectExpr("id", "uuid", "node", "_old", "least(_new, _hop) AS label")
             .checkpoint()
         )
-        changed = step.where(F.col("label") != F.col("_old")).limit(1).count()
+        changed = step.where("label <> _old").limit(1).count()
         labels = step.drop("_old")
         if changed == 0:
             break

@@ -157,3 +157,14 @@ def test_read_labels_use_exact_status(spark, odd_dir):
     ).select("message_uuid").distinct().collect()
     assert uuids == {r[0] for r in raw}
     assert dt.datetime(2024, 1, 1)
+
+
+def test_key_clusters_long_chain(spark):
+    rows = []
+    for k in range(40):
+        rows += [(k, f"u{k}"), (k, f"u{k + 1}")]
+    rows += [(1000, "solo"), (None, "u0")]
+    df = spark.createDataFrame(rows, "id bigint, uuid string")
+    got = {(r["id"], r["uuid"]): (r["cluster_id"], r["cluster_size"]) for r in duplicates.duplicate_key_clusters(df).collect()}
+    assert got == _components(rows)
+    assert got[(39, "u40")] == (0, 81)
