@@ -8,7 +8,6 @@ Later checks count such rows instead of losing them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from relaylog.functions.times import duckdb_read_time, read_time_sql
 from relaylog.schemas import (

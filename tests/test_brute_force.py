@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -108,10 +107,8 @@ def _contact_rows(m):
 
 def test_sessions_match_python(spark, odd_dir):
     m = read_messages(spark, odd_dir)
-    times = {i: t for i, t in enumerate(
-        m.select(read_time("inserted_at").alias("t")).collect())}
     per_contact = {}
-    for i, (r, contact) in enumerate(_contact_rows(m.withColumn("_t", read_time("inserted_at")))):
+    for r, contact in _contact_rows(m.withColumn("_t", read_time("inserted_at"))):
         if contact is None or r["_t"] is None:
             continue
         per_contact.setdefault(contact, []).append((r["_t"], r["direction"] == "inbound"))
@@ -129,7 +126,6 @@ def test_sessions_match_python(spark, odd_dir):
         expected.append((contact, start, prev, len(msgs), sum(msgs), len(msgs) - sum(msgs)))
     got = [tuple(r) for r in analytics.contact_sessions(m).collect()]
     assert sorted(got) == sorted(expected)
-    assert times
 
 
 def test_reply_latency_matches_python(spark, odd_dir):
@@ -156,7 +152,6 @@ def test_read_labels_use_exact_status(spark, odd_dir):
         (F.col("status") == "read") & F.col("timestamp").isNotNull() & F.col("message_uuid").isNotNull()
     ).select("message_uuid").distinct().collect()
     assert uuids == {r[0] for r in raw}
-    assert dt.datetime(2024, 1, 1)
 
 
 def test_key_clusters_long_chain(spark):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from relaylog.functions.text import WHITESPACE, has_text, strip_ws
 from relaylog.functions.times import read_time
