@@ -313,7 +313,7 @@ def orphan_statuses(spark, root):
     return analytics.orphan_statuses(_s(spark, root), _m(spark, root))
 
 
-def _namespace(purpose: str) -> str:
+def fresh_namespace(purpose: str) -> str:
     """A fresh catalog namespace for one run, stored under the session's checkpoint folder."""
     spark = SparkSession.getActiveSession()
     name = f"relaylog_{purpose}_{uuid.uuid4().hex[:10]}"
@@ -336,7 +336,7 @@ def transform_all(spark, root):
 
 def derive_tables(spark, root):
     """Stores the raw feeds, rebuilds the four derived tables from them and returns their row counts."""
-    ns = _namespace("derive")
+    ns = fresh_namespace("derive")
     catalog.write_table(_m(spark, root), ns, "messages_raw")
     catalog.write_table(_s(spark, root), ns, "statuses_raw")
     return _counts_frame(spark, pipeline.derive_tables(spark, ns).items(), "table_name")
@@ -344,14 +344,14 @@ def derive_tables(spark, root):
 
 def table_materialize(spark, root):
     """Stores the raw statuses, replaces the stored rollup from them and returns it."""
-    ns = _namespace("materialize")
+    ns = fresh_namespace("materialize")
     catalog.write_table(_s(spark, root), ns, "statuses_raw")
     return pipeline.table_materialize(spark, ns)
 
 
 def table_write(spark, root):
     """Writes the messages as a table in replace and then append mode and returns the stored rows."""
-    ns = _namespace("write")
+    ns = fresh_namespace("write")
     m = _m(spark, root)
     catalog.write_table(m, ns, "messages", "replace")
     catalog.write_table(m, ns, "messages", "append")
@@ -376,14 +376,14 @@ def export_results(spark, root):
 
 def publish_tables(spark, root):
     """Publishes the five tables of one transform and returns each outcome."""
-    results = pipeline.publish_tables(_m(spark, root), _s(spark, root), DEFAULT_AS_OF, _namespace("publish"))
+    results = pipeline.publish_tables(_m(spark, root), _s(spark, root), DEFAULT_AS_OF, fresh_namespace("publish"))
     return catalog.results_frame(spark, results)
 
 
 def daily_etl_run(spark, root):
     """Runs the daily job and returns the tables written with their row counts."""
     written = pipeline.daily_etl_run(
-        _m(spark, root), _s(spark, root), DEFAULT_AS_OF, _namespace("daily"), scratch_path(spark, "daily_export")
+        _m(spark, root), _s(spark, root), DEFAULT_AS_OF, fresh_namespace("daily"), scratch_path(spark, "daily_export")
     )
     return _counts_frame(spark, written, "table_name")
 
@@ -391,20 +391,20 @@ def daily_etl_run(spark, root):
 def rerun_after_failure(spark, root):
     """Stops the daily job partway, reruns it and returns the stored unified view."""
     return pipeline.rerun_after_failure(
-        _m(spark, root), _s(spark, root), DEFAULT_AS_OF, _namespace("rerun"), scratch_path(spark, "rerun_export")
+        _m(spark, root), _s(spark, root), DEFAULT_AS_OF, fresh_namespace("rerun"), scratch_path(spark, "rerun_export")
     )
 
 
 def quarantine_invalid_messages(spark, root):
     """Splits raw messages into valid and quarantined tables and returns the quarantine."""
-    ns = _namespace("quarantine")
+    ns = fresh_namespace("quarantine")
     pipeline.quarantine_invalid_messages(_m(spark, root), ns)
     return catalog.read_table(spark, ns, "messages_quarantine")
 
 
 def message_upsert(spark, root):
     """Merges re-exported versions into a stored message table and returns its current rows."""
-    ns = _namespace("upsert")
+    ns = fresh_namespace("upsert")
     incremental.init_message_table(_m(spark, root), ns, "messages")
     incremental.upsert_messages(spark, ns, "messages", read_message_updates(spark, root))
     return incremental.current_messages(spark, ns, "messages")
@@ -412,7 +412,7 @@ def message_upsert(spark, root):
 
 def message_history_scd2(spark, root):
     """Builds the stored version history from both exports and returns it."""
-    ns = _namespace("history")
+    ns = fresh_namespace("history")
     incremental.merge_message_history(spark, ns, "message_history", _m(spark, root))
     incremental.merge_message_history(spark, ns, "message_history", read_message_updates(spark, root))
     return catalog.read_table(spark, ns, "message_history")
@@ -430,7 +430,7 @@ def repeated_status_rows(spark, root):
 
 def incremental_status_merge(spark, root):
     """Merges the log into a stored rollup one arrival day at a time and returns it."""
-    ns = _namespace("incremental")
+    ns = fresh_namespace("incremental")
     return incremental.merge_by_arrival_day(
         spark, _s(spark, root), ns, "message_status_flat_state", scratch_path(spark, "status_arrivals")
     )
@@ -438,7 +438,7 @@ def incremental_status_merge(spark, root):
 
 def status_rollup_stream(spark, root):
     """Streams the log into a stored rollup and returns its current rows."""
-    ns = _namespace("rollup_stream")
+    ns = fresh_namespace("rollup_stream")
     q = jobs.start_status_rollup(
         jobs.status_stream(spark, root, "statuses.parquet"), ns, "message_status_flat", scratch_path(spark, "rollup_stream")
     )
@@ -448,7 +448,7 @@ def status_rollup_stream(spark, root):
 
 def message_tracking_stream(spark, root):
     """Streams the log into a stored unified view and returns its current rows."""
-    ns = _namespace("tracking_stream")
+    ns = fresh_namespace("tracking_stream")
     q = jobs.start_message_tracking(
         _m(spark, root), jobs.status_stream(spark, root, "statuses.parquet"), ns, "unified_messages",
         scratch_path(spark, "tracking_stream"),
@@ -467,7 +467,7 @@ def status_dedup_stream(spark, root):
 
 def hourly_status_counts_stream(spark, root):
     """Streams the log into hourly counts per status and returns them."""
-    ns = _namespace("hourly_stream")
+    ns = fresh_namespace("hourly_stream")
     q = jobs.start_hourly_status_counts(
         jobs.status_stream(spark, root, "statuses.parquet"), ns, "hourly_status_counts", scratch_path(spark, "hourly_stream")
     )
@@ -477,7 +477,7 @@ def hourly_status_counts_stream(spark, root):
 
 def message_updates_stream(spark, root):
     """Streams re-exported versions into a stored message table and returns its current rows."""
-    ns = _namespace("updates_stream")
+    ns = fresh_namespace("updates_stream")
     incremental.init_message_table(_m(spark, root), ns, "messages")
     q = jobs.start_message_updates(
         jobs.message_stream(spark, root, "message_updates.parquet"), ns, "messages", scratch_path(spark, "updates_stream")
