@@ -140,45 +140,66 @@ def duplicate_resolution(messages: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_time_window(messages: DataFrame, window_seconds: int = 60, bucket_seconds: int = 120) -> DataFrame:
+def duplicate_time_window(messages: DataFrame, window_seconds: int = 60) -> DataFrame:
     """Cleaned rows whose exact content repeats within ``window_seconds`` of their insert time.
 
-    Rows are partitioned by (content key, time bucket) rather than by content
-    alone, so one heavily repeated text is spread over many tasks. A row close
-    to a bucket edge is also copied, without its payload, into the neighbouring
-    bucket, which makes every row's neighbourhood complete inside its own bucket.
+    The count for a row at time t in second k (of its text) splits into the
+    seconds k-w+1 .. k+w-1, which lie wholly inside [t-w, t+w], and the two edge
+    seconds k-w and k+w, which lie partly inside. The whole seconds come from a
+    per-(text, second) count table and a range window over it; that table has
+    at most one row per second of the period, however many copies a bulk send
+    makes. The edge parts are ranks of t-w and t+w among the rows of the edge
+    seconds, computed in (text, second) partitions. So no task holds more than
+    a few seconds of one text, and no pairs of rows are formed.
     """
-    if bucket_seconds < window_seconds:
-        raise ValueError("bucket_seconds must be at least window_seconds")
-    width = bucket_seconds * 1_000_000
-    reach = window_seconds * 1_000_000
+    reach = window_seconds
     ts = read_time("inserted_at")
     rows = (
         clean_messages(messages)
         .where(has_text("content"))
         .select("id", "uuid", "content", ts.alias("inserted_at"))
         .where(F.col("inserted_at").isNotNull())
+        .withColumn("_row", F.monotonically_increasing_id())
         .withColumn("_us", F.unix_micros(F.col("inserted_at").cast("timestamp")))
-        .withColumn("_bucket", F.floor(F.col("_us") / F.lit(width)).cast("bigint"))
+        .withColumn("_sec", F.floor(F.col("_us") / F.lit(1_000_000)).cast("bigint"))
         .withColumn("_group", content_key())
     )
-    start = F.col("_bucket") * F.lit(width)
-    targets = F.array_compact(
-        F.array(
-            F.struct(F.col("_bucket").alias("b"), F.lit(True).alias("own")),
-            F.when(F.col("_us") - start <= reach, F.struct((F.col("_bucket") - 1).alias("b"), F.lit(False).alias("own"))),
-            F.when(start + F.lit(width) - F.col("_us") <= reach,
-                   F.struct((F.col("_bucket") + 1).alias("b"), F.lit(False).alias("own"))),
-        )
-    )
-    placed = rows.select("*", F.explode(targets).alias("_t")).select(
-        "_group", "_us", F.col("_t.b").alias("_b"), F.col("_t.own").alias("_own"),
-        *[F.when(F.col("_t.own"), F.col(c)).alias(c) for c in ("id", "uuid", "content", "inserted_at")],
+    # Whole seconds: rows per (text, second), summed over the seconds within reach - 1 of each second.
+    per_second = rows.groupBy("_group", "_sec").agg(F.count(F.lit(1)).alias("_n"))
+    inner = Window.partitionBy("_group").orderBy("_sec").rangeBetween(-(reach - 1), reach - 1)
+    whole = per_second.select("_group", "_sec", F.sum("_n").over(inner).alias("_whole"))
+    # Edge seconds: each row asks how many rows of second k+reach lie at or before t+reach (kind 1)
+    # and how many rows of second k-reach lie at or after t-reach (kind -1); rows answer as data (kind 0).
+    us = F.col("_us")
+    shift = reach * 1_000_000
+    probes = rows.select(
+        "_group", "_row",
+        F.explode(F.array(
+            F.struct((F.col("_sec")).alias("cell"), us.alias("at"), F.lit(0).alias("kind")),
+            F.struct((F.col("_sec") + reach).alias("cell"), (us + shift).alias("at"), F.lit(1).alias("kind")),
+            F.struct((F.col("_sec") - reach).alias("cell"), (us - shift).alias("at"), F.lit(-1).alias("kind")),
+        )).alias("_p"),
+    ).select("_group", "_row", F.col("_p.cell").alias("_cell"), F.col("_p.at").alias("_at"),
+             F.col("_p.kind").alias("_kind"))
+    is_data = (F.col("_kind") == 0).cast("bigint")
+    cell = Window.partitionBy("_group", "_cell")
+    # At equal times, data rows sort before upper probes (at or before counts them) and after lower probes.
+    tie = F.when(F.col("_kind") == -1, F.lit(0)).when(F.col("_kind") == 0, F.lit(1)).otherwise(F.lit(2))
+    running = cell.orderBy("_at", tie.alias("_tie")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = probes.select(
+        "_row", "_kind",
+        F.sum(is_data).over(running).alias("_upto"),
+        F.sum(is_data).over(cell).alias("_in_cell"),
+    ).where(F.col("_kind") != 0)
+    edge_count = F.when(F.col("_kind") == 1, F.col("_upto")).otherwise(F.col("_in_cell") - F.col("_upto"))
+    edges = ranked.groupBy("_row").agg(F.sum(edge_count).alias("_edges"))
+    counted = (
+        rows.join(whole, on=["_group", "_sec"], how="inner")
+        .join(edges, on="_row", how="left")
+        .withColumn("_copies", F.col("_whole") + F.coalesce(F.col("_edges"), F.lit(0)) - 1)
     )
-    w = Window.partitionBy("_group", "_b").orderBy("_us").rangeBetween(-reach, reach)
-    counted = placed.withColumn("_n", F.count(F.lit(1)).over(w))
-    return counted.where(F.col("_own") & (F.col("_n") > 1)).select(
-        "id", "uuid", "content", "inserted_at", (F.col("_n") - 1).cast("bigint").alias("window_copies")
+    return counted.where(F.col("_copies") > 0).select(
+        "id", "uuid", "content", "inserted_at", F.col("_copies").cast("bigint").alias("window_copies")
     )
 
 

@@ -163,3 +163,31 @@ def test_key_clusters_long_chain(spark):
     got = {(r["id"], r["uuid"]): (r["cluster_id"], r["cluster_size"]) for r in duplicates.duplicate_key_clusters(df).collect()}
     assert got == _components(rows)
     assert got[(39, "u40")] == (0, 81)
+
+
+def test_double_send_window_with_a_bulk_send(spark):
+    import datetime as dt
+    import random
+
+    from relaylog.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA
+
+    rnd = random.Random(5)
+    base = dt.datetime(2024, 3, 1, 12, 0, 0)
+    rows = []
+    # Made-up bulk send: one template text sent many times within three minutes, with exact 60 s gaps.
+    for i in range(300):
+        t = base + dt.timedelta(microseconds=rnd.randrange(0, 180_000_000))
+        rows.append({"id": i, "uuid": f"b{i}", "content": "Reminder {{1}}", "inserted_at": str(t)})
+    for i, sec in enumerate([0, 60, 120, 120, 181]):
+        rows.append({"id": 1000 + i, "uuid": f"e{i}", "content": "edge", "inserted_at": str(base + dt.timedelta(seconds=sec))})
+    rows.append({"id": 2000, "uuid": "x", "content": "lonely", "inserted_at": str(base)})
+    df = spark.createDataFrame([tuple(r.get(c) for c in MESSAGE_COLUMNS) for r in rows], MESSAGE_SCHEMA)
+    times = [(r["content"], dt.datetime.fromisoformat(r["inserted_at"])) for r in rows]
+    expected = {}
+    for r, (c, t) in zip(rows, times):
+        n = sum(1 for c2, t2 in times if c2 == c and abs((t2 - t).total_seconds()) <= 60) - 1
+        if n:
+            expected[r["id"]] = n
+    got = {r["id"]: r["window_copies"] for r in duplicates.duplicate_time_window(df).collect()}
+    assert got == expected
+    assert got[1001] == 3 and got[1000] == 1 and 2000 not in got
