@@ -72,3 +72,18 @@ def duckdb_read_time(column_sql: str) -> str:
         f"(CAST(substr({x}, -5, 2) AS INTEGER) * 3600 + CAST(substr({x}, -2, 2) AS INTEGER) * 60) "
         f"ELSE 0 END) * INTERVAL 1 SECOND END)"
     )
+
+
+def epoch_micros(ts) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a ``timestamp_ntz`` read as UTC wall-clock time.
+
+    Built from the date and the clock fields, so it does not depend on the
+    session time zone or its daylight-saving changes.
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return (
+        F.unix_date(F.to_date(c)).cast("bigint") * F.lit(86_400_000_000)
+        + F.hour(c).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(c).cast("bigint") * F.lit(60_000_000)
+        + (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("bigint")
+    )

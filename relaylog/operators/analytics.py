@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relaylog.functions.text import WHITESPACE, has_text
-from relaylog.functions.times import duckdb_read_time, read_time
+from relaylog.functions.times import duckdb_read_time, epoch_micros, read_time
 from relaylog.operators.cleaning import clean_messages, known_statuses
 from relaylog.schemas import STATUSES
 
@@ -25,8 +25,8 @@ DAY_SECONDS = 86_400
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
-    """``later - earlier`` in seconds as a double (microsecond precision)."""
-    return (F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))) / F.lit(1_000_000.0)
+    """``later - earlier`` in seconds as a double (microsecond precision), free of time-zone shifts."""
+    return (epoch_micros(later) - epoch_micros(earlier)) / F.lit(1_000_000.0)
 
 
 def utc_day(ts: Column) -> Column:
@@ -231,7 +231,7 @@ def contact_sessions(messages: DataFrame, gap_seconds: int = DAY_SECONDS) -> Dat
     """
     rows = contact_rows(messages).where(F.col("ts").isNotNull()).select(
         "contact", "is_inbound", "ts", utc_day(F.col("ts")).alias("day")
-    ).withColumn("_us", F.unix_micros(F.col("ts").cast("timestamp")))
+    ).withColumn("_us", epoch_micros(F.col("ts")))
     gap = gap_seconds * 1_000_000
     days = rows.groupBy("contact", "day").agg(F.max("_us").alias("_day_last"))
     per_contact = Window.partitionBy("contact").orderBy("day")

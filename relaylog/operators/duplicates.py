@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relaylog.functions.text import WHITESPACE, has_text, strip_ws
-from relaylog.functions.times import duckdb_read_time, read_time
+from relaylog.functions.times import duckdb_read_time, epoch_micros, read_time
 from relaylog.operators.cleaning import clean_messages
 from relaylog.operators.quality import ntz
 from relaylog.schemas import DIRECTIONS, MESSAGE_COLUMNS
@@ -160,7 +160,7 @@ def duplicate_time_window(messages: DataFrame, window_seconds: int = 60) -> Data
         .select("id", "uuid", "content", ts.alias("inserted_at"))
         .where(F.col("inserted_at").isNotNull())
         .withColumn("_row", F.monotonically_increasing_id())
-        .withColumn("_us", F.unix_micros(F.col("inserted_at").cast("timestamp")))
+        .withColumn("_us", epoch_micros("inserted_at"))
         .withColumn("_sec", F.floor(F.col("_us") / F.lit(1_000_000)).cast("bigint"))
         .withColumn("_group", content_key())
     )
