@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaylog.llm import licenses, near_duplicates, packing, quality, sharding, toxicity, urls
+from relaylog.llm import decontamination, licenses, near_duplicates, packing, personal_data, quality, secrets, sharding, toxicity, urls
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
@@ -56,3 +56,18 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def shard_placement(spark: SparkSession, root: str) -> DataFrame:
     """The shard that each document is stored in."""
     return sharding.place(_table(spark, root, "documents").select("doc_id", "source", "n_chars"), SHARDS)
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Places of personal data in every document."""
+    return personal_data.report_personal_data(_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold benchmark passages."""
+    return decontamination.find_contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def secret_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document."""
+    return secrets.scan_secrets(_table(spark, root, "documents"))
