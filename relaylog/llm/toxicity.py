@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from relaylog.llm.storage import store
 from relaylog.llm.words import blocks, mix, text_bytes
 
 SIZES = (5, 7)
@@ -53,39 +54,53 @@ def grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield keys[at], np.repeat(np.arange(len(count)), count)
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, steps: int = 300) -> Model:
-    """Fit the ratios and the regression on labelled texts. Without both labels every score is the base rate."""
-    toxic = toxic.astype(bool)
-    rate = (toxic.sum() + 0.5) / (len(toxic) + 1)
-    keys, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for first in range(0, len(texts), 100):
-        for k, r in grams(texts.slice(first, 100)):
-            order = np.lexsort((k, r))
-            k, r = k[order], r[order]
-            new = np.ones(len(k), bool)
-            new[1:] = (k[1:] != k[:-1]) | (r[1:] != r[:-1])
-            keys.append(k[new])
-            rows.append(r[new] + first)
-    keys, rows = np.concatenate(keys), np.concatenate(rows)
-    known, column = np.unique(keys, return_inverse=True)
-    hits = np.bincount(column[toxic[rows]], minlength=len(known))
-    rest = np.bincount(column, minlength=len(known)) - hits
-    ratio = np.log((hits + PRIOR_TEXTS * rate) / (rest + PRIOR_TEXTS * (1 - rate))) - np.log(rate / (1 - rate))
-    chosen = (np.abs(ratio) >= MIN_RATIO) & (hits + rest >= MIN_TEXTS)
-    place = np.cumsum(chosen) - 1
-    used = chosen[column]
-    column, rows, ratio = place[column[used]], rows[used], ratio[chosen]
-    weights, bias = np.zeros(len(ratio)), np.log(rate / (1 - rate))
+def distinct_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The text numbers and keys of all n-grams, each once per text."""
+    found = [(rows, keys) for keys, rows in grams(texts)]
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    rows, keys = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.lexsort((keys, rows))
+    rows, keys = rows[order], keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])
+    return rows[new], keys[new]
+
+
+def count_grams(sample: DataFrame) -> DataFrame:
+    """In how many toxic (``hits``) and clean (``rest``) texts each n-gram occurs."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            toxic = batch.column("toxic").to_numpy().astype(bool)
+            known, hits, rest = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+            first = 0
+            for part in blocks(batch):
+                rows, keys = distinct_grams(part.column("text"))
+                keys, column = np.unique(np.concatenate([known, keys]), return_inverse=True)
+                old, new, mark = column[:len(known)], column[len(known):], toxic[first + rows]
+                total = np.zeros((2, len(keys)), np.int64)
+                total[0, old], total[1, old] = hits, rest
+                known, hits, rest = keys, total[0] + np.bincount(new[mark], minlength=len(keys)), total[1] + np.bincount(new[~mark], minlength=len(keys))
+                first += part.num_rows
+            yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), pa.array(hits), pa.array(rest)], ["gram", "hits", "rest"])
+
+    return (sample.mapInArrow(count, "gram long, hits long, rest long").groupBy("gram")
+            .agg(F.sum("hits").alias("hits"), F.sum("rest").alias("rest")))
+
+
+def regress(rows: np.ndarray, column: np.ndarray, ratio: np.ndarray, toxic: np.ndarray, steps: int = 300) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a regularised logistic regression; text ``rows`` hold features ``column``."""
+    weights, bias = np.zeros(len(ratio)), float(np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5)))
     slope, square = np.zeros(len(ratio) + 1), np.zeros(len(ratio) + 1)
-    for step in range(1, steps + 1):  # Adam on the regularised log loss
-        score = np.bincount(rows, (ratio * weights)[column], len(texts)) + bias
+    for step in range(1, steps + 1):  # Adam on the log loss
+        score = np.bincount(rows, (ratio * weights)[column], len(toxic)) + bias
         error = 1 / (1 + np.exp(-np.clip(score, -500, 500))) - toxic
-        change = np.append(ratio * np.bincount(column, error[rows], len(ratio)) + 0.5 * weights, error.sum()) / max(1, len(texts))
+        change = np.append(ratio * np.bincount(column, error[rows], len(ratio)) + 0.5 * weights, error.sum()) / max(1, len(toxic))
         slope = 0.9 * slope + 0.1 * change
         square = 0.99 * square + 0.01 * change**2
         move = 0.05 * (slope / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         weights, bias = weights - move[:-1], bias - move[-1]
-    return Model(known[chosen], ratio * weights, float(bias))
+    return ratio * weights, float(bias)
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int = MAX_LABELLED) -> DataFrame:
@@ -93,18 +108,49 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int = MAX_LA
 
     Rows whose label or text is null are left out; a repeated document counts once.
     """
-    ids = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    ids = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     return (documents.where("text is not null").select("doc_id", "text").join(F.broadcast(ids), "doc_id")
             .groupBy("doc_id").agg(F.max("text").alias("text"), F.max("toxic").alias("toxic")))
 
 
 def train(documents: DataFrame, labels: DataFrame, limit: int = MAX_LABELLED) -> Model:
-    """Fit the classifier on a bounded sample: at most ``limit`` labelled documents reach the driver."""
-    rows = labelled_sample(documents, labels, limit).orderBy("doc_id").toArrow().combine_chunks()
-    if not rows.num_rows:
-        return Model(np.zeros(0, np.uint64), np.zeros(0), -10.0)
-    return fit(rows.column("text").chunk(0), rows.column("toxic").to_numpy())
+    """Fit the ratios and the regression on at most ``limit`` labelled documents.
+
+    N-grams are counted by Spark. The driver gets those that tell the labels apart, and which
+    texts hold them. Without labelled texts nothing is toxic.
+    """
+    sample, _ = store(labelled_sample(documents, labels, limit), "toxicity")
+    total, n_toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    rate = (n_toxic + 0.5) / (total + 1)
+    ratio = (F.log((F.col("hits") + PRIOR_TEXTS * rate) / (F.col("rest") + PRIOR_TEXTS * (1 - rate)))
+             - float(np.log(rate / (1 - rate))))
+    chosen = (count_grams(sample).where(F.col("hits") + F.col("rest") >= MIN_TEXTS).withColumn("ratio", ratio)
+              .where(F.abs("ratio") >= MIN_RATIO).select("gram", "ratio").toArrow())
+    keys = chosen["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    keys, ratios = keys[order], chosen["ratio"].to_numpy()[order]
+
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, toxic = batch.column("doc_id").to_numpy(), batch.column("toxic").to_numpy()
+            first = 0
+            for part in blocks(batch):
+                rows, found = distinct_grams(part.column("text"))
+                known = np.isin(found, keys)
+                held = np.split(np.searchsorted(keys, found[known]), np.searchsorted(rows[known], np.arange(1, part.num_rows)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[first: first + part.num_rows]), pa.array(toxic[first: first + part.num_rows]),
+                     pa.array([h.astype(np.int32) for h in held], pa.list_(pa.int32()))], ["doc_id", "toxic", "held"])
+                first += part.num_rows
+
+    texts = sample.mapInArrow(hold, "doc_id long, toxic int, held array<int>").orderBy("doc_id").toArrow()
+    if not texts.num_rows:
+        return Model(keys, ratios, -10.0)
+    held = texts["held"].combine_chunks()
+    sizes = np.diff(held.offsets.to_numpy())
+    weights, intercept = regress(np.repeat(np.arange(len(sizes)), sizes), held.flatten().to_numpy(), ratios, texts["toxic"].to_numpy())
+    return Model(keys, weights, intercept)
 
 
 def probabilities(model: Model, texts: pa.Array) -> np.ndarray:
