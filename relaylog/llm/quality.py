@@ -20,6 +20,7 @@ from relaylog.llm.words import blocks, hash_spans, mix, ngram_hashes, text_bytes
 GRAM = 3
 BUCKET_BITS = 16
 SYMBOLS = b"#*$%&|<>"
+MAX_TRUSTED = 20_000
 MIN_WORDS = 50
 MIN_SCORE = -0.5
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -41,13 +42,16 @@ def gram_places(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return count, np.repeat(ends[:-1] - (np.cumsum(count) - count), count) + np.arange(count.sum())
 
 
-def log_ratios(documents: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
+def log_ratios(documents: DataFrame, trusted_ids: DataFrame, limit: int = MAX_TRUSTED) -> np.ndarray:
     """Per bucket, the log ratio of its share in trusted texts to its share in all texts.
 
-    Counts cover every document. One number per bucket reaches the driver, at any input size.
+    The raw counts cover every document. The trusted ones are fitted on up to ``limit`` labelled
+    documents, chosen by a hash of their ids; so few ids can be broadcast, and texts are not
+    shuffled. One number per bucket reaches the driver, at any input size.
     """
-    marked = (documents.select("doc_id", "text").where("text is not null")
-              .join(trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True)), "doc_id", "left")
+    chosen = (trusted_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+              .withColumn("trusted", F.lit(True)))
+    marked = (documents.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id", "left")
               .select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
