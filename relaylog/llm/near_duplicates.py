@@ -26,7 +26,8 @@ from relaylog.llm.words import blocks, mix, ngram_hashes, word_hashes
 
 SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 85
-BLOCK_SHINGLES = 250_000
+BLOCK_SHINGLES = 600_000
+BLOCK_TEXTS = 1500
 COLUMNS_AT_ONCE = 4096
 
 
@@ -101,8 +102,9 @@ def _links_within(sets: list, native: np.ndarray, side: np.ndarray, percent: int
         holds = np.zeros((len(sets), min(COLUMNS_AT_ONCE, int(shared.sum()) - first)), np.float32)
         holds[owner[a:b], column[a:b] - first] = 1
         common += holds @ holds.T
-    common = common.astype(np.int64)
-    links = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    links = np.zeros(common.shape, bool)
+    for i, row in enumerate(common):
+        links[i] = (100 + percent) * row.astype(np.int64) >= percent * (sizes[i] + sizes)
     links &= native[:, None] | native
     links &= (side == 0) | (side[:, None] != side)
     np.fill_diagonal(links, False)
@@ -209,14 +211,16 @@ def link_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent: in
     members = (clusters.join(sets, "set_key").withColumn("native", F.explode(F.array(F.lit(True), F.lit(False))))
                .withColumn("band", F.when(F.col("native"), band).otherwise(band + 1)))
     groups = (members.groupBy("cluster", "band").agg(F.count("*").alias("n"), F.max("native").alias("any_native"), F.sum("size").alias("total"))
-              .where("n > 1 and any_native").select("cluster", "band", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("n_blocks")))
+              .where("n > 1 and any_native").select("cluster", "band", F.ceil(F.greatest(
+                  F.col("total") / BLOCK_SHINGLES, F.col("n") / BLOCK_TEXTS)).cast("int").alias("n_blocks")))
     own = F.pmod(F.xxhash64("set_key"), F.col("n_blocks")).cast("int")
     placed = (members.join(groups, ["cluster", "band"]).withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
               .select("node", "set_key", "copies", "native", F.signum(F.col("own") - F.col("other")).cast("int").alias("side"),
                       F.xxhash64("cluster", "band", F.least("own", "other"), F.greatest("own", "other")).alias("block")))
-    links, links_path = store(
-        placed.join(documents.withColumnRenamed("doc_id", "node"), "node").repartition("block").sortWithinPartitions("block", "node")
+    # Texts meet their blocks in sorted order: the number of members has no bound.
+    links, _ = store(
+        documents.withColumnRenamed("doc_id", "node").join(placed.hint("merge"), "node").repartition("block").sortWithinPartitions("block", "node")
         .mapInArrow(lambda b: compare_blocks(b, words, percent), "node long, root long, links long"), "near-duplicate-links")
     joined = components(links.select("node", "root"), "near-duplicate-components")
     counted = links.groupBy("node").agg(F.sum("links").alias("links"))
