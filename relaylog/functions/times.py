@@ -2,8 +2,8 @@
 
 Accepted text is ISO 8601: a date, a space or ``T``, ``hh:mm:ss``, an optional
 fraction of up to six digits and an optional ``Z`` or ``+hh:mm``/``-hh:mm``
-offset, which is converted to UTC. Anything else, the empty string included,
-reads as null. The pattern check comes first because Spark's cast also accepts
+offset below 24 hours, which is converted to UTC. Anything else, the empty string
+and a trailing newline included, reads as null. The pattern check comes first because Spark's cast also accepts
 partial forms such as ``2024``.
 """
 
@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_TIME_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+ISO_TIME_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?"
+                    r"(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?\z")
 
 
 def read_time_sql(column: str) -> str:
@@ -27,8 +28,9 @@ def read_time_sql(column: str) -> str:
         f"CASE WHEN endswith({c}, 'Z') THEN substr({c}, 1, length({c}) - 1) "
         f"WHEN {sign} IN ('+', '-') THEN substr({c}, 1, length({c}) - 6) ELSE {c} END"
     )
+    pattern = ISO_TIME_PATTERN.replace("\\", "\\\\")
     return (
-        f"CASE WHEN {c} RLIKE '{ISO_TIME_PATTERN}' THEN "
+        f"CASE WHEN {c} RLIKE '{pattern}' THEN "
         f"timestampadd(SECOND, -({offset}), try_cast({local} AS TIMESTAMP_NTZ)) END"
     )
 

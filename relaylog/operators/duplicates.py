@@ -159,43 +159,46 @@ def duplicate_time_window(messages: DataFrame, window_seconds: int = 60) -> Data
         .where(has_text("content"))
         .select("id", "uuid", "content", ts.alias("inserted_at"))
         .where(F.col("inserted_at").isNotNull())
-        .withColumn("_row", F.monotonically_increasing_id())
         .withColumn("_us", epoch_micros("inserted_at"))
         .withColumn("_sec", F.floor(F.col("_us") / F.lit(1_000_000)).cast("bigint"))
         .withColumn("_group", content_key())
     )
+    # Rows with equal text and time have equal counts, so counting works on distinct times of repeated texts.
+    times = rows.groupBy("_group", "_us", "_sec").agg(F.count(F.lit(1)).alias("_n"))
+    repeated = times.groupBy("_group").agg(F.sum("_n").alias("_total")).where("_total > 1").select("_group")
+    times = times.join(repeated, on="_group", how="left_semi")
     # Whole seconds: rows per (text, second), summed over the seconds within reach - 1 of each second.
-    per_second = rows.groupBy("_group", "_sec").agg(F.count(F.lit(1)).alias("_n"))
+    per_second = times.groupBy("_group", "_sec").agg(F.sum("_n").alias("_n"))
     inner = Window.partitionBy("_group").orderBy("_sec").rangeBetween(-(reach - 1), reach - 1)
     whole = per_second.select("_group", "_sec", F.sum("_n").over(inner).alias("_whole"))
     # Edge seconds: each row asks how many rows of second k+reach lie at or before t+reach (kind 1)
     # and how many rows of second k-reach lie at or after t-reach (kind -1); rows answer as data (kind 0).
     us = F.col("_us")
     shift = reach * 1_000_000
-    probes = rows.select(
-        "_group", "_row",
+    probes = times.select(
+        "_group", "_us", "_n",
         F.explode(F.array(
             F.struct((F.col("_sec")).alias("cell"), us.alias("at"), F.lit(0).alias("kind")),
             F.struct((F.col("_sec") + reach).alias("cell"), (us + shift).alias("at"), F.lit(1).alias("kind")),
             F.struct((F.col("_sec") - reach).alias("cell"), (us - shift).alias("at"), F.lit(-1).alias("kind")),
         )).alias("_p"),
-    ).select("_group", "_row", F.col("_p.cell").alias("_cell"), F.col("_p.at").alias("_at"),
+    ).select("_group", "_us", "_n", F.col("_p.cell").alias("_cell"), F.col("_p.at").alias("_at"),
              F.col("_p.kind").alias("_kind"))
-    is_data = (F.col("_kind") == 0).cast("bigint")
+    is_data = F.when(F.col("_kind") == 0, F.col("_n")).otherwise(F.lit(0))
     cell = Window.partitionBy("_group", "_cell")
     # At equal times, data rows sort before upper probes (at or before counts them) and after lower probes.
     tie = F.when(F.col("_kind") == -1, F.lit(0)).when(F.col("_kind") == 0, F.lit(1)).otherwise(F.lit(2))
     running = cell.orderBy("_at", tie.alias("_tie")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = probes.select(
-        "_row", "_kind",
+        "_group", "_us", "_kind",
         F.sum(is_data).over(running).alias("_upto"),
         F.sum(is_data).over(cell).alias("_in_cell"),
     ).where(F.col("_kind") != 0)
     edge_count = F.when(F.col("_kind") == 1, F.col("_upto")).otherwise(F.col("_in_cell") - F.col("_upto"))
-    edges = ranked.groupBy("_row").agg(F.sum(edge_count).alias("_edges"))
+    edges = ranked.groupBy("_group", "_us").agg(F.sum(edge_count).alias("_edges"))
     counted = (
         rows.join(whole, on=["_group", "_sec"], how="inner")
-        .join(edges, on="_row", how="left")
+        .join(edges, on=["_group", "_us"], how="left")
         .withColumn("_copies", F.col("_whole") + F.coalesce(F.col("_edges"), F.lit(0)) - 1)
     )
     return counted.where(F.col("_copies") > 0).select(
@@ -203,7 +206,7 @@ def duplicate_time_window(messages: DataFrame, window_seconds: int = 60) -> Data
     )
 
 
-def duplicate_key_clusters(messages: DataFrame, updates: DataFrame | None = None, max_iterations: int = 100) -> DataFrame:
+def duplicate_key_clusters(messages: DataFrame, updates: DataFrame | None = None) -> DataFrame:
     """Link (id, uuid) records sharing an id or a uuid into connected clusters.
 
     Each node starts labelled with its own key. Every round gives each node the
@@ -217,9 +220,9 @@ def duplicate_key_clusters(messages: DataFrame, updates: DataFrame | None = None
     if updates is not None:
         src = src.unionByName(updates.select("id", "uuid"))
     nodes = src.where("id IS NOT NULL OR uuid IS NOT NULL").distinct()
-    key = "concat(coalesce(CAST(id AS STRING), '~'), '|', coalesce(uuid, '~'))"
-    labels = nodes.selectExpr("id", "uuid", f"{key} AS node", f"{key} AS label").checkpoint()
-    for _ in range(max_iterations):
+    labels = nodes.selectExpr("id", "uuid", "struct(id, uuid) AS node", "struct(id, uuid) AS label").checkpoint()
+    changed = 1
+    while changed:  # labels only ever get smaller, so this ends
         by_id = labels.where("id IS NOT NULL").groupBy("id").agg(F.min("label").alias("_lid"))
         by_uuid = labels.where("uuid IS NOT NULL").groupBy("uuid").agg(F.min("label").alias("_lu"))
         spread = (
@@ -235,10 +238,6 @@ def duplicate_key_clusters(messages: DataFrame, updates: DataFrame | None = None
         )
         changed = step.where("label <> _old").limit(1).count()
         labels = step.drop("_old")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("clusters did not settle within max_iterations rounds")
     sizes = labels.groupBy("label").agg(
         F.min("id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size")
     ).where(F.col("cluster_size") >= 2)
@@ -296,7 +295,7 @@ DUPLICATE_TIME_WINDOW_SQL = (
     f"GROUP BY a.rid, a.id, a.uuid, a.content, a.ts HAVING count(*) > 1"
 )
 _NODES_SQL = (
-    "SELECT DISTINCT id, uuid, coalesce(CAST(id AS VARCHAR), '~') || '|' || coalesce(uuid, '~') AS node FROM "
+    "SELECT DISTINCT id, uuid, row(id, uuid) AS node FROM "
     "(SELECT id, uuid FROM messages UNION ALL SELECT id, uuid FROM message_updates) a "
     "WHERE id IS NOT NULL OR uuid IS NOT NULL"
 )

@@ -156,8 +156,8 @@ def _rule_fails(kind: str, column: str, allowed, as_of: dt.datetime) -> Column:
     if kind == "not_null":
         return c.isNull()
     if kind == "in_set":
-        # A rule without a set allows nothing, so every present value fails it.
-        return c.isNotNull() & ~c.isin(*(allowed or []))
+        # A rule without a set allows nothing, so every present value fails it. A null in a set allows nothing either.
+        return c.isNotNull() & ~c.isin(*(v for v in allowed or [] if v is not None))
     if kind == "not_blank":
         return c.isNotNull() & is_blank(column)
     if kind == "parses_as_time":

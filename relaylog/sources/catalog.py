@@ -97,7 +97,7 @@ def publish(results: dict[str, DataFrame], namespace: str, mode: str = "replace"
             rows = write_table(df, namespace, name, mode)
             out.append(WriteResult(name, True, rows, None))
         except Exception as exc:  # a failed table must not stop the others
-            out.append(WriteResult(name, False, None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"))
+            out.append(WriteResult(name, False, None, f"{type(exc).__name__}: {exc}"))
     return out
 
 

@@ -8,9 +8,9 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from relaylog.functions.times import ISO_TIME_PATTERN, read_time
+from relaylog.functions.times import read_time
 
-_PATTERN = re.compile(ISO_TIME_PATTERN)
+_PATTERN = re.compile(r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\Z", re.ASCII)
 
 
 def expected(text: str | None):
