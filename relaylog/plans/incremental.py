@@ -1,17 +1,20 @@
 """Stored tables kept current by merging new data instead of recomputing history.
 
 The status rollup is stored in its mergeable form: each batch appends its own
-partial rollup together with a marker row naming the batch, in one write, so a
-batch is recorded exactly when its rows are and a repeated batch is skipped.
+partial rollup, and a marker row naming the batch once all its rows are there.
+Rows without a marker, as a stopped merge leaves them, are never read, and a
+repeated batch is skipped.
 The cost of a batch follows the batch, not the history. Reading combines the
 partial rows of each message (counts add, each field keeps its highest-ranked
 value); a compaction folds them into one row per message from time to time.
-Compactions and the other merges replace their table through a staging table,
-so a failure leaves the previous version readable.
+Compactions and the other merges write the new table beside the old one and then
+switch to it, so a failure leaves the previous version readable.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,7 @@ from relaylog.schemas import MESSAGE_COLUMNS
 from relaylog.sources import catalog
 
 BATCH_COLUMN = "merged_batch"
+MERGE_COLUMN = "merge_id"
 FIRST_BATCH = "0000-00-00"
 
 
@@ -30,8 +34,12 @@ def arrival_batch(col: str = "inserted_at") -> F.Column:
     return F.coalesce(F.date_format(read_time(col), "yyyy-MM-dd"), F.lit(FIRST_BATCH))
 
 
-def _state_rows(state: DataFrame) -> DataFrame:
-    return state.where(F.col("message_uuid").isNotNull()).drop(BATCH_COLUMN)
+def _state_rows(stored: DataFrame) -> DataFrame:
+    """The partial rollups of finished merges. Their ids are few: a compaction leaves one."""
+    markers = stored.where(F.col(BATCH_COLUMN).isNotNull()).select(MERGE_COLUMN).distinct()
+    finished = [r[MERGE_COLUMN] for r in markers.collect()]
+    rows = stored.where(F.col("message_uuid").isNotNull() & F.col(MERGE_COLUMN).isin(finished))
+    return rows.drop(BATCH_COLUMN, MERGE_COLUMN)
 
 
 def merged_batches(spark: SparkSession, namespace: str, table: str) -> DataFrame:
@@ -45,7 +53,6 @@ def merge_status_batch(spark: SparkSession, namespace: str, table: str, batch: D
 
     ``merged`` may carry the batch ids already read from the table, to skip the lookup.
     """
-    catalog.recover_swap(spark, namespace, table)
     if catalog.table_exists(spark, namespace, table):
         if merged is not None:
             if batch_id in merged:
@@ -54,23 +61,23 @@ def merge_status_batch(spark: SparkSession, namespace: str, table: str, batch: D
             stored = catalog.read_table(spark, namespace, table)
             if stored.where(F.col(BATCH_COLUMN) == F.lit(batch_id)).limit(1).count() > 0:
                 return False
-    partial = rollup_state(batch)
-    rows = partial.selectExpr("*", f"CAST(NULL AS STRING) AS `{BATCH_COLUMN}`")
+    merge_id = uuid.uuid4().hex
+    rows = rollup_state(batch).selectExpr("*", f"CAST(NULL AS STRING) AS `{BATCH_COLUMN}`", f"'{merge_id}' AS `{MERGE_COLUMN}`")
+    catalog.write_table(rows, namespace, table, "append")
+    values = {BATCH_COLUMN: f"'{batch_id}'", MERGE_COLUMN: f"'{merge_id}'"}
     marker = spark.range(1).selectExpr(
-        *[f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in partial.schema.fields],
-        f"'{batch_id}' AS `{BATCH_COLUMN}`",
+        *[f"{values.get(f.name, f'CAST(NULL AS {f.dataType.simpleString()})')} AS `{f.name}`" for f in rows.schema.fields]
     )
-    catalog.write_table(rows.unionByName(marker), namespace, table, "append")
+    catalog.write_table(marker.coalesce(1), namespace, table, "append")
     return True
 
 
 def compact_rollup(spark: SparkSession, namespace: str, table: str) -> int:
     """Fold the stored partial rollups into one row per message, keeping the batch markers."""
-    catalog.recover_swap(spark, namespace, table)
     stored = catalog.read_table(spark, namespace, table)
-    state = merge_states(_state_rows(stored)).selectExpr("*", f"CAST(NULL AS STRING) AS `{BATCH_COLUMN}`")
-    markers = stored.where(f"`{BATCH_COLUMN}` IS NOT NULL")
-    return catalog.swap_in(state.unionByName(markers), namespace, table)
+    state = merge_states(_state_rows(stored)).withColumn(BATCH_COLUMN, F.lit(None).cast("string"))
+    markers = stored.where(F.col(BATCH_COLUMN).isNotNull()).drop(MERGE_COLUMN)
+    return catalog.write_table(state.unionByName(markers).withColumn(MERGE_COLUMN, F.lit(uuid.uuid4().hex)), namespace, table)
 
 
 def stored_rollup(spark: SparkSession, namespace: str, table: str) -> DataFrame:
@@ -129,8 +136,7 @@ def upsert_messages(spark: SparkSession, namespace: str, table: str, updates: Da
 
 def compact_messages(spark: SparkSession, namespace: str, table: str) -> int:
     """Fold a stored message table to its newest version per uuid."""
-    catalog.recover_swap(spark, namespace, table)
-    return catalog.swap_in(newest_ranked(catalog.read_table(spark, namespace, table)), namespace, table)
+    return catalog.write_table(newest_ranked(catalog.read_table(spark, namespace, table)), namespace, table)
 
 
 def current_messages(spark: SparkSession, namespace: str, table: str) -> DataFrame:
@@ -140,9 +146,8 @@ def current_messages(spark: SparkSession, namespace: str, table: str) -> DataFra
 
 def merge_message_history(spark: SparkSession, namespace: str, table: str, new_rows: DataFrame) -> int:
     """Merge new message rows into a stored version history; creates it on first use."""
-    catalog.recover_swap(spark, namespace, table)
     if catalog.table_exists(spark, namespace, table):
         merged = merge_history(catalog.read_table(spark, namespace, table), new_rows)
     else:
         merged = build_history(version_rows(new_rows, 1))
-    return catalog.swap_in(merged, namespace, table)
+    return catalog.write_table(merged, namespace, table)

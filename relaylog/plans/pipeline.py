@@ -4,16 +4,16 @@
 the cleaned rollup, the duplicate records and the quality report as lazy
 DataFrames. ``daily_etl_run`` writes the raw feeds and the transform results
 as catalog tables, then rebuilds the derived tables from the stored raw ones;
-when any write fails it writes the file export instead and derives nothing.
+when any write fails it writes the file export instead.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from relaylog.operators import duplicates as dup
@@ -33,6 +33,8 @@ from relaylog.sources import catalog, jsonl
 from relaylog.sources.feeds import null_text_cells
 from relaylog.sources.tables import conform_schema
 
+log = logging.getLogger(__name__)
+
 RAW_TABLES = ("messages_raw", "statuses_raw")
 DERIVED_TABLES = ("message_status_flat", "unified_messages", "dq_duplicate_messages", "dq_missing_required_fields")
 
@@ -44,12 +46,6 @@ class TransformResults:
     duplicates: DataFrame
     rejected_duplicates: DataFrame
     quality_report: DataFrame
-    cached: tuple[DataFrame, ...] = ()
-
-    def release(self) -> None:
-        """Drop the persisted cleaned feeds once the results have been written."""
-        for df in self.cached:
-            df.unpersist()
 
     def named(self) -> dict[str, DataFrame]:
         return {
@@ -60,45 +56,46 @@ class TransformResults:
         }
 
 
-def transform_all(messages: DataFrame, statuses: DataFrame, as_of: dt.datetime, persist: bool = True) -> TransformResults:
+def transform_all(messages: DataFrame, statuses: DataFrame, as_of: dt.datetime) -> TransformResults:
     """Clean both inputs once and derive the four results from the cleaned copies.
 
-    The cleaned feeds are persisted (memory, spilling to disk) so that the
-    four results share one cleaning pass; a lost executor recomputes its
-    blocks from the source. The inputs themselves are never modified.
+    Cleaning is a filter, so it is defined once and runs inside each result's
+    own scan, which reads only the columns that result needs.
     """
     m = clean_messages(messages)
     s = clean_statuses(statuses)
-    if persist:
-        m = m.persist(StorageLevel.MEMORY_AND_DISK)
-        s = s.persist(StorageLevel.MEMORY_AND_DISK)
     known = known_statuses(s)
     unified = unify.join_rollup(conform_messages(m), rollup_known(known), fill_counts=~known.exists())
     flat = rollup_known(known)
     kept, rejected = dup.duplicate_records(dup.duplicate_content(m), as_of)
     counters = quality.quality_counters(m, s, as_of, duplicates=kept, cleaned=True)
     report = quality.quality_report(counters, as_of)
-    return TransformResults(unified, flat, kept, rejected, report, (m, s) if persist else ())
+    return TransformResults(unified, flat, kept, rejected, report)
 
 
 def derive_tables(spark: SparkSession, namespace: str, messages_table: str = "messages_raw",
-                  statuses_table: str = "statuses_raw") -> dict[str, int]:
+                  statuses_table: str = "statuses_raw", on_table_written: Callable[[str, int], None] | None = None) -> dict[str, int]:
     """Rebuild the four derived tables from the stored raw tables; returns rows per table.
 
     Each derived table is replaced in full, and the unified view is built from
     the stored rollup, not recomputed. Raw tables are only read.
+    ``on_table_written`` is called with name and rows after each write.
     """
     if set(DERIVED_TABLES) & {messages_table, statuses_table}:
         raise ValueError("a derived table may not replace a raw input table")
     raw_m = conform_schema(catalog.read_table(spark, namespace, messages_table), MESSAGE_SCHEMA)
     raw_s = conform_schema(catalog.read_table(spark, namespace, statuses_table), STATUS_SCHEMA)
-    rows = {"message_status_flat": catalog.write_table(message_status_flat(raw_s), namespace, "message_status_flat")}
-    stored_flat = catalog.read_table(spark, namespace, "message_status_flat")
-    rows["unified_messages"] = catalog.write_table(unify.unified_from_flat(raw_m, stored_flat), namespace, "unified_messages")
-    rows["dq_duplicate_messages"] = catalog.write_table(dup.dq_duplicate_messages(raw_m), namespace, "dq_duplicate_messages")
-    rows["dq_missing_required_fields"] = catalog.write_table(
-        dq_missing_required_fields(raw_m), namespace, "dq_missing_required_fields"
-    )
+    build = {
+        "message_status_flat": lambda: message_status_flat(raw_s),
+        "unified_messages": lambda: unify.unified_from_flat(raw_m, catalog.read_table(spark, namespace, "message_status_flat")),
+        "dq_duplicate_messages": lambda: dup.dq_duplicate_messages(raw_m),
+        "dq_missing_required_fields": lambda: dq_missing_required_fields(raw_m),
+    }
+    rows = {}
+    for name in DERIVED_TABLES:
+        rows[name] = catalog.write_table(build[name](), namespace, name)
+        if on_table_written:
+            on_table_written(name, rows[name])
     return rows
 
 
@@ -137,10 +134,7 @@ def publish_tables(messages: DataFrame, statuses: DataFrame, as_of: dt.datetime,
         "statuses_raw": statuses,
         "message_status_flat": res.message_status_flat,
     }
-    try:
-        return catalog.publish(tables, namespace, mode)
-    finally:
-        res.release()
+    return catalog.publish(tables, namespace, mode)
 
 
 class RunStopped(RuntimeError):
@@ -153,9 +147,8 @@ def daily_etl_run(messages: DataFrame, statuses: DataFrame, as_of: dt.datetime,
 
     Order: the raw feeds, duplicates and the quality report are written as
     tables; then the rollup, the raw unified view and the two dq tables are
-    derived from the stored raw tables. If any of the first writes fails, the
-    file export is written instead and nothing is derived. Every table is
-    replaced in ``replace`` mode, so a rerun after a stop leaves the tables of
+    derived from the stored raw tables. If any write fails, its cause is logged
+    and the file export is written instead. Every table is replaced in ``replace`` mode, so a rerun after a stop leaves the tables of
     one clean run.
     """
     catalog.check_mode(mode)
@@ -170,24 +163,21 @@ def daily_etl_run(messages: DataFrame, statuses: DataFrame, as_of: dt.datetime,
         "quality_report": res.quality_report,
     }
     written: list[tuple[str, int]] = []
-    try:
-        for name, df in first.items():
-            try:
-                rows = catalog.write_table(df, namespace, name, mode)
-            except RunStopped:
-                raise
-            except Exception:  # any failed write sends the run to the file export
-                return list(export_results(res, export_dir).items())
-            written.append((name, rows))
-            if on_table_written:
-                on_table_written(name)
-    finally:
-        res.release()
-    derived = derive_tables(spark, namespace)
-    for name in DERIVED_TABLES:
-        written.append((name, derived[name]))
+
+    def done(name: str, rows: int) -> None:
+        written.append((name, rows))
         if on_table_written:
             on_table_written(name)
+
+    try:
+        for name, df in first.items():
+            done(name, catalog.write_table(df, namespace, name, mode))
+        derive_tables(spark, namespace, on_table_written=done)
+    except RunStopped:
+        raise
+    except Exception:  # any failed write sends the run to the file export
+        log.exception("A table write failed after %s; exporting files instead", [name for name, _ in written])
+        return list(export_results(res, export_dir).items())
     return written
 
 

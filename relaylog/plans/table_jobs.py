@@ -330,7 +330,6 @@ def transform_all(spark, root):
     """Row counts of the four results of one transform of both feeds."""
     res = pipeline.transform_all(_m(spark, root), _s(spark, root), DEFAULT_AS_OF)
     counts = [(n, df.count()) for n, df in res.named().items()]
-    res.release()
     return _counts_frame(spark, counts, "result")
 
 
@@ -370,7 +369,6 @@ def export_results(spark, root):
     """Writes the file export of one transform and returns the objects written per output."""
     res = pipeline.transform_all(_m(spark, root), _s(spark, root), DEFAULT_AS_OF)
     written = pipeline.export_results(res, scratch_path(spark, "export"))
-    res.release()
     return _counts_frame(spark, written.items(), "output")
 
 

@@ -1,4 +1,4 @@
-"""Catalog tables: namespaces, replace and append writes, and swapped-in replacements.
+"""Catalog tables: namespaces, replace and append writes.
 
 Writes name the mode in the job's own words: ``replace`` or ``append``. Any
 other mode is rejected before anything is written.
@@ -11,16 +11,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-WRITE_MODES = {"replace": "overwrite", "append": "append"}
+WRITE_MODES = ("replace", "append")
 
 
-def check_mode(mode: str) -> str:
-    """The Spark save mode for a job write mode; unknown modes raise ``ValueError``."""
-    try:
-        return WRITE_MODES[mode]
-    except KeyError:
-        raise ValueError(f"unknown write mode {mode!r}; use 'replace' or 'append'") from None
+def check_mode(mode: str) -> None:
+    """Raise ``ValueError`` for an unknown write mode."""
+    if mode not in WRITE_MODES:
+        raise ValueError(f"unknown write mode {mode!r}; use 'replace' or 'append'")
 
 
 def ensure_namespace(spark: SparkSession, namespace: str) -> None:
@@ -38,46 +37,51 @@ def table_exists(spark: SparkSession, namespace: str, table: str) -> bool:
 def write_table(df: DataFrame, namespace: str, table: str, mode: str = "replace") -> int:
     """Write ``df`` as a catalog table and return the number of rows written.
 
-    The row count is observed during the write itself, so the data is scanned once.
+    A replaced table gets a fresh folder, and the catalog is pointed at it once all rows are
+    there. So ``df`` may read the table it replaces, a write that fails leaves the old rows, and
+    files of a killed write are never in the way. Only a change of columns takes two catalog
+    steps. The row count is observed during the write itself, so the data is scanned once.
     """
-    save_mode = check_mode(mode)
+    check_mode(mode)
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
     obs = Observation(f"rows_{uuid.uuid4().hex}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(save_mode).format("parquet").saveAsTable(
-        qualified(namespace, table)
-    )
+    rows = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    if mode == "append" and table_exists(spark, namespace, table):
+        spark.catalog.refreshTable(qualified(namespace, table))
+        rows.write.mode("append").format("parquet").saveAsTable(qualified(namespace, table))
+    else:
+        folder = f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/{table}__{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+        _point_to(spark, namespace, table, folder, df.schema)
     return int(obs.get["rows"])
 
 
-def read_table(spark: SparkSession, namespace: str, table: str) -> DataFrame:
-    return spark.table(qualified(namespace, table))
+# The folder of each table's current rows, where this process wrote them.
+_written: dict[tuple[str, str], str] = {}
 
 
-def swap_in(df: DataFrame, namespace: str, table: str) -> int:
-    """Replace a table with ``df`` even when ``df`` reads that same table.
+def _point_to(spark: SparkSession, namespace: str, table: str, folder: str, schema: StructType) -> None:
+    """Make ``folder`` the table's content, and remove the rows it replaces if this process wrote them."""
+    columns = [(f.name, f.dataType) for f in schema]
+    name = qualified(namespace, table)
+    if table_exists(spark, namespace, table) and [(f.name, f.dataType) for f in spark.table(name).schema] == columns:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=folder, source="parquet", schema=schema)
+    old = _written.get((namespace, table))
+    _written[namespace, table] = folder
+    if old:
+        path = spark._jvm.org.apache.hadoop.fs.Path(old)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
-    The new rows are written to a staging table first and renamed into place
-    afterwards, so a failure while writing leaves the old table intact. A
-    staging table left by an interrupted swap is picked up by ``recover_swap``.
-    """
-    spark = df.sparkSession
-    ensure_namespace(spark, namespace)
-    staged = f"{table}__staged_{uuid.uuid4().hex[:12]}"
-    rows = write_table(df, namespace, staged, "replace")
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(namespace, table)}")
-    spark.sql(f"ALTER TABLE {qualified(namespace, staged)} RENAME TO {qualified(namespace, table)}")
-    return rows
-
-
-def recover_swap(spark: SparkSession, namespace: str, table: str) -> None:
-    """Finish a swap that stopped between dropping the old table and renaming the new one."""
-    if not spark.catalog.databaseExists(namespace) or table_exists(spark, namespace, table):
-        return
-    prefix = f"{table}__staged_"
-    staged = [t.name for t in spark.catalog.listTables(namespace) if t.name.startswith(prefix)]
-    if len(staged) == 1:
-        spark.sql(f"ALTER TABLE {qualified(namespace, staged[0])} RENAME TO {qualified(namespace, table)}")
+
+def read_table(spark: SparkSession, namespace: str, table: str) -> DataFrame:
+    """The table's current rows; another session, such as a stream's, may have replaced them."""
+    spark.catalog.refreshTable(qualified(namespace, table))
+    return spark.table(qualified(namespace, table))
 
 
 @dataclass

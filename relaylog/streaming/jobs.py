@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,33 +41,36 @@ def _trigger(writer, available_now: bool):
 
 
 # Stream sinks append each micro-batch's changed rows tagged with the batch id
-# ("epoch"); a read keeps the newest row of each key. A micro-batch therefore
-# costs what the batch costs, whatever the size of the stored table, and a
-# replayed batch appends rows equal to the ones it already wrote. Every
-# ``COMPACT_EVERY`` batches the table is folded back to one row per key.
+# ("epoch") and the time of the write; a read keeps the newest row of each key.
+# A micro-batch therefore costs what the batch costs, whatever the size of the
+# stored table, and the rows of a replayed batch take the place of those that
+# its first, perhaps unfinished, write left. Every ``COMPACT_EVERY`` batches the
+# table is folded back to its current rows.
 EPOCH = "_epoch"
+WRITTEN = "_written_ns"
 COMPACT_EVERY = 20
 
 
 def append_changes(batch: DataFrame, namespace: str, table: str, epoch: int) -> None:
-    """Append changed rows of one micro-batch, tagged with its batch id."""
-    catalog.write_table(batch.withColumn(EPOCH, F.lit(epoch).cast("bigint")), namespace, table, "append")
+    """Append changed rows of one micro-batch, tagged with its batch id and the time of this write."""
+    tags = {EPOCH: F.lit(epoch).cast("bigint"), WRITTEN: F.lit(time.time_ns()).cast("bigint")}
+    catalog.write_table(batch.withColumns(tags), namespace, table, "append")
 
 
 def latest_by_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per key: the one written by the latest micro-batch (keeps the batch id column)."""
+    """One row per key: the one written last for the latest micro-batch (keeps the tags)."""
     row = F.struct(*[F.col(c) for c in df.columns])
-    return df.groupBy(key).agg(F.max_by(row, F.col(EPOCH)).alias("_row")).select("_row.*")
+    return df.groupBy(key).agg(F.max_by(row, F.struct(EPOCH, WRITTEN)).alias("_row")).select("_row.*")
 
 
 def compact(spark: SparkSession, namespace: str, table: str, key: str) -> None:
     """Fold an appended change table to its latest row per key."""
-    catalog.swap_in(latest_by_key(catalog.read_table(spark, namespace, table), key), namespace, table)
+    catalog.write_table(latest_by_key(catalog.read_table(spark, namespace, table), key), namespace, table)
 
 
 def read_latest(spark: SparkSession, namespace: str, table: str, key: str) -> DataFrame:
     """The current rows of a stream sink table, one per key."""
-    return latest_by_key(catalog.read_table(spark, namespace, table), key).drop(EPOCH)
+    return latest_by_key(catalog.read_table(spark, namespace, table), key).drop(EPOCH, WRITTEN)
 
 
 def _apply_changes(batch: DataFrame, namespace: str, table: str, key: str, epoch: int) -> None:
@@ -124,21 +129,24 @@ def start_message_tracking(messages: DataFrame, statuses: DataFrame, namespace:
         append_changes(join_rollup(touched, changed), namespace, table, epoch)
         changed.unpersist()
         if epoch % COMPACT_EVERY == COMPACT_EVERY - 1:
-            catalog.swap_in(_tracked(catalog.read_table(spark, namespace, table)), namespace, table)
+            catalog.write_table(_tracked(catalog.read_table(spark, namespace, table)), namespace, table)
 
     writer = rollup_aggregate(statuses).writeStream.outputMode("update").foreachBatch(apply)
     return _trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
 
 
 def _tracked(stored: DataFrame) -> DataFrame:
-    # Messages sharing a uuid change together, so the rows of a uuid's latest batch are its current rows.
-    newest = F.max(EPOCH).over(Window.partitionBy("message_uuid"))
-    return stored.withColumn("_newest", newest).where(F.col(EPOCH) == F.col("_newest")).drop("_newest")
+    # Messages sharing a uuid change together, so the rows of a uuid's latest write are its current rows.
+    # Messages without a uuid have no statuses: they are written once, at the start.
+    newest = F.max(F.struct(EPOCH, WRITTEN)).over(Window.partitionBy("message_uuid"))
+    known = stored.where(F.col("message_uuid").isNotNull()).withColumn("_newest", newest)
+    current = known.where(F.struct(EPOCH, WRITTEN) == F.col("_newest")).drop("_newest")
+    return current.unionByName(stored.where(F.col("message_uuid").isNull()))
 
 
 def read_tracked_view(spark: SparkSession, namespace: str, table: str) -> DataFrame:
     """The current unified view kept by ``start_message_tracking``."""
-    return _tracked(catalog.read_table(spark, namespace, table)).drop(EPOCH)
+    return _tracked(catalog.read_table(spark, namespace, table)).drop(EPOCH, WRITTEN)
 
 
 def start_status_dedup(statuses: DataFrame, output_path: str, checkpoint: str,

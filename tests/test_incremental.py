@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from relaylog.operators import rollup, versions
@@ -66,9 +67,33 @@ def test_upsert_and_history_merge(spark, odd_dir):
     assert current.where(F.col("n") != 1).count() == 0
 
 
-def test_swap_recovers_after_interrupted_rename(spark):
+def test_stopped_replace_leaves_the_old_rows(spark):
     ns = f"t_{uuid.uuid4().hex[:8]}"
-    df = spark.range(5).withColumnRenamed("id", "v")
-    catalog.write_table(df, ns, "t__staged_abc")
-    catalog.recover_swap(spark, ns, "t")
+    catalog.write_table(spark.range(5), ns, "t")
+    with pytest.raises(Exception, match="stopped"):
+        catalog.write_table(spark.range(9).where(F.when(F.col("id") > 7, F.raise_error(F.lit("stopped"))).otherwise(True)), ns, "t")
     assert catalog.read_table(spark, ns, "t").count() == 5
+    # A table may be replaced by rows read from itself, and by other columns.
+    catalog.write_table(catalog.read_table(spark, ns, "t").where("id > 1"), ns, "t")
+    assert sorted(r.id for r in catalog.read_table(spark, ns, "t").collect()) == [2, 3, 4]
+    catalog.write_table(spark.range(2).selectExpr("id", "'x' AS name"), ns, "t")
+    assert [r.name for r in catalog.read_table(spark, ns, "t").collect()] == ["x", "x"]
+
+
+def test_merge_stopped_before_its_marker_counts_once(spark, odd_dir, monkeypatch):
+    statuses, ns, write = read_statuses(spark, odd_dir), f"t_{uuid.uuid4().hex[:8]}", catalog.write_table
+    calls = []
+
+    def stop_at_marker(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return write(*args)
+
+    monkeypatch.setattr(catalog, "write_table", stop_at_marker)
+    with pytest.raises(RuntimeError):
+        incremental.merge_status_batch(spark, ns, "state", statuses, "all")
+    assert incremental.stored_rollup(spark, ns, "state").count() == 0
+    assert incremental.merge_status_batch(spark, ns, "state", statuses, "all")
+    expected = normalized(rollup.message_status_flat(statuses).collect())
+    assert normalized(incremental.stored_rollup(spark, ns, "state").collect()) == expected

@@ -118,17 +118,44 @@ def test_daily_run_tables_rerun_and_fallback(spark, odd_dir, tmp_dir):
     with pytest.raises(ValueError):
         pipeline.daily_etl_run(m, s, AS_OF, ns, tmp_dir, mode="upsert")
 
-    # Stray files where a table must be created make that write fail: the run exports files instead.
-    blocked = f"t_{uuid.uuid4().hex[:8]}"
-    catalog.ensure_namespace(spark, blocked)
-    info = {r[0]: r[1] for r in spark.sql(f"DESCRIBE DATABASE `{blocked}`").collect()}
+    # Files left in a table's place by a killed write do not stop the next run.
+    littered = f"t_{uuid.uuid4().hex[:8]}"
+    catalog.ensure_namespace(spark, littered)
+    info = {r[0]: r[1] for r in spark.sql(f"DESCRIBE DATABASE `{littered}`").collect()}
     stray = os.path.join(info["Location"].replace("file:", ""), "statuses_raw")
     os.makedirs(stray)
     open(os.path.join(stray, "left-over.txt"), "w").write("not a table")
-    out = os.path.join(tmp_dir, "fallback")
-    routed = dict(pipeline.daily_etl_run(m, s, AS_OF, blocked, out))
+    assert dict(pipeline.daily_etl_run(m, s, AS_OF, littered, os.path.join(tmp_dir, "export3"))) == first
+
+
+@pytest.mark.parametrize("failing", ["statuses_raw", "unified_messages"])
+def test_daily_run_exports_files_when_a_table_fails(spark, odd_dir, tmp_dir, monkeypatch, caplog, failing):
+    m, s, write = read_messages(spark, odd_dir), read_statuses(spark, odd_dir), catalog.write_table
+
+    def fail(df, namespace, table, mode="replace"):
+        if table == failing:
+            raise OSError("disk is full")
+        return write(df, namespace, table, mode)
+
+    monkeypatch.setattr(catalog, "write_table", fail)
+    ns = f"t_{uuid.uuid4().hex[:8]}"
+    routed = dict(pipeline.daily_etl_run(m, s, AS_OF, ns, tmp_dir))
     assert list(routed) == ["unified_messages", "duplicates", "quality_report"]
     assert routed["quality_report"] == 1
-    assert not catalog.table_exists(spark, blocked, "message_status_flat")
-    report = spark.read.json(os.path.join(out, "quality_report")).first()
+    assert "disk is full" in caplog.text
+    assert not catalog.table_exists(spark, ns, "dq_duplicate_messages")
+    report = spark.read.json(os.path.join(tmp_dir, "quality_report")).first()
     assert report["report_generated_at"] == "2024-06-01 00:00:00.000000"
+
+
+def test_a_stop_between_derived_tables_really_stops(spark, odd_dir, tmp_dir):
+    m, s, ns = read_messages(spark, odd_dir), read_statuses(spark, odd_dir), f"t_{uuid.uuid4().hex[:8]}"
+
+    def stop(name):
+        if name == "message_status_flat":
+            raise pipeline.RunStopped(name)
+
+    with pytest.raises(pipeline.RunStopped):
+        pipeline.daily_etl_run(m, s, AS_OF, ns, tmp_dir, on_table_written=stop)
+    assert catalog.table_exists(spark, ns, "message_status_flat")
+    assert not catalog.table_exists(spark, ns, "unified_messages")

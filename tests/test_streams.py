@@ -77,6 +77,17 @@ def test_message_tracking_stream_restart(spark, sf001, chunks, tmp_dir, monkeypa
     assert normalized(got.collect()) == normalized(expected.collect())
 
 
+def test_replayed_batch_takes_the_place_of_its_first_write(spark, tmp_dir):
+    ns = f"t_{uuid.uuid4().hex[:8]}"
+    start = spark.createDataFrame([("a", 0), ("a", 0), ("b", 0), (None, 0), (None, 0)], "message_uuid string, n int")
+    changed = spark.createDataFrame([("a", 1), ("a", 1)], "message_uuid string, n int")
+    jobs.append_changes(start, ns, "t", -1)
+    jobs.append_changes(changed.limit(1), ns, "t", 0)  # stopped halfway
+    jobs.append_changes(changed, ns, "t", 0)
+    found = jobs.read_tracked_view(spark, ns, "t").collect()
+    assert sorted((r.message_uuid or "", r.n) for r in found) == [("", 0), ("", 0), ("a", 1), ("a", 1), ("b", 0)]
+
+
 def test_status_dedup_stream_restart(spark, sf001, chunks, tmp_dir):
     feed, ckpt, out = (os.path.join(tmp_dir, x) for x in ("feed", "ckpt", "out"))
     _feed(chunks["statuses"], feed, 1)
