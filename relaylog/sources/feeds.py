@@ -8,6 +8,9 @@ null; any other text is kept exactly, spaces, quotes and newlines included.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +31,21 @@ def _nullify(df: DataFrame, tokens) -> DataFrame:
     )
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The feed's files, grouped by their first line. Reads the text once."""
+    heads = (spark.read.text(path).where("_metadata.file_block_start = 0").groupBy(F.col("_metadata.file_path").alias("file"))
+             .agg(F.first("value").alias("header")).groupBy("header").agg(F.collect_list("file").alias("files")))
+    return [[unquote(f) for f in r["files"]] for r in heads.orderBy("header").collect()]
+
+
 def read_csv_feed(spark: SparkSession, path: str, schema: T.StructType, null_tokens=NULL_TOKENS,
                   allow_missing: bool = False, multi_line: bool = True) -> DataFrame:
     """Read a CSV feed with a header into ``schema``.
 
     RFC 4180 quoting is understood (doubled quotes, quoted newlines). Quoted
     newlines need ``multi_line``, which makes a file unsplittable; large feeds
-    should be landed once as Parquet. With ``allow_missing`` a path that does
+    should come as many files and be landed once as Parquet. Files of one feed may
+    differ in their columns and the order of these. With ``allow_missing`` a path that does
     not exist yields an empty table with the declared columns.
     """
     reader = (
@@ -52,7 +63,9 @@ def read_csv_feed(spark: SparkSession, path: str, schema: T.StructType, null_tok
         if allow_missing and "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], schema)
         raise
-    return conform_schema(_nullify(raw, null_tokens), schema)
+    layouts = _files_by_header(spark, path) if len(raw.inputFiles()) > 1 else []
+    parts = [reader.csv(files) for files in layouts] if len(layouts) > 1 else [raw]
+    return reduce(DataFrame.unionAll, [conform_schema(_nullify(part, null_tokens), schema) for part in parts])
 
 
 def null_text_cells(df: DataFrame) -> F.Column:

@@ -51,6 +51,16 @@ def test_csv_binds_by_header_and_reads_null_tokens(spark, tmp_dir):
     assert got["u0"]["message_type"] is None
 
 
+def test_csv_files_with_other_column_orders(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "two days")
+    os.makedirs(folder)
+    _write_csv(os.path.join(folder, "a 1.csv"), ["id", "uuid", "content"], [["1", "u1", "first\nline"]])
+    _write_csv(os.path.join(folder, "b 2.csv"), ["content", "id", "uuid"], [["second", "2", "u2"]])
+    _write_csv(os.path.join(folder, "c 3.csv"), ["uuid", "id"], [["u3", "3"]])
+    found = read_csv_feed(spark, folder, MESSAGE_SCHEMA).select("id", "uuid", "content").collect()
+    assert sorted(map(tuple, found)) == [(1, "u1", "first\nline"), (2, "u2", "second"), (3, "u3", None)]
+
+
 def test_missing_feed(spark, tmp_dir):
     missing = os.path.join(tmp_dir, "nowhere")
     empty = read_csv_feed(spark, missing, STATUS_SCHEMA, allow_missing=True)
