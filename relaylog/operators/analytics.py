@@ -125,14 +125,14 @@ def delivery_latency_percentiles(statuses: DataFrame, accuracy: int = 10_000) ->
     )
 
 
-def _daily_contacts(messages: DataFrame, exact: bool, rsd: float) -> DataFrame:
+def _daily_contacts(messages: DataFrame, bits: int | None = None) -> DataFrame:
     rows = timed_messages(messages).where(F.col("ts").isNotNull())
     author = F.when(F.col("direction") == "inbound", F.col("masked_author"))
     addressee = F.when(F.col("direction") == "outbound", F.col("masked_addressees"))
-    if exact:
+    if bits is None:
         active, reached = F.count_distinct(author), F.count_distinct(addressee)
     else:
-        active, reached = F.approx_count_distinct(author, rsd), F.approx_count_distinct(addressee, rsd)
+        active, reached = (F.hll_sketch_estimate(F.hll_sketch_agg(c, bits)) for c in (author, addressee))
     return rows.groupBy(utc_day(F.col("ts")).alias("day")).agg(
         active.cast("bigint").alias("active_contacts"),
         reached.cast("bigint").alias("reached_contacts"),
@@ -142,18 +142,16 @@ def _daily_contacts(messages: DataFrame, exact: bool, rsd: float) -> DataFrame:
 
 def daily_active_contacts(messages: DataFrame) -> DataFrame:
     """Per day, distinct contacts who wrote in and who were written to, and all messages."""
-    return _daily_contacts(messages, exact=True, rsd=0.0)
+    return _daily_contacts(messages)
 
 
-def approx_daily_active_contacts(messages: DataFrame, rsd: float = 0.004) -> DataFrame:
-    """The same counts from HyperLogLog++ sketches with relative standard deviation ``rsd``.
+def approx_daily_active_contacts(messages: DataFrame, bits: int = 14) -> DataFrame:
+    """The same counts from HyperLogLog sketches with 2^``bits`` registers.
 
-    The sketch has a fixed size per day (about 100 KB at the default), so
-    memory does not grow with traffic. The default precision keeps register
-    collisions rare even on quiet days with a few dozen contacts, where one
-    collision already costs several percent.
+    A day's sketch has a bounded size, so memory does not grow with traffic, and days with few
+    contacts are counted almost exactly.
     """
-    return _daily_contacts(messages, exact=False, rsd=rsd)
+    return _daily_contacts(messages, bits)
 
 
 def contact_rows(messages: DataFrame) -> DataFrame:

@@ -30,6 +30,8 @@ BUILT_IN_CHECKS = (
     ("invalid_statuses", "Status records with invalid values", "error"),
 )
 
+CHECKED_COUNTERS = tuple(name for name, _, _ in BUILT_IN_CHECKS)
+
 # Score of a report: 100, less 20 per failed error check and 5 per warning, floored at 0.
 SCORE_START, ERROR_COST, WARNING_COST = 100, 20, 5
 
@@ -83,18 +85,23 @@ def messages_without_status_rows(messages_clean: DataFrame, statuses_clean: Data
 
 
 def quality_counters(messages: DataFrame, statuses: DataFrame, as_of: dt.datetime,
-                     duplicates: DataFrame | None = None, cleaned: bool = False) -> DataFrame:
-    """One row with the seven report counters over the cleaned feeds."""
+                     duplicates: DataFrame | None = None, cleaned: bool = False, only: tuple[str, ...] = COUNTERS) -> DataFrame:
+    """One row with the report counters named in ``only`` over the cleaned feeds.
+
+    A feed is read, and messages are joined to statuses, only for counters that need it.
+    """
     m = messages if cleaned else clean_messages(messages)
     s = statuses if cleaned else clean_statuses(statuses)
-    parts = [
-        message_counters(m, as_of),
-        status_counters(s, as_of),
-        _one_row(messages_without_status_rows(m, s), messages_without_status="count(1)"),
-    ]
+    wanted, parts = set(only), []
+    if wanted & {"total_messages", "missing_required_fields", "future_timestamps"}:
+        parts.append(message_counters(m, as_of))
+    if wanted & {"total_statuses", "invalid_statuses", "future_timestamps"}:
+        parts.append(status_counters(s, as_of))
+    if "messages_without_status" in wanted:
+        parts.append(_one_row(messages_without_status_rows(m, s), messages_without_status="count(1)"))
     if duplicates is not None:
         parts.append(_one_row(duplicates, duplicates_found="count(1)"))
-    return _sum_rows(parts)
+    return _sum_rows(parts).select(*only)
 
 
 def _check_structs_sql() -> str:

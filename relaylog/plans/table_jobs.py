@@ -111,52 +111,50 @@ def unified_without_statuses(spark, root):
     return unify.unified_without_statuses(_m(spark, root))
 
 
-def _counters(spark, root, as_of=DEFAULT_AS_OF, with_duplicates=False):
-    m, s = _m(spark, root), _s(spark, root)
-    dups = None
-    if with_duplicates:
-        dups, _rejected = duplicates.duplicate_records(duplicates.duplicate_content(m), as_of)
-    return quality.quality_counters(m, s, as_of, duplicates=dups)
+def _counters(spark, root, *names):
+    return quality.quality_counters(_m(spark, root), _s(spark, root), DEFAULT_AS_OF, only=names)
 
 
 def row_totals(spark, root):
     """Cleaned message and status row counts."""
-    return _counters(spark, root).select("total_messages", "total_statuses")
+    return _counters(spark, root, "total_messages", "total_statuses")
 
 
 def missing_required_count(spark, root):
     """Cleaned messages still lacking a uuid or a readable insert time."""
-    return _counters(spark, root).select("missing_required_fields")
+    return _counters(spark, root, "missing_required_fields")
 
 
 def invalid_status_count(spark, root):
     """Cleaned status rows whose status is not one of the five known ones."""
-    return _counters(spark, root).select("invalid_statuses")
+    return _counters(spark, root, "invalid_statuses")
 
 
 def messages_without_status(spark, root):
     """Cleaned messages that no cleaned status row refers to."""
-    return _counters(spark, root).select("messages_without_status")
+    return _counters(spark, root, "messages_without_status")
 
 
 def future_timestamps(spark, root):
     """Cleaned messages and statuses timed after the run time."""
-    return _counters(spark, root).select("future_timestamps")
+    return _counters(spark, root, "future_timestamps")
 
 
 def quality_checks(spark, root):
     """The four check rows of the quality report."""
-    return quality.quality_checks(_counters(spark, root))
+    return quality.quality_checks(_counters(spark, root, *quality.CHECKED_COUNTERS))
 
 
 def quality_report(spark, root):
     """The one-row quality report with counters, checks and the run time."""
-    return quality.quality_report(_counters(spark, root, with_duplicates=True), DEFAULT_AS_OF)
+    m, s = _m(spark, root), _s(spark, root)
+    repeated, _rejected = duplicates.duplicate_records(duplicates.duplicate_content(m), DEFAULT_AS_OF)
+    return quality.quality_report(quality.quality_counters(m, s, DEFAULT_AS_OF, duplicates=repeated), DEFAULT_AS_OF)
 
 
 def quality_summary(spark, root):
     """The quality score computed from the check rows."""
-    return quality.quality_summary(quality.quality_checks(_counters(spark, root)), DEFAULT_AS_OF)
+    return quality.quality_summary(quality.quality_checks(_counters(spark, root, *quality.CHECKED_COUNTERS)), DEFAULT_AS_OF)
 
 
 def configurable_quality_checks(spark, root):
