@@ -9,6 +9,8 @@ partial forms such as ``2024``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +37,26 @@ def read_time_sql(column: str) -> str:
     )
 
 
+def read_format_sql(column: str, layout: str) -> str:
+    """Reading text of another layout, such as ``dd/MM/yyyy HH:mm``, as a Spark SQL expression.
+
+    ``yyyy MM dd HH mm ss`` stand for that many digits, anything else for itself. The whole
+    text must fit and name a real time, taken as UTC; other text gives null.
+    """
+    parts = [p for p in re.split("(yyyy|MM|dd|HH|mm|ss)", layout) if p]
+    fields = [p for p in parts if p in ("yyyy", "MM", "dd", "HH", "mm", "ss")]
+    if len(set(fields)) < len(fields) or not {"yyyy", "MM", "dd"} <= set(fields):
+        raise ValueError(f"time layout {layout!r} must name yyyy, MM and dd, and each field once")
+    pattern = "^" + "".join(f"([0-9]{{{len(p)}}})" if p in fields else re.escape(p) for p in parts) + r"\z"
+    year, month, day, hour, minute, second = (
+        f"${fields.index(f) + 1}" if f in fields else "00" for f in ("yyyy", "MM", "dd", "HH", "mm", "ss")
+    )
+    c = "`" + column.replace("`", "``") + "`"
+    quoted = "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    iso = f"regexp_replace({c}, {quoted}, '{year}-{month}-{day} {hour}:{minute}:{second}')"
+    return f"CASE WHEN {c} RLIKE {quoted} THEN try_cast({iso} AS TIMESTAMP_NTZ) END"
+
+
 def read_time(c) -> Column:
     """Read ISO 8601 text as a UTC ``timestamp_ntz``; other text gives null.
 

@@ -222,38 +222,26 @@ def inbound_reply_latency(messages: DataFrame) -> DataFrame:
 def contact_sessions(messages: DataFrame, gap_seconds: int = DAY_SECONDS) -> DataFrame:
     """Split each contact's messages into sessions ending after ``gap_seconds`` of silence.
 
-    Work is partitioned by (contact, day). A per-(contact, day) summary gives
-    each day the last time of the contact's previous day and the number of
-    sessions started on earlier days, which turns local numbering into global
-    session numbers without ordering a contact's whole history in one task.
+    Two messages in one time bucket of that length are never a session apart, so rows are first
+    reduced to one per (contact, bucket). Only these are ordered per contact.
     """
-    rows = contact_rows(messages).where(F.col("ts").isNotNull()).select(
-        "contact", "is_inbound", "ts", utc_day(F.col("ts")).alias("day")
-    ).withColumn("_us", epoch_micros(F.col("ts")))
     gap = gap_seconds * 1_000_000
-    days = rows.groupBy("contact", "day").agg(F.max("_us").alias("_day_last"))
-    per_contact = Window.partitionBy("contact").orderBy("day")
-    days = days.select("contact", "day", F.lag("_day_last").over(per_contact).alias("_prev_day_last"))
-    local = Window.partitionBy("contact", "day").orderBy("_us")
-    marked = rows.join(days, on=["contact", "day"], how="inner")
-    prev = F.coalesce(F.lag("_us").over(local), F.col("_prev_day_last"))
-    marked = marked.withColumn("_start", (prev.isNull() | (F.col("_us") - prev > gap)).cast("int"))
-    running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = marked.withColumn("_local_no", F.sum("_start").over(running))
-    starts = marked.groupBy("contact", "day").agg(F.sum("_start").alias("_day_starts"))
-    before = per_contact.rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.select(
-        "contact", "day", F.coalesce(F.sum("_day_starts").over(before), F.lit(0)).alias("_prior_starts")
+    rows = contact_rows(messages).where(F.col("ts").isNotNull()).select("contact", "is_inbound", "ts", epoch_micros("ts").alias("_us"))
+    buckets = rows.groupBy("contact", (F.col("_us") - F.pmod("_us", F.lit(gap))).alias("_bucket")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.min("_us").alias("_first"), F.max("_us").alias("_last"),
+        F.count(F.lit(1)).alias("n"), F.count_if("is_inbound").alias("n_inbound"),
     )
-    numbered = marked.join(starts, on=["contact", "day"], how="inner").withColumn(
-        "_session", F.col("_prior_starts") + F.col("_local_no")
+    in_order = Window.partitionBy("contact").orderBy("_bucket")
+    apart = F.col("_first") - F.lag("_last").over(in_order) > gap
+    numbered = buckets.withColumn("_apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn(
+        "_session", F.sum("_apart").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     return numbered.groupBy("contact", "_session").agg(
-        F.min("ts").alias("session_start"),
-        F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("is_inbound")).alias("inbound"),
-        F.count_if(~F.col("is_inbound")).alias("outbound"),
+        F.min("first").alias("session_start"),
+        F.max("last").alias("session_end"),
+        F.sum("n").alias("messages"),
+        F.sum("n_inbound").alias("inbound"),
+        F.sum(F.col("n") - F.col("n_inbound")).alias("outbound"),
     ).drop("_session")
 
 

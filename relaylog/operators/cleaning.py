@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from relaylog.functions.times import duckdb_read_time, read_time_sql
+from relaylog.functions.times import duckdb_read_time, read_format_sql, read_time_sql
 from relaylog.schemas import (
     CONFORMED_LAYOUT,
     MESSAGE_CLEAN_KEYS,
@@ -40,15 +40,21 @@ def _q(name: str) -> str:
     return "`" + name + "`"
 
 
-def read_times(df: DataFrame, columns) -> DataFrame:
-    """Replace the named text columns by their read times, keeping column order."""
+def read_times(df: DataFrame, columns, formats=()) -> DataFrame:
+    """Replace the named text columns by their read times, keeping column order.
+
+    Text that is not ISO 8601 is read by the first of ``formats`` that it fits.
+    """
+    def read(c: str) -> str:
+        return f"coalesce({', '.join([read_time_sql(c), *[read_format_sql(c, f) for f in formats]])})" if formats else read_time_sql(c)
+
     wanted = set(columns)
-    return df.selectExpr(*[f"{read_time_sql(c)} AS {_q(c)}" if c in wanted else _q(c) for c in df.columns])
+    return df.selectExpr(*[f"{read(c)} AS {_q(c)}" if c in wanted else _q(c) for c in df.columns])
 
 
-def coerce_timestamps(messages: DataFrame, columns=MESSAGE_TIME_COLUMNS) -> DataFrame:
+def coerce_timestamps(messages: DataFrame, columns=MESSAGE_TIME_COLUMNS, formats=()) -> DataFrame:
     """Messages with their time columns read; unreadable text becomes null."""
-    return read_times(messages, columns)
+    return read_times(messages, columns, formats)
 
 
 def conform_messages(messages: DataFrame) -> DataFrame:
@@ -92,3 +98,7 @@ KNOWN_STATUSES_SQL = (
     f"AND status IN ('sent', 'delivered', 'read', 'failed', 'deleted')"
 )
 DQ_MISSING_REQUIRED_FIELDS_SQL = "SELECT * FROM messages WHERE id IS NULL OR uuid IS NULL OR inserted_at IS NULL"
+DAY_FIRST_STATUS_TIMES_SQL = "SELECT " + ", ".join(
+    f"coalesce({duckdb_read_time(c)}, CASE WHEN regexp_matches({c}, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}\\z') "
+    f"THEN try_strptime({c}, '%d/%m/%Y %H:%M') END) AS {c}" if c in STATUS_TIME_COLUMNS else c for c in STATUS_COLUMNS
+) + " FROM statuses"

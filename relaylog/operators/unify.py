@@ -66,11 +66,18 @@ def unified_messages_clean(messages: DataFrame, statuses: DataFrame, fill_counts
     return join_rollup(conform_messages(clean_messages(messages)), rollup_known(known), fill_counts=fill_counts)
 
 
+def without_rollup(conformed: DataFrame, count: int | None = None) -> DataFrame:
+    """Conformed messages with typed nulls for the rollup's fields and ``count`` for each status count."""
+    number = "NULL" if count is None else str(count)
+    return conformed.selectExpr("*", *[
+        f"CAST({number if f.name in STATUSES else 'NULL'} AS {f.dataType.simpleString()}) AS `{f.name}`"
+        for f in FLAT_SCHEMA.fields[1:]
+    ])
+
+
 def unified_without_statuses(messages: DataFrame) -> DataFrame:
     """The unified view of a run without usable statuses: zero counts and null details."""
-    spark = messages.sparkSession
-    empty_flat = spark.createDataFrame([], FLAT_SCHEMA)
-    return join_rollup(conform_messages(clean_messages(messages)), empty_flat, fill_counts=True)
+    return without_rollup(conform_messages(clean_messages(messages)), count=0)
 
 
 # Reference SQL (DuckDB) over views named messages and statuses.

@@ -16,6 +16,7 @@ from relaylog.operators import (
     analytics,
     cleaning,
     duplicates,
+    outreach,
     propensity,
     quality,
     rollup,
@@ -24,6 +25,7 @@ from relaylog.operators import (
     versions,
 )
 from relaylog.plans import incremental, pipeline
+from relaylog.schemas import STATUS_TIME_COLUMNS
 from relaylog.session import scratch_path
 from relaylog.sources import catalog, jsonl
 from relaylog.streaming import jobs
@@ -508,3 +510,38 @@ def valid_messages(spark, root):
 def message_status_events(spark, root):
     """Each known status event with its position in its message's order."""
     return analytics.message_status_events(_s(spark, root))
+
+
+def day_first_status_times(spark, root):
+    """Status rows with their times read from ISO 8601 or day-first text such as 05/03/2024 10:15."""
+    return cleaning.read_times(_s(spark, root), STATUS_TIME_COLUMNS, formats=("dd/MM/yyyy HH:mm",))
+
+
+def normalize_records(spark, root):
+    """The clean unified view as compact records with the details of each message's read events."""
+    return validation.normalize_records(unified_messages_clean(spark, root), validation.unified_mapping("read"))
+
+
+def contact_reply_rate(spark, root):
+    """Per contact, the share of messages sent to them that they answered within 24 hours."""
+    return outreach.contact_reply_rate(_m(spark, root))
+
+
+def read_rate_by_send_hour(spark, root):
+    """Per UTC hour of day and message type, the share of outbound messages that was read."""
+    return outreach.read_rate_by_send_hour(_m(spark, root), _s(spark, root))
+
+
+def messages_after_opt_out(spark, root):
+    """Messages sent to contacts after they had asked to stop."""
+    return outreach.messages_after_opt_out(_m(spark, root))
+
+
+def recipient_delivery_status(spark, root):
+    """Per message and recipient, which statuses were reported and when the last event was."""
+    return outreach.recipient_delivery_status(_s(spark, root))
+
+
+def weekly_contact_retention(spark, root):
+    """Contacts by the week they first wrote in, and the share who wrote in each later week."""
+    return outreach.weekly_contact_retention(_m(spark, root))

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from relaylog.functions.times import duckdb_read_time, read_time
 from relaylog.operators.cleaning import conform_messages
 from relaylog.operators.rollup import state_columns, state_to_flat
-from relaylog.operators.unify import join_rollup
+from relaylog.operators.unify import join_rollup, without_rollup
 from relaylog.plans.incremental import current_messages, upsert_messages
-from relaylog.schemas import FLAT_SCHEMA, MESSAGE_SCHEMA, STATUS_SCHEMA, STATUS_TIME_COLUMNS, STATUSES
+from relaylog.schemas import MESSAGE_SCHEMA, STATUS_SCHEMA, STATUS_TIME_COLUMNS, STATUSES
 from relaylog.sources import catalog
 
 
@@ -118,8 +118,7 @@ def start_message_tracking(messages: DataFrame, statuses: DataFrame, namespace:
     spark = messages.sparkSession
     conformed = conform_messages(messages)
     if not catalog.table_exists(spark, namespace, table):
-        empty = spark.createDataFrame([], FLAT_SCHEMA)
-        append_changes(join_rollup(conformed, empty), namespace, table, -1)
+        append_changes(without_rollup(conformed), namespace, table, -1)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         changed = state_to_flat(batch).persist()
