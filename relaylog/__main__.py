@@ -42,8 +42,8 @@ def main(argv=None) -> None:
         messages = read_csv_feed(spark, args.messages, MESSAGE_SCHEMA, allow_missing=args.allow_missing_feeds)
         statuses = read_csv_feed(spark, args.statuses, STATUS_SCHEMA, allow_missing=args.allow_missing_feeds)
     else:
-        messages = read_parquet(spark, args.messages, MESSAGE_SCHEMA)
-        statuses = read_parquet(spark, args.statuses, STATUS_SCHEMA)
+        messages = read_parquet(spark, args.messages, MESSAGE_SCHEMA, allow_missing=args.allow_missing_feeds)
+        statuses = read_parquet(spark, args.statuses, STATUS_SCHEMA, allow_missing=args.allow_missing_feeds)
     written = daily_etl_run(messages, statuses, as_of, args.namespace, args.export_dir, mode=args.mode)
     print(json.dumps(dict(written)))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -33,8 +34,14 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.selectExpr(*exprs)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    df = spark.read.parquet(path)
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None, allow_missing: bool = False) -> DataFrame:
+    """Read stored rows into ``schema``. With ``allow_missing`` a path that does not exist is an empty table."""
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as exc:
+        if allow_missing and schema is not None and exc.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
     return conform_schema(df, schema) if schema is not None else df
 
 
