@@ -2,7 +2,9 @@
 
 Benchmark passages are weighted by how rare their words are over the whole corpus, and a
 randomised singular value decomposition, summed over Spark's partitions, gives a latent
-space. Windows of every document that come close to a passage there are candidates. The
+space. Windows of every document that come close to a passage there are candidates. Passages
+that the space does not hold in full are compared with the windows word by word instead, so
+a large benchmark loses none. The
 longest common subsequence of words decides, and a lower share is enough if the passage's
 end, where a question has its answer, is there too.
 """
@@ -24,6 +26,10 @@ STEP = 8
 DIMENSIONS = 256
 POWER_ROUNDS = 2
 MIN_COSINE = 0.35
+#: The largest share of a passage's squared length that may lie outside the latent space.
+MAX_LOST = 1e-6
+CELLS_AT_ONCE = 1 << 18
+FREQUENT = 64
 MIN_SHARED = 0.6
 MIN_SHARED_WITH_ANSWER = 0.4
 MIN_ANSWER = 0.8
@@ -104,6 +110,63 @@ def latent_space(benchmark: DataFrame, passages: Passages, weights: np.ndarray,
     return basis
 
 
+def held_in_full(codes: np.ndarray, basis: np.ndarray, weights: np.ndarray) -> bool:
+    """Whether a passage lies in the latent space, but for rounding."""
+    found, times = np.unique(codes, return_counts=True)
+    vector = times * weights[found]
+    whole = vector @ vector
+    return whole - np.sum((vector @ basis[found]) ** 2) <= MAX_LOST * whole
+
+
+class WordIndex:
+    """Passages by word, for their exact cosines with all windows of a block of texts."""
+
+    def __init__(self, coded: list[np.ndarray], weights: np.ndarray):
+        self.size = len(coded)
+        owner = np.repeat(np.arange(self.size), [len(c) for c in coded])
+        entries, times = np.unique(np.concatenate(coded) * self.size + owner, return_counts=True)
+        codes, passage = np.divmod(entries, self.size)
+        norms = np.array([max(1e-9, np.linalg.norm(weights[c])) for c in coded])
+        value = times * weights[codes] ** 2 / norms[passage]
+        # The words that most passages hold have a dense table, the others a list of passages each.
+        frequent = np.argsort(-np.bincount(codes, minlength=len(weights)), kind="stable")[:FREQUENT]
+        self.row = np.full(len(weights), -1)
+        self.row[frequent] = np.arange(len(frequent))
+        dense = self.row[codes] >= 0
+        self.table = np.zeros((len(frequent), self.size))
+        self.table[self.row[codes[dense]], passage[dense]] = value[dense]
+        self.passage, self.value = passage[~dense], value[~dense]
+        self.first = np.searchsorted(codes[~dense], np.arange(len(weights) + 1))
+
+    def near(self, codes: np.ndarray, rows: np.ndarray, owner: np.ndarray, start: np.ndarray, norm: np.ndarray,
+             windows: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Each of the ``windows`` with each passage near it, and their cosine."""
+        # A window is a run of steps. Empty steps after each text keep its last windows apart from the next text.
+        spare = WINDOW // STEP - 1
+        lengths = np.diff(rows)
+        base = np.concatenate([[0], np.cumsum(-(-lengths // STEP) + spare)])
+        text = np.repeat(np.arange(len(lengths)), lengths)
+        step = base[text] + (np.arange(len(codes)) - rows[text]) // STEP
+        window_at, root = np.full(base[-1], -1), np.full(base[-1], np.inf)
+        places = base[owner[windows]] + (start[windows] - rows[owner[windows]]) // STEP
+        window_at[places], root[places] = windows, np.sqrt(norm[windows])
+        many = max(4 * spare, CELLS_AT_ONCE // self.size)
+        for a in range(0, int(base[-1]), many):
+            low, high = np.searchsorted(step, [a, a + many + spare])
+            words, place = codes[low:high], step[low:high] - a
+            n = self.first[words + 1] - self.first[words]
+            entry = np.arange(n.sum()) + np.repeat(self.first[words] - np.cumsum(n) + n, n)
+            cell = np.repeat(place, n) * self.size + self.passage[entry]
+            sums = np.bincount(cell, self.value[entry], (many + spare) * self.size).reshape(-1, self.size)
+            row = self.row[words]
+            cell = (place * len(self.table) + row)[row >= 0]
+            sums += np.bincount(cell, minlength=(many + spare) * len(self.table)).reshape(-1, len(self.table)) @ self.table
+            limit = root[a: a + many]
+            totals = sum(sums[k: k + len(limit)] for k in range(spare + 1))
+            for at, passage in zip(*np.nonzero(totals >= MIN_COSINE * limit[:, None]), strict=True):
+                yield int(window_at[a + at]), int(passage), float(totals[at, passage] / limit[at])
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every document that holds a benchmark passage, whole or reworded.
 
@@ -123,7 +186,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     size = len(passages.vocabulary)
     place = np.vstack([basis * weights[:size, None], np.zeros(basis.shape[1])]).astype(np.float32)
     coded = [passages.codes(w) for w in passages.words]
-    targets = np.stack([place[c].sum(0) / max(1e-9, np.linalg.norm(weights[c])) for c in coded]).T
+    held = np.array([held_in_full(c, basis, weights) for c in coded])
+    latent, exact = np.flatnonzero(held), np.flatnonzero(~held)
+    targets = np.stack([place[coded[i]].sum(0) / max(1e-9, np.linalg.norm(weights[coded[i]])) for i in latent]).T if len(latent) else None
+    index = WordIndex([coded[i] for i in exact], weights) if len(exact) else None
     words = [w.tolist() for w in passages.words]
 
     def confirm(item: int, around: list) -> float | None:
@@ -154,14 +220,24 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 norm = np.maximum(total[stop] - total[start], 1e-9)
                 # A window with little weight in benchmark words lies far from every passage.
                 near = np.flatnonzero(known[stop] - known[start] >= MIN_COSINE**2 * norm)
-                for w in near.tolist():
-                    cosines = (place[codes[start[w]: stop[w]]].sum(0) @ targets) / np.sqrt(norm[w])
-                    for item in np.flatnonzero(cosines >= MIN_COSINE).tolist():
-                        row, margin = int(owner[w]), len(words[item])
-                        around = hashes[max(rows[row], start[w] - margin): min(rows[row + 1], stop[w] + margin)].tolist()
-                        key, cosine = (first_row + row, item), float(cosines[item])
-                        if (key not in found or cosine > found[key][1]) and (shared := confirm(item, around)) is not None:
-                            found[key] = (int(start[w] - rows[row]), cosine, shared)
+
+                def candidates() -> Iterator[tuple[int, int, float]]:
+                    for w in near.tolist() if targets is not None else []:
+                        cosines = (place[codes[start[w]: stop[w]]].sum(0) @ targets) / np.sqrt(norm[w])
+                        for at in np.flatnonzero(cosines >= MIN_COSINE).tolist():
+                            yield w, int(latent[at]), float(cosines[at])
+                    if index and len(near):
+                        for w, at, cosine in index.near(codes, rows, owner, start, norm, near):
+                            yield w, int(exact[at]), cosine
+
+                for w, item, cosine in candidates():
+                    row, margin = int(owner[w]), len(words[item])
+                    key = (first_row + row, item)
+                    if key in found and cosine <= found[key][1]:
+                        continue
+                    around = hashes[max(rows[row], start[w] - margin): min(rows[row + 1], stop[w] + margin)].tolist()
+                    if (shared := confirm(item, around)) is not None:
+                        found[key] = (int(start[w] - rows[row]), cosine, shared)
                 first_row += part.num_rows
             out = [(ids[row], passages.ids[item], *rest) for (row, item), rest in found.items()]
             columns = zip(*out, strict=True) if out else [[]] * 5

@@ -48,6 +48,17 @@ def test_finds_passages_and_leaves_clean_texts(spark, make_documents, odd_texts)
     assert decontamination.find_contamination(documents.limit(0), benchmark).count() == 0
 
 
+def test_finds_every_copy_of_a_large_benchmark(spark, make_documents):
+    rng = random.Random(9)
+    sentence = lambda n: " ".join(rng.choice(["the", "of", "and"]) if rng.random() < 0.4 else f"w{int(9000 * rng.random() ** 2)}" for _ in range(n))
+    items = [sentence(rng.randrange(15, 60)) for _ in range(1200)]
+    texts = [f"{sentence(rng.randrange(60))} {item} {sentence(rng.randrange(60))}" for item in items] + [sentence(200) for _ in range(50)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = decontamination.find_contamination(make_documents(texts).repartition(4), benchmark).collect()
+    assert {(i, i) for i in range(len(items))} <= {(r.doc_id, r.item_id) for r in rows}
+    assert not [r for r in rows if r.doc_id >= len(items)]
+
+
 def test_secrets_against_false_alarms(make_documents, odd_texts):
     rng = random.Random(6)
     random_key = lambda n=40: "".join(rng.choices("0123456789abcdef", k=n))
