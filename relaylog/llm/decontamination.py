@@ -4,8 +4,8 @@ Benchmark passages are weighted by how rare their words are over the whole corpu
 randomised singular value decomposition, summed over Spark's partitions, gives a latent
 space. Windows of every document that come close to a passage there are candidates. Passages
 that the space does not hold in full are compared with the windows word by word instead, so
-a large benchmark loses none. The
-longest common subsequence of words decides, and a lower share is enough if the passage's
+a large benchmark loses none. Long passages are sought in overlapping parts of a window's
+length. The longest common subsequence with the whole passage decides, and a lower share is enough if the passage's
 end, where a question has its answer, is there too.
 """
 
@@ -48,6 +48,13 @@ def common_subsequence(a: list, b: list) -> int:
     return len(a) - free.bit_count()
 
 
+def cut(words: int) -> list[tuple[int, int]]:
+    """Where to cut a passage for the search. Up to two windows long, it stays whole."""
+    if words <= 2 * WINDOW:
+        return [(0, words)]
+    return [(a, min(a + WINDOW, words)) for a in range(0, words - WINDOW // 2, WINDOW // 2)]
+
+
 class Passages:
     """Benchmark passages as word hashes, with their vocabulary."""
 
@@ -90,14 +97,14 @@ def word_weights(documents: DataFrame, passages: Passages) -> np.ndarray:
 def latent_space(benchmark: DataFrame, passages: Passages, weights: np.ndarray, dimensions: int = DIMENSIONS) -> np.ndarray:
     """An orthonormal basis (words x dimensions) of the strongest directions of the weighted passages."""
     size = len(passages.vocabulary)
-    basis = np.random.default_rng(0).standard_normal((size, min(dimensions, size, len(passages.ids))))
+    basis = np.random.default_rng(0).standard_normal((size, min(dimensions, size, sum(len(cut(len(w))) for w in passages.words))))
 
     def project(start: np.ndarray):
         def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros_like(start)
             for batch in batches:
                 hashes, at = word_hashes(batch.column("text"), NOT_WORD, fold_case=True)
-                for a, b in zip(at[:-1], at[1:], strict=True):
+                for a, b in ((x + a, x + b) for x, y in zip(at[:-1], at[1:], strict=True) for a, b in cut(y - x)):
                     codes = passages.codes(hashes[a:b])
                     row = weights[codes] / max(1e-9, np.linalg.norm(weights[codes]))
                     np.add.at(total, codes, row[:, None] * (row @ start[codes]))
@@ -171,7 +178,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every document that holds a benchmark passage, whole or reworded.
 
     One row per (document, passage): ``doc_id``, ``item_id``, ``start_word`` (the window's first
-    word), ``cosine`` and ``shared``, the share of the passage's words that stand there in order.
+    word), ``cosine`` (to the passage or a part of it) and ``shared``, the share of the passage's words that stand there in order.
     All windows of all whole texts are searched. The benchmark is a fixed collection that fits in
     the driver; documents never pass through it. Null and empty texts, on either side, match
     nothing; a repeated document gives repeated rows; other columns are ignored.
@@ -185,7 +192,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     basis = latent_space(benchmark, passages, weights)
     size = len(passages.vocabulary)
     place = np.vstack([basis * weights[:size, None], np.zeros(basis.shape[1])]).astype(np.float32)
-    coded = [passages.codes(w) for w in passages.words]
+    item_of, coded = zip(*((i, passages.codes(w[a:b])) for i, w in enumerate(passages.words) for a, b in cut(len(w))), strict=True)
     held = np.array([held_in_full(c, basis, weights) for c in coded])
     latent, exact = np.flatnonzero(held), np.flatnonzero(~held)
     targets = np.stack([place[coded[i]].sum(0) / max(1e-9, np.linalg.norm(weights[coded[i]])) for i in latent]).T if len(latent) else None
@@ -225,10 +232,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                     for w in near.tolist() if targets is not None else []:
                         cosines = (place[codes[start[w]: stop[w]]].sum(0) @ targets) / np.sqrt(norm[w])
                         for at in np.flatnonzero(cosines >= MIN_COSINE).tolist():
-                            yield w, int(latent[at]), float(cosines[at])
+                            yield w, item_of[latent[at]], float(cosines[at])
                     if index and len(near):
                         for w, at, cosine in index.near(codes, rows, owner, start, norm, near):
-                            yield w, int(exact[at]), cosine
+                            yield w, item_of[exact[at]], cosine
 
                 for w, item, cosine in candidates():
                     row, margin = int(owner[w]), len(words[item])

@@ -59,6 +59,17 @@ def test_finds_every_copy_of_a_large_benchmark(spark, make_documents):
     assert not [r for r in rows if r.doc_id >= len(items)]
 
 
+def test_finds_long_passages(spark, make_documents):
+    rng = random.Random(10)
+    sentence = lambda n: " ".join(rng.choice(["the", "of", "and"]) if rng.random() < 0.4 else f"w{int(9000 * rng.random() ** 2)}" for _ in range(n))
+    items = [sentence(n) for n in (64, 65, 70, 200, 400, 600, 900, 1500, 1500, 3000)]
+    reworded = [" ".join("other" if k % 5 == 3 else w for k, w in enumerate(item.split())) for item in items]
+    texts = [f"{sentence(90)} {item} {sentence(90)}" for item in items + reworded] + [sentence(2000) for _ in range(10)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = decontamination.find_contamination(make_documents(texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(i, i % len(items)) for i in range(2 * len(items))}
+
+
 def test_secrets_against_false_alarms(make_documents, odd_texts):
     rng = random.Random(6)
     random_key = lambda n=40: "".join(rng.choices("0123456789abcdef", k=n))
