@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from relaylog.llm.spans import matches
 from relaylog.llm.storage import store
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/-]{16,}+={0,2}"
+CANDIDATE = r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+={0,2}"
 #: Frequent word pieces; a secret holds few of them.
 DICTIONARY = ("example", "sample", "test", "dummy", "change", "your", "the", "and", "tion", "ing", "ent", "ion", "for", "ment", "able",
               "ness", "http", "www", "com", "html", "page", "file", "user", "name", "data", "her", "tha", "ere", "ver", "ein", "que", "che")
@@ -34,7 +34,7 @@ def find_candidates(documents: DataFrame) -> DataFrame:
     """Every long token-like string with a digit in a document, with its features."""
     value, before = F.col("found"), F.col("before")
     length = F.length(value)
-    return (documents.where(F.col("text").rlike(r"[A-Za-z0-9_+/-]{16}")).select("doc_id", "source", F.explode(matches(F.col("text"), CANDIDATE)).alias("m"))
+    return (documents.where(F.col("text").rlike(r"[A-Za-z0-9_+/-]{16}")).select("doc_id", "source", F.explode(matches(F.col("text"), CANDIDATE, across=True)).alias("m"))
             .select("doc_id", "source", "m.*").where(value.rlike("[0-9]"))
             .withColumns({
                 "length": length.cast("double"),

@@ -9,17 +9,19 @@ MATCHES = "array<struct<start:int,end:int,found:string,before:string>>"
 CONTEXT = 60
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str, across: bool = False) -> Column:
     """All matches from left to right that don't overlap: start, end (exclusive, in code points),
-    the text found, and up to 60 characters before it, back to the previous match."""
+    the text found, and up to 60 characters before it, back to the previous match.
+    With ``across``, the previous match itself counts among them."""
     found, pieces = F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern)
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(MATCHES).alias("out"))
+    empty = F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), F.array().cast(MATCHES).alias("out"))
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["before"])
         end = start + F.length(pair["found"])
-        one = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("found"), F.right(pair["before"], F.lit(CONTEXT)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["out"], F.array(one)).cast(MATCHES).alias("out"))
+        before = F.concat(state["last"], pair["before"]) if across else pair["before"]
+        one = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("found"), F.right(before, F.lit(CONTEXT)).alias("before"))
+        return F.struct(end.alias("at"), (F.right(pair["found"], F.lit(CONTEXT)) if across else F.lit("")).alias("last"), F.concat(state["out"], F.array(one)).cast(MATCHES).alias("out"))
 
     pairs = F.zip_with(found, F.slice(pieces, 1, F.size(found)), lambda f, b: F.struct(f.alias("found"), b.alias("before")))
     return F.aggregate(pairs, empty, step, lambda state: state["out"])

@@ -83,3 +83,15 @@ def test_secrets_against_false_alarms(make_documents, odd_texts):
     found = secrets.scan_secrets(make_documents(texts)).collect()
     assert {r.doc_id for r in found} == set(held) and all(texts[r.doc_id][r.start: r.end].isalnum() for r in found)
     assert secrets.scan_secrets(make_documents([None, ""])).count() == 0
+
+
+def test_secrets_in_settings_and_addresses(make_documents):
+    """The keys are made up for the test."""
+    rng = random.Random(7)
+    forms = ["API_KEY={}", "export PAYMENT_SERVICE_SECRET_KEY={}\nDEBUG=1", "see https://example.com/list?page=2&token={}&sort=up", 'token = "{}"',
+             'PAYMENT_SERVICE_SECRET_KEY = "{}"']
+    keys = ["".join(rng.choices("0123456789abcdef", k=24)) for _ in range(100)]
+    texts = [forms[i % len(forms)].format(key) for i, key in enumerate(keys)]
+    texts += [f"Page 0{rng.randrange(10**17, 10**18)} follows." for _ in range(40)]
+    found = secrets.scan_secrets(make_documents(texts)).collect()
+    assert sorted((r.doc_id, texts[r.doc_id][r.start: r.end]) for r in found) == list(enumerate(keys))
