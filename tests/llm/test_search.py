@@ -95,3 +95,15 @@ def test_secrets_in_settings_and_addresses(make_documents):
     texts += [f"Page 0{rng.randrange(10**17, 10**18)} follows." for _ in range(40)]
     found = secrets.scan_secrets(make_documents(texts)).collect()
     assert sorted((r.doc_id, texts[r.doc_id][r.start: r.end]) for r in found) == list(enumerate(keys))
+
+
+def test_secrets_without_a_name(make_documents):
+    """The credentials are made up for the test."""
+    rng = random.Random(11)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    draw = lambda n, of: "".join(rng.choices(of, k=n))
+    texts = [f'token = "{draw(40, "0123456789abcdef")}"' for _ in range(60)] + [f'password = "{draw(30, letters)}"' for _ in range(20)]
+    texts += [f"Use AKIA{draw(16, 'ABCDEFGHJKLMNPQRSTUVWXYZ234567')} there.", f"- ghp_{draw(36, letters + '0123456789')}\n- second"]
+    held = len(texts)
+    texts += [f"See revision {draw(40, '0123456789abcdef')} and internationalisation, page 0{rng.randrange(10**17, 10**18)}." for _ in range(60)]
+    assert {r.doc_id for r in secrets.scan_secrets(make_documents(texts)).collect()} == set(range(held))
