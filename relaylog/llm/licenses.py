@@ -1,7 +1,8 @@
 """License scans: fixed phrases, and an exact set-similarity join with notice templates.
 
-A text block (a line) matches a template when it contains a given share of the template's
-distinct words. Words are ordered from rare to frequent over the whole corpus. A matching
+A text block is a line with the words after it that a wrapped notice can fill, up to the next
+blank line. It matches a template when it contains a given share of the template's distinct
+words. Words are ordered from rare to frequent over the whole corpus. A matching
 block must contain one of a template's rarest words, so only blocks with such a word are
 joined; length and position bounds then drop pairs that cannot reach the share.
 """
@@ -10,6 +11,8 @@ from __future__ import annotations
 
 import math
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +39,8 @@ TEMPLATES = {
 CONTAINMENT = 0.8
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+#: Lines without a word, such as those of a comment.
+BLANK_LINES = r"\n(?:[\x00-\x09\x0B-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*+\n)++"
 
 
 def count_words(text: Column) -> Column:
@@ -67,17 +72,19 @@ def template_words(text: str) -> list[str]:
 
 
 def match_templates(documents: DataFrame, templates: dict[str, str] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
-    """Every (document, template) pair where a line contains the template to the given share.
+    """Every (document, template) pair where a text block contains the template to the given share.
 
-    Returns ``doc_id``, ``label`` and ``score``, the largest share over the document's lines.
+    Returns ``doc_id``, ``label`` and ``score``, the largest share over the document's blocks.
     """
     spark = documents.sparkSession
     sets = {label: template_words(text) for label, text in templates.items()}
     vocabulary = sorted({w for words in sets.values() for w in words})
     known = F.array(*map(F.lit, vocabulary))
-    lines = (documents.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
-             .select("doc_id", F.array_intersect(F.split(F.lower("line"), f"{GAP}+"), known).alias("words")).where(F.size("words") > 0))
-    seen = {r.word: r["count"] for r in lines.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
+
+    def known_words(text: str) -> Column:
+        return F.array_intersect(F.split(F.lower(text), f"{GAP}+"), known)
+
+    seen = {r.word: r["count"] for r in documents.select(F.explode(known_words("text")).alias("word")).groupBy("word").count().collect()}
     order = sorted(vocabulary, key=lambda w: (seen.get(w, 0), w))
     rows = []
     for label, words in sets.items():
@@ -88,6 +95,17 @@ def match_templates(documents: DataFrame, templates: dict[str, str] = TEMPLATES,
     rare = F.array(*map(F.lit, sorted({r[0] for r in rows})))
     ranked = F.filter(F.array(*map(F.lit, order)), lambda w: F.array_contains("words", w))
     least = min(r[4] for r in rows)
+
+    def may_match(words: Column) -> Column:
+        enough = [F.size(F.array_intersect(words, F.array(*map(F.lit, ranked)))) >= need for ranked, need in {r[1]: r[3:5] for r in rows}.values()]
+        return F.arrays_overlap(words, rare) & reduce(or_, enough)
+
+    longest = max(len(re.findall("[a-z0-9]+", text.lower())) for text in templates.values())
+    block = rf"(?md)^(?=([^\n]*+(?:{GAP}++{WORD}++){{0,{longest - 1}}}+))"
+    lines = (documents.where(F.size(F.filter(F.array(known_words("text")), may_match)) > 0)
+             .select("doc_id", F.explode(F.split("text", BLANK_LINES)).alias("text"))
+             .select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(block), F.lit(1))).alias("line"))
+             .select("doc_id", known_words("line").alias("words")))
     # The rarest word that a pair shares leaves room for enough others in both, or the pair cannot match.
     pairs = (lines.where((F.size("words") >= least) & F.arrays_overlap("words", rare)).select("doc_id", ranked.alias("words"))
              .select("doc_id", "words", F.posexplode("words").alias("place", "word")).join(F.broadcast(index), "word")

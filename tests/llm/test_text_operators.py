@@ -143,3 +143,11 @@ def test_licenses_against_plain_reading(make_documents, odd_texts):
                 best[label] = share
         assert r.labels == ",".join(sorted({*best, *filter(None, r.base_labels.split(","))}))
         assert r.score == pytest.approx(1.0 if r.n_base else max(best.values(), default=0.0))
+
+
+def test_notices_over_several_lines(make_documents):
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:"
+    narrow = "\n".join(f" * {w}" for w in licenses.TEMPLATES["mit-grant"].split())
+    apart = "Redistribution and use in source and binary forms\n#\nwith or without modification, are permitted"
+    found = licenses.match_templates(make_documents([f"Copyright\n\n{bsd}", f"/*\n{narrow}\n */", apart])).collect()
+    assert {(r.doc_id, r.label, r.score) for r in found} == {(0, "bsd-notice", 1.0), (1, "mit-grant", 1.0)}
