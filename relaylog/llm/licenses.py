@@ -36,6 +36,9 @@ TEMPLATES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
 }
 
+#: The words that tell a notice from others of the same wording.
+TELLING = {"apache-notice": "apache", "cc-by-nc-notice": "nc", "cc-by-sa-notice": "sa", "gpl-notice": "gnu", "mit-notice": "mit"}
+
 CONTAINMENT = 0.8
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -74,7 +77,7 @@ def template_words(text: str) -> list[str]:
 def match_templates(documents: DataFrame, templates: dict[str, str] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
     """Every (document, template) pair where a text block contains the template to the given share.
 
-    Returns ``doc_id``, ``label`` and ``score``, the largest share over the document's blocks.
+    The word that ``TELLING`` has for a label must be there too. Returns ``doc_id``, ``label`` and ``score``, the largest share over the document's blocks.
     """
     spark = documents.sparkSession
     sets = {label: template_words(text) for label, text in templates.items()}
@@ -90,8 +93,8 @@ def match_templates(documents: DataFrame, templates: dict[str, str] = TEMPLATES,
     for label, words in sets.items():
         ranked = sorted(words, key=order.index)
         need = max(1, math.ceil(containment * len(ranked) - 1e-9))
-        rows += [(w, label, at, ranked, need) for at, w in enumerate(ranked[: len(ranked) - need + 1])]
-    index = spark.createDataFrame(rows, "word string, label string, at int, template array<string>, need int")
+        rows += [(w, label, at, ranked, need, TELLING.get(label) if TELLING.get(label) in words else None) for at, w in enumerate(ranked[: len(ranked) - need + 1])]
+    index = spark.createDataFrame(rows, "word string, label string, at int, template array<string>, need int, telling string")
     rare = F.array(*map(F.lit, sorted({r[0] for r in rows})))
     ranked = F.filter(F.array(*map(F.lit, order)), lambda w: F.array_contains("words", w))
     least = min(r[4] for r in rows)
@@ -112,7 +115,7 @@ def match_templates(documents: DataFrame, templates: dict[str, str] = TEMPLATES,
              .where(F.size("words") >= F.col("need"))
              .where(F.least(F.size("template") - F.col("at"), F.size("words") - F.col("place")) >= F.col("need")))
     shared = F.size(F.array_intersect("words", "template"))
-    return (pairs.where(shared >= F.col("need")).groupBy("doc_id", "label")
+    return (pairs.where((shared >= F.col("need")) & (F.isnull("telling") | F.expr("array_contains(words, telling)"))).groupBy("doc_id", "label")
             .agg(F.max(shared / F.size("template")).alias("score")))
 
 

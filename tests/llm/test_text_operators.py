@@ -151,3 +151,10 @@ def test_notices_over_several_lines(make_documents):
     apart = "Redistribution and use in source and binary forms\n#\nwith or without modification, are permitted"
     found = licenses.match_templates(make_documents([f"Copyright\n\n{bsd}", f"/*\n{narrow}\n */", apart])).collect()
     assert {(r.doc_id, r.label, r.score) for r in found} == {(0, "bsd-notice", 1.0), (1, "mit-grant", 1.0)}
+
+
+def test_each_notice_has_its_own_label(make_documents):
+    others = ["Licensed under CC BY 4.0", "Released under the BSD License", "Licensed under the Mozilla License, Version 2.0",
+              "This work is licensed under the Mozilla Public License, version 3"]
+    found = licenses.match_templates(make_documents([*licenses.TEMPLATES.values(), *others])).collect()
+    assert {(r.doc_id, r.label) for r in found} == set(enumerate(licenses.TEMPLATES))
