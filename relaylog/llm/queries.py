@@ -8,7 +8,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaylog.llm import decontamination, licenses, near_duplicates, packing, personal_data, quality, secrets, sharding, toxicity, urls
+from relaylog.llm import (
+    byte_pairs,
+    decontamination,
+    licenses,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    ranked_search,
+    secrets,
+    sharding,
+    toxicity,
+    urls,
+    whitening,
+)
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
@@ -71,3 +85,21 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def secret_findings(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document."""
     return secrets.scan_secrets(_table(spark, root, "documents"))
+
+
+def token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Byte-level tokens of every document: their number, a hash of the ids and one of the text decoded from them."""
+    encoded = byte_pairs.decode_documents(byte_pairs.encode_documents(_table(spark, root, "documents")))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def best_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return ranked_search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings along their eight strongest directions, with unit variance."""
+    return whitening.whiten(_table(spark, root, "embeddings"))
