@@ -2,8 +2,10 @@
 
 Candidates come from PartEnum signatures. Sets are handled in bands of similar size. Two sets
 that are similar enough differ in at most ``k`` elements, so when the hash domain is cut into
-enough ranges, some range holds one difference at most. Each range is cut into three parts,
-and every choice of two parts gives a signature: similar sets share one of these.
+enough ranges, some ranges hold one difference at most. Each range is cut into three parts,
+and every choice of two parts gives a signature: similar sets share one in each such range.
+There are more ranges than needed, so every set leaves out its lightest signatures, which
+unrelated sets with a common passage would share by chance.
 
 Sets that share signatures, directly or through others, form a cluster. Within it all sets
 of matching size are compared exactly, in blocks of bounded size, and only the links that
@@ -21,11 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relaylog.llm.components import components
-from relaylog.llm.storage import store
+from relaylog.llm.storage import Workspace, store
 from relaylog.llm.words import blocks, mix, ngram_hashes, word_hashes
 
 SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 85
+#: Ranges beyond those needed, as a share of them.
+SPARE_RANGES = 0.25
+#: Parts that the members of a large cluster are dealt to while they are counted.
+SALTS = 8
 BLOCK_SHINGLES = 600_000
 BLOCK_TEXTS = 1500
 COLUMNS_AT_ONCE = 4096
@@ -68,7 +74,7 @@ def signatures(shingles: np.ndarray, band: int, percent: int) -> np.ndarray:
     if not differences:
         return shingles[:0]  # only equal sets are similar
     ranges = differences // 2 + 1
-    spare = ranges // 20 + 2 if ranges > 4 else 0
+    spare = int(SPARE_RANGES * ranges)
     ranges += spare
     cuts = np.searchsorted(shingles, np.arange(1, 3 * ranges, dtype=np.uint64) * np.uint64(2**64 // (3 * ranges)))
     cuts = np.concatenate([[0], cuts, [len(shingles)]])
@@ -77,11 +83,10 @@ def signatures(shingles: np.ndarray, band: int, percent: int) -> np.ndarray:
     sizes = np.diff(cuts).reshape(-1, 3)
     chosen, counts = parts.sum(1, keepdims=True) - parts, sizes.sum(1, keepdims=True) - sizes
     names = np.arange(3 * ranges, dtype=np.uint64).reshape(-1, 3) + np.uint64(band << 40)
-    values = mix(chosen ^ mix(names))
-    # Pairs of parts with hardly an element are shared by chance. They are needed only if they
-    # touch more ranges than there are to spare.
-    light = counts < 2
-    return values[~light] if light.any(1).sum() <= spare else values.ravel()
+    # Similar sets share signatures in more ranges than are spare. The heaviest of those is kept by
+    # both, as long as no more ranges than that lose a signature.
+    least = np.sort(counts.min(1))[spare]
+    return mix(chosen ^ mix(names))[counts >= least]
 
 
 def _links_within(sets: list, native: np.ndarray, side: np.ndarray, percent: int) -> np.ndarray:
@@ -154,10 +159,13 @@ def link_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent: in
     runs of anything but ASCII white space, with A-Z lower-cased. Null and empty texts have no
     shingles and link with nothing. Other columns are ignored; an empty table gives no rows.
 
+    Repeated rows link with each other. Rows that share a ``doc_id`` count as one document where
+    components are named.
+
     A cluster larger than one block is compared block against block, so no task holds more than
     two blocks, however many documents resemble each other.
     """
-    documents = documents.select("doc_id", "text")
+    documents, workspace = documents.select("doc_id", "text"), Workspace()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,35 +205,41 @@ def link_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent: in
             pairs = np.unique(np.stack([key, first])[:, key != first], axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
-    described, _ = store(documents.mapInArrow(describe, "doc_id long, n_shingles long, set_key long"), "near-duplicates")
+    described = workspace.store(documents.mapInArrow(describe, "doc_id long, n_shingles long, set_key long"), "near-duplicates")
     sets = described.where("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("n_shingles").alias("size"))
     shared = (documents.mapInArrow(sign, "signature long, set_key long").repartition("signature")
               .sortWithinPartitions("signature", "set_key").mapInArrow(meet, "a long, b long"))
-    clusters = components(shared, "near-duplicate-candidates")
+    clusters = components(shared, "near-duplicate-candidates", workspace)
     clusters = clusters.union(clusters.select("component", "component").distinct()).toDF("set_key", "cluster")
 
     # A set is native to its own band and a smaller partner in the next one.
     starts = F.array(*(F.lit(int(s)) for s in size_bands(percent)))
     band = F.size(F.filter(starts, lambda s: s <= F.col("size")))
     members = (clusters.join(sets, "set_key").withColumn("native", F.explode(F.array(F.lit(True), F.lit(False))))
-               .withColumn("band", F.when(F.col("native"), band).otherwise(band + 1)))
+               .withColumn("band", F.when(F.col("native"), band).otherwise(band + 1))
+               .withColumn("salt", F.pmod(F.xxhash64("set_key"), F.lit(SALTS))))
     groups = (members.groupBy("cluster", "band").agg(F.count("*").alias("n"), F.max("native").alias("any_native"), F.sum("size").alias("total"))
               .where("n > 1 and any_native").select("cluster", "band", F.ceil(F.greatest(
-                  F.col("total") / BLOCK_SHINGLES, F.col("n") / BLOCK_TEXTS)).cast("int").alias("n_blocks")))
+                  F.col("total") / BLOCK_SHINGLES, F.col("n") / BLOCK_TEXTS)).cast("int").alias("n_blocks"))
+              .withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))))
     own = F.pmod(F.xxhash64("set_key"), F.col("n_blocks")).cast("int")
-    placed = (members.join(groups, ["cluster", "band"]).withColumn("own", own)
+    placed = (members.join(groups, ["cluster", "band", "salt"]).withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
               .select("node", "set_key", "copies", "native", F.signum(F.col("own") - F.col("other")).cast("int").alias("side"),
                       F.xxhash64("cluster", "band", F.least("own", "other"), F.greatest("own", "other")).alias("block")))
-    # Texts meet their blocks in sorted order: the number of members has no bound.
-    links, _ = store(
-        documents.withColumnRenamed("doc_id", "node").join(placed.hint("merge"), "node").repartition("block").sortWithinPartitions("block", "node")
+    # Texts meet their blocks in sorted order: the number of members has no bound. A repeated row goes there once.
+    texts = (documents.withColumnRenamed("doc_id", "node").join(placed.hint("merge"), "node")
+             .withColumn("copy", F.xxhash64("text")).dropDuplicates(["node", "block", "set_key", "copy"]))
+    links = workspace.store(
+        texts.repartition("block").sortWithinPartitions("block", "node")
         .mapInArrow(lambda b: compare_blocks(b, words, percent), "node long, root long, links long"), "near-duplicate-links")
-    joined = components(links.select("node", "root"), "near-duplicate-components")
+    joined = components(links.select("node", "root"), "near-duplicate-components", workspace)
     counted = links.groupBy("node").agg(F.sum("links").alias("links"))
     found = (sets.join(joined, "node", "left").join(counted, "node", "left")
              .select("set_key", F.coalesce("component", "node").alias("component_id"),
                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    return described.join(found, "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    result, _ = store(described.join(found, "set_key", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")), "near-duplicate-links")
+    workspace.clear()
+    return result

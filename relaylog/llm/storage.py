@@ -19,3 +19,18 @@ def remove(table: DataFrame, path: str) -> None:
     spark = table.sparkSession
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+class Workspace:
+    """Intermediate tables of one job, deleted together once its result is stored."""
+
+    def __init__(self):
+        self.made: list[tuple[DataFrame, str]] = []
+
+    def store(self, table: DataFrame, purpose: str) -> DataFrame:
+        self.made.append(store(table, purpose))
+        return self.made[-1][0]
+
+    def clear(self) -> None:
+        while self.made:
+            remove(*self.made.pop())

@@ -5,23 +5,24 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from relaylog.llm import near_duplicates
 from relaylog.llm.components import components
 
 
-def plain_set(text):
+def plain_set(text, size=4):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i: i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
+    return {tuple(words[i: i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def plain_components(texts):
-    sets = [plain_set(t) for t in texts]
+def plain_components(texts, size=4, percent=85):
+    sets = [plain_set(t, size) for t in texts]
     root, links = list(range(len(texts))), [0] * len(texts)
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and sets[j] and 100 * len(a & sets[j]) >= 85 * len(a | sets[j]):
+            if a and sets[j] and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
                 links[i] += 1
                 links[j] += 1
                 old, new = max(root[i], root[j]), min(root[i], root[j])
@@ -55,6 +56,32 @@ def test_links_and_components(monkeypatch, make_documents, similar_texts, block)
     assert sorted(tuple(r) for r in found) == plain_components(similar_texts)
 
 
+def test_five_words_and_a_lower_limit(make_documents, similar_texts):
+    found = near_duplicates.link_documents(make_documents(similar_texts), words=5, percent=80).collect()
+    assert sorted(tuple(r) for r in found) == plain_components(similar_texts, 5, 80)
+
+
+def test_repeated_rows(make_documents):
+    text = " ".join(f"word{i}" for i in range(60))
+    documents = make_documents([text, text + " end"])
+    repeated = documents.unionAll(documents.where("doc_id = 0")).unionAll(documents.where("doc_id = 0"))
+    found = near_duplicates.link_documents(repeated.repartition(4)).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 57, 0, 3)] * 3 + [(1, 58, 0, 3)]
+
+
+@pytest.mark.parametrize(("size", "percent"), [(30, 80), (90, 80), (400, 80), (400, 85), (3000, 80), (3000, 95)])
+def test_similar_sets_share_a_signature(size, percent):
+    """Pairs at the limit, made up of random numbers."""
+    rng = np.random.default_rng(size)
+    for _ in range(60):
+        one = np.unique(rng.integers(0, 2**64, size, np.uint64))
+        changed = int(len(one) * (100 - percent) / (100 + percent))
+        other = np.unique(np.concatenate([rng.permutation(one)[changed:], rng.integers(0, 2**64, changed, np.uint64)]))
+        bands = [near_duplicates.band_of(len(s), percent) for s in (one, other)]
+        signed = [np.concatenate([near_duplicates.signatures(s, b + k, percent) for k in (0, 1)]) for s, b in zip((one, other), bands)]
+        assert len(np.intersect1d(*signed))
+
+
 def test_no_documents(make_documents):
     assert near_duplicates.link_documents(make_documents([None]).limit(0)).count() == 0
     assert [tuple(r) for r in near_duplicates.link_documents(make_documents([None, "a b"])).orderBy("doc_id").collect()] == [(0, 0, 0, 0), (1, 1, 1, 0)]
