@@ -17,6 +17,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from relaylog.llm.storage import document_key
+
 #: Phrases that name a license, and their labels.
 PHRASES = {
     "gnu general public license": "gpl",
@@ -128,13 +130,13 @@ def scan_licenses(documents: DataFrame, templates: dict[str, str] = TEMPLATES, c
     found, else the best share of a template. Null texts count as empty. Other columns are
     ignored, repeated rows are kept, and an empty table gives no rows.
     """
-    documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    more = match_templates(documents, templates, containment).groupBy("doc_id").agg(
+    documents = documents.select("doc_id", document_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    more = match_templates(documents.select(F.col("key").alias("doc_id"), "text"), templates, containment).groupBy(F.col("doc_id").alias("key")).agg(
         F.collect_set("label").alias("more"), F.max("score").alias("best"))
     words = F.coalesce(_words_or_none(F.col("text")), F.lit(0))
     counted = documents.withColumn("n_words", words.cast("long"))
-    found = counted.select("doc_id", "n_words", *(c.alias(n) for n, c in phrase_columns(F.col("text"), F.col("n_words")).items()))
+    found = counted.select("doc_id", "key", "n_words", *(c.alias(n) for n, c in phrase_columns(F.col("text"), F.col("n_words")).items()))
     both = F.array_sort(F.array_union("base", F.coalesce("more", F.array().cast("array<string>"))))
-    return found.join(more, "doc_id", "left").select(
+    return found.join(more, "key", "left").select(
         "doc_id", "n_words", "n_base", "first_word", "last_word", F.array_join("base", ",").alias("base_labels"),
         F.array_join(both, ",").alias("labels"), F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("score"))

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relaylog.llm.spans import matches
-from relaylog.llm.storage import store
+from relaylog.llm.spans import chunks, let, matches, part, so_far
+from relaylog.llm.storage import document_key, store
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<start:int,rank:int,end:int>>"
@@ -87,8 +87,9 @@ def _trusted_patterns(uses: DataFrame, known: DataFrame) -> DataFrame:
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """``doc_id`` with its ``exact`` and ``added`` spans, one row per row. Null texts count as empty."""
-    documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = documents.select("doc_id", exact_spans(F.col("text")).alias("exact")).join(discovered_spans(documents), "doc_id", "left")
+    documents = documents.select("doc_id", document_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    added = discovered_spans(documents.select(F.col("key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "key")
+    found = documents.select("doc_id", "key", exact_spans(F.col("text")).alias("exact")).join(added, "key", "left").drop("key")
     apart = F.filter("added", lambda a: ~F.exists("exact", lambda e: (e["start"] < a["end"]) & (e["end"] > a["start"])))
     return found.withColumn("added", F.coalesce(apart, F.array().cast(SPANS)))
 
@@ -116,23 +117,28 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
     """The documents with each find replaced by its kind, such as ``[EMAIL]``.
 
     All columns stay; ``n_chars`` follows the new text where it exists. Null texts stay null.
-    Finds that overlap are replaced together, by the kind of the first.
+    Finds that overlap are replaced together, by the kind of the first. Documents may lack an id or share one.
     """
-    added = discovered_spans(documents.select("doc_id", "text"))
-    merged = F.aggregate(
-        F.array_sort(F.concat(exact_spans(F.col("text")), F.coalesce("_added", F.array().cast(SPANS)))),
-        F.array().cast(SPANS), lambda out, s: F.when(
-            (F.size(out) > 0) & (F.element_at(out, -1)["end"] > s["start"]),
-            F.concat(F.slice(out, 1, F.size(out) - 1), F.array(F.struct(
-                F.element_at(out, -1)["start"].alias("start"), F.element_at(out, -1)["rank"].alias("rank"),
-                F.greatest(F.element_at(out, -1)["end"], s["end"]).alias("end"))))).otherwise(F.concat(out, F.array(s))).cast(SPANS))
-    names = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
-    pieces = F.transform("_spans", lambda s, i: F.concat(
-        F.substring(F.col("text"), F.when(i == 0, 1).otherwise(F.get("_spans", i - 1)["end"] + 1),
-                    s["start"] - F.when(i == 0, 0).otherwise(F.get("_spans", i - 1)["end"])), F.element_at(names, s["rank"] + 1)))
-    rest = F.substring(F.col("text"), F.element_at("_spans", -1)["end"] + 1, F.length("text"))
-    masked = (documents.join(added.withColumnRenamed("added", "_added"), "doc_id", "left").withColumn("_spans", merged)
-              .withColumn("text", F.when(F.size("_spans") > 0, F.concat(F.array_join(pieces, ""), rest)).otherwise(F.col("text"))))
+    rows = documents.select(document_key().alias("key"), F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"))
+    added = discovered_spans(rows.select(F.col("key").alias("doc_id"), "row.text")).withColumnRenamed("doc_id", "key")
+    text, names = F.col("row.text"), F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
+
+    # Pieces of the new text: what stands before each find, and its kind. A find that starts within the last one only lengthens it.
+    def replace(found: Column) -> Column:
+        def one(span: Column, done: Column) -> Column:
+            piece = F.concat(part(found["chunks"], done, span["start"]), F.element_at(names, span["rank"] + 1))
+            return F.when(span["start"] >= done, piece).otherwise("")
+
+        ends = F.transform(found["spans"], lambda s: s["end"])
+        done = so_far(ends, lambda a, b: F.greatest(a, b))
+        new = let(done, lambda d: F.array_join(F.transform(found["spans"], lambda s, i: one(s, F.get(d, i))), ""))
+        return F.concat(new, part(found["chunks"], F.array_max(ends), found["length"]))
+
+    spans = F.array_sort(F.concat(exact_spans(text), F.coalesce("added", F.array().cast(SPANS))))
+    found = let(spans, lambda s: F.when(F.size(s) > 0, F.struct(s.alias("spans"), chunks(text).alias("chunks"), F.length(text).alias("length"))))
+    new = let(found, lambda f: F.when(f.isNotNull(), replace(f)))
+    masked = rows.join(added, "key", "left").select("row", new.alias("new"))
+    changed = {"text": F.coalesce("new", text)}
     if "n_chars" in documents.columns:
-        masked = masked.withColumn("n_chars", F.when(F.size("_spans") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(documents.schema["n_chars"].dataType))
-    return masked.select(documents.columns)
+        changed["n_chars"] = F.when(F.isnotnull("new"), F.length("new")).otherwise(F.col("row.n_chars")).cast(documents.schema["n_chars"].dataType)
+    return masked.select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in documents.columns))

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from relaylog.session import scratch_path
 
 
+def document_key() -> Column:
+    """128 bits that tell documents apart by ``doc_id`` and ``text``, where ids are missing or repeated."""
+    return F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.coalesce("text", F.lit(""))))
+
+
 def store(table: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     """Write a table once and read it back without its lineage; also returns its folder."""
     path = scratch_path(table.sparkSession, purpose)

@@ -56,3 +56,25 @@ def test_discovers_by_context_and_masks(make_documents):
     assert masked[14].text == "Write to [EMAIL], from [IP]." and masked[14].n_chars == len(masked[14].text)
     assert masked[12].text is None and masked[13].text == "" and masked[11].text == texts[11] and masked[11].n_chars == len(texts[11])
     assert personal_data.report_personal_data(documents.limit(0)).count() == 0
+
+
+def test_shared_and_missing_ids(spark):
+    """Each text is masked by its own finds only, whatever columns there are."""
+    calls = [f"Please call me on +1 (017) 555-77{i:02} today." for i in range(10)]
+    texts = ["They call me on 555-0133 now.", "A quite different text that holds no number.", "Nobody. They call me on 555-0144 again."]
+    rows = [(i, t, 42) for i, t in enumerate(calls)] + [(50, texts[0], 1), (50, texts[1], 2), (None, texts[2], 3)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, key int").selectExpr("*", "'a' as `row`", "7 as added", "8 as _spans", "'x' as `odd.name`")
+    masked = personal_data.mask_personal_data(documents)
+    assert masked.columns == documents.columns
+    found = {r.key: r for r in masked.where("key < 42").collect()}
+    assert found[1].text == "They call me on [PHONE] now." and found[2].text == texts[1] and found[3].text == "Nobody. They call me on [PHONE] again."
+    assert {(r.added, r.row, r["odd.name"]) for r in found.values()} == {(7, "a", "x")}
+    reported = {(r.doc_id, r.spans) for r in personal_data.report_personal_data(documents).collect()}
+    assert {(50, "phone:16:24"), (50, ""), (None, "phone:24:32")} <= reported
+
+
+def test_many_finds_in_one_text(make_documents):
+    text = "write to someone@example.com or é " * 8_000
+    documents = make_documents([text])
+    assert personal_data.report_personal_data(documents).first().n_email == 8_000
+    assert personal_data.mask_personal_data(documents).first().text == text.replace("someone@example.com", "[EMAIL]")

@@ -158,3 +158,10 @@ def test_each_notice_has_its_own_label(make_documents):
               "This work is licensed under the Mozilla Public License, version 3"]
     found = licenses.match_templates(make_documents([*licenses.TEMPLATES.values(), *others])).collect()
     assert {(r.doc_id, r.label) for r in found} == set(enumerate(licenses.TEMPLATES))
+
+
+def test_licenses_of_texts_with_one_id(spark):
+    rows = [(5, "Released under the MIT Lizense for all"), (5, "Nothing of that kind"), (None, "Released under MIT License"), (None, "x")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((str(r.doc_id), r.n_words, r.labels) for r in found.collect()) == [
+        ("5", 4, ""), ("5", 7, "mit-notice"), ("None", 1, ""), ("None", 4, "mit,mit-notice")]
