@@ -16,6 +16,7 @@ from relaylog.operators import (
     analytics,
     cleaning,
     duplicates,
+    monitoring,
     outreach,
     propensity,
     quality,
@@ -24,11 +25,11 @@ from relaylog.operators import (
     validation,
     versions,
 )
-from relaylog.plans import incremental, pipeline
+from relaylog.plans import incremental, period_summaries, pipeline
 from relaylog.schemas import STATUS_TIME_COLUMNS
 from relaylog.session import scratch_path
 from relaylog.sources import catalog, jsonl
-from relaylog.streaming import jobs
+from relaylog.streaming import alerts, jobs
 from relaylog.sources.tables import read_message_updates, read_messages, read_quality_rules, read_statuses
 
 # Run time used when a job is asked for a reproducible report.
@@ -545,3 +546,45 @@ def recipient_delivery_status(spark, root):
 def weekly_contact_retention(spark, root):
     """Contacts by the week they first wrote in, and the share who wrote in each later week."""
     return outreach.weekly_contact_retention(_m(spark, root))
+
+
+def line_outages(spark, root):
+    """Runs of failed sends of each line, and the messages that came in meanwhile."""
+    return monitoring.line_outages(_m(spark, root), _s(spark, root))
+
+
+def time_to_read_survival(spark, root):
+    """Per message type, the share of messages still unread by hours after sending."""
+    return monitoring.time_to_read_survival(_m(spark, root), _s(spark, root), DEFAULT_AS_OF)
+
+
+def volume_anomalies(spark, root):
+    """Days from March to May with far more or fewer messages than usual for their weekday."""
+    return monitoring.volume_anomalies(_m(spark, root), dt.date(2024, 3, 1), dt.date(2024, 5, 30))
+
+
+# Periods asked for: a month, one across its end, a single day, and the whole time.
+PERIODS = [(dt.date(2024, 3, 1), dt.date(2024, 3, 31)), (dt.date(2024, 3, 25), dt.date(2024, 4, 7)),
+           (dt.date(2024, 5, 7), dt.date(2024, 5, 7)), (dt.date(2024, 3, 1), dt.date(2024, 5, 30))]
+
+
+def contact_reach_any_period(spark, root):
+    """Stores daily contact sketches and answers four periods from them."""
+    ns = fresh_namespace("contact_days")
+    period_summaries.store_contact_days(_m(spark, root), ns)
+    return period_summaries.contact_reach(spark, ns, PERIODS)
+
+
+def latency_quantiles_any_period(spark, root):
+    """Stores daily latency sketches and answers three periods from them."""
+    ns = fresh_namespace("latency_days")
+    period_summaries.store_latency_days(_s(spark, root), ns)
+    return period_summaries.latency_quantiles(spark, ns, [p for p in PERIODS if p[0] != p[1]])
+
+
+def undelivered_alerts_stream(spark, root):
+    """Streams the log into stored delivery times and returns the messages that reached nobody within an hour."""
+    ns = fresh_namespace("alerts_stream")
+    jobs.run_to_end(alerts.start_undelivered_alerts(
+        jobs.status_stream(spark, root, "statuses.parquet"), ns, "delivery_times", scratch_path(spark, "alerts_stream")))
+    return alerts.read_undelivered(spark, ns, "delivery_times", DEFAULT_AS_OF)

@@ -36,6 +36,11 @@ def message_stream(spark, folder, file_glob=None, max_files_per_trigger=None) ->
     return read_stream(spark, folder, MESSAGE_SCHEMA, file_glob, max_files_per_trigger)
 
 
+def start(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start a stream that resumes from ``checkpoint`` after a stop."""
+    return _trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
+
+
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
@@ -73,7 +78,8 @@ def read_latest(spark: SparkSession, namespace: str, table: str, key: str) -> Da
     return latest_by_key(catalog.read_table(spark, namespace, table), key).drop(EPOCH, WRITTEN)
 
 
-def _apply_changes(batch: DataFrame, namespace: str, table: str, key: str, epoch: int) -> None:
+def apply_changes(batch: DataFrame, namespace: str, table: str, key: str, epoch: int) -> None:
+    """Append a micro-batch to a stream sink table, and fold the table from time to time."""
     batch = batch.persist()
     try:
         append_changes(batch, namespace, table, epoch)
@@ -101,7 +107,7 @@ def start_status_rollup(statuses: DataFrame, namespace: str, table: str, checkpo
     """
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        _apply_changes(state_to_flat(batch), namespace, table, "message_uuid", epoch)
+        apply_changes(state_to_flat(batch), namespace, table, "message_uuid", epoch)
 
     writer = rollup_aggregate(statuses).writeStream.outputMode("update").foreachBatch(apply)
     return _trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
@@ -180,7 +186,7 @@ def start_hourly_status_counts(statuses: DataFrame, namespace: str, table: str,
 
     def apply(batch: DataFrame, epoch: int) -> None:
         keyed = batch.withColumn("_key", F.concat_ws("|", F.col("window_start").cast("string"), F.col("status")))
-        _apply_changes(keyed, namespace, table, "_key", epoch)
+        apply_changes(keyed, namespace, table, "_key", epoch)
 
     writer = hourly_status_counts(statuses).writeStream.outputMode("update").foreachBatch(apply)
     return _trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
