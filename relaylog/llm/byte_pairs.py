@@ -30,7 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PLAIN_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
 NOT_PLAIN = r"[^\x00-\x1B\x20-\x7F\xC0-\xD6\xD8-\xF6\xF8-\u01BA\u2010-\u2027\u3041-\u3096\u30A1-\u30FA\u4E00-\u9FEF]"
 #: How many pieces and neighbours a worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 #: Longer pieces are rare, and would make the memory of pieces large.
 REMEMBERED_LENGTH = 64
 
