@@ -16,6 +16,7 @@ from relaylog.operators import (
     analytics,
     cleaning,
     duplicates,
+    journeys,
     monitoring,
     outreach,
     propensity,
@@ -25,7 +26,7 @@ from relaylog.operators import (
     validation,
     versions,
 )
-from relaylog.plans import incremental, period_summaries, pipeline
+from relaylog.plans import bucketed_view, incremental, period_summaries, pipeline
 from relaylog.schemas import STATUS_TIME_COLUMNS
 from relaylog.session import scratch_path
 from relaylog.sources import catalog, jsonl
@@ -588,3 +589,15 @@ def undelivered_alerts_stream(spark, root):
     jobs.run_to_end(alerts.start_undelivered_alerts(
         jobs.status_stream(spark, root, "statuses.parquet"), ns, "delivery_times", scratch_path(spark, "alerts_stream")))
     return alerts.read_undelivered(spark, ns, "delivery_times", DEFAULT_AS_OF)
+
+
+def frequent_contact_journeys(spark, root):
+    """Sequences of read and unread messages that at least 30% of the contacts go through."""
+    return journeys.frequent_journeys(_m(spark, root), _s(spark, root), 0.3)
+
+
+def tracked_view_bucketed(spark, root):
+    """Stores messages and rollup in buckets by uuid and returns their join, which moves neither."""
+    ns = fresh_namespace("buckets")
+    bucketed_view.store_buckets(_m(spark, root), _s(spark, root), ns, buckets=8)
+    return bucketed_view.tracked_view(spark, ns)

@@ -57,12 +57,14 @@ def write_table(df: DataFrame, namespace: str, table: str, mode: str = "replace"
     return int(obs.get["rows"])
 
 
-# The folder of each table's current rows, where this process wrote them.
-_written: dict[tuple[str, str], str] = {}
+# The folders that this process wrote for each table, the current one last.
+_written: dict[tuple[str, str], list[str]] = {}
+#: Replaced versions of a table whose files stay, for readers that began before a replace.
+KEPT_VERSIONS = 2
 
 
 def _point_to(spark: SparkSession, namespace: str, table: str, folder: str, schema: StructType) -> None:
-    """Make ``folder`` the table's content, and remove the rows it replaces if this process wrote them."""
+    """Make ``folder`` the table's content, and remove versions older than the last two if this process wrote them."""
     columns = [(f.name, f.dataType) for f in schema]
     name = qualified(namespace, table)
     if table_exists(spark, namespace, table) and [(f.name, f.dataType) for f in spark.table(name).schema] == columns:
@@ -71,10 +73,10 @@ def _point_to(spark: SparkSession, namespace: str, table: str, folder: str, sche
     else:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.catalog.createTable(name, path=folder, source="parquet", schema=schema)
-    old = _written.get((namespace, table))
-    _written[namespace, table] = folder
-    if old:
-        path = spark._jvm.org.apache.hadoop.fs.Path(old)
+    folders = _written.setdefault((namespace, table), [])
+    folders.append(folder)
+    while len(folders) > KEPT_VERSIONS + 1:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folders.pop(0))
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
