@@ -1,10 +1,10 @@
 """Benchmark decontamination by latent semantic retrieval.
 
-Benchmark passages are weighted by how rare their words are over the whole corpus, and a
-randomised singular value decomposition, summed over Spark's partitions, gives a latent
-space. Windows of every document that come close to a passage there are candidates. Passages
-that the space does not hold in full are compared with the windows word by word instead, so
-a large benchmark loses none. Long passages are sought in overlapping parts of a window's
+Benchmark passages are weighted by how rare their words are over the whole corpus. They are dealt
+into groups, and a randomised singular value decomposition, summed over Spark's partitions, gives
+each group a latent space with as many dimensions as the group has passages. So every passage lies
+in its space in full, whatever the size of the benchmark. Windows of every document that come
+close to a passage there are candidates. Long passages are sought in overlapping parts of a window's
 length. The longest common subsequence with the whole passage decides, and a lower share is enough if the passage's
 end, where a question has its answer, is there too.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +24,13 @@ from relaylog.llm.words import NOT_WORD, blocks, word_hashes
 
 WINDOW = 32
 STEP = 8
+#: Dimensions of a latent space, and the most passages (or parts of long ones) that share one.
 DIMENSIONS = 256
 POWER_ROUNDS = 2
 MIN_COSINE = 0.35
-#: The largest share of a passage's squared length that may lie outside the latent space.
-MAX_LOST = 1e-6
-CELLS_AT_ONCE = 1 << 18
-FREQUENT = 64
+WINDOWS_AT_ONCE = 256
+#: Characters of benchmark text that are searched for at once. A larger benchmark takes several searches.
+MAX_CHARACTERS = 1_000_000
 MIN_SHARED = 0.6
 MIN_SHARED_WITH_ANSWER = 0.4
 MIN_ANSWER = 0.8
@@ -64,6 +65,11 @@ class Passages:
         self.ids = [rows[i][0] for i in kept]
         self.words = [hashes[at[i]: at[i + 1]] for i in kept]
         self.vocabulary = np.unique(hashes)
+        #: Each part to search for, as its passage and words, and the latent space of each distinct part.
+        self.parts = [(i, w[a:b]) for i, w in enumerate(self.words) for a, b in cut(len(w))]
+        self.space_of: dict[bytes, int] = {}
+        for _, part in self.parts:
+            self.space_of.setdefault(part.tobytes(), len(self.space_of) // DIMENSIONS)
 
     def codes(self, hashes: np.ndarray) -> np.ndarray:
         """The place of each word in the vocabulary; its size for other words."""
@@ -94,84 +100,64 @@ def word_weights(documents: DataFrame, passages: Passages) -> np.ndarray:
     return np.log((total + 2) / (seen + 1))
 
 
-def latent_space(benchmark: DataFrame, passages: Passages, weights: np.ndarray, dimensions: int = DIMENSIONS) -> np.ndarray:
-    """An orthonormal basis (words x dimensions) of the strongest directions of the weighted passages."""
-    size = len(passages.vocabulary)
-    basis = np.random.default_rng(0).standard_normal((size, min(dimensions, size, sum(len(cut(len(w))) for w in passages.words))))
-
-    def project(start: np.ndarray):
-        def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(start)
-            for batch in batches:
-                hashes, at = word_hashes(batch.column("text"), NOT_WORD, fold_case=True)
-                for a, b in ((x + a, x + b) for x, y in zip(at[:-1], at[1:], strict=True) for a, b in cut(y - x)):
-                    codes = passages.codes(hashes[a:b])
-                    row = weights[codes] / max(1e-9, np.linalg.norm(weights[codes]))
-                    np.add.at(total, codes, row[:, None] * (row @ start[codes]))
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["sums"])
-        return sums
+class LatentSpace:
+    """The span of a group of weighted passages: an orthonormal basis over the words that they use."""
+
+    def __init__(self, codes: list[np.ndarray], weights: np.ndarray, rng: np.random.Generator):
+        self.words = np.unique(np.concatenate(codes))
+        self.row = np.full(len(weights), len(self.words), np.int32)  # words of no passage get the last row, which is zero
+        self.row[self.words] = np.arange(len(self.words))
+        self.basis = rng.standard_normal((len(self.words), min(len(codes), len(self.words))))
+
+    def prepare(self, codes: list[np.ndarray], weights: np.ndarray) -> None:
+        """Place words and passages in the space, once its basis is found."""
+        self.place = np.vstack([self.basis * weights[self.words, None], np.zeros(self.basis.shape[1])]).astype(np.float32)
+        self.targets = np.stack([self.place[self.row[c]].sum(0) / max(1e-9, np.linalg.norm(weights[c])) for c in codes]).T
+
+    def near(self, codes: np.ndarray, squares: np.ndarray, start: np.ndarray, stop: np.ndarray, norm: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Each window with each passage near it, and their cosine."""
+        row = self.row[codes]
+        known = np.concatenate([[0], np.cumsum(np.where(row < len(self.words), squares, 0))])
+        # A window with little weight in the passages' words lies far from all of them.
+        windows = np.flatnonzero(known[stop] - known[start] >= MIN_COSINE**2 * norm)
+        for some in np.split(windows, range(WINDOWS_AT_ONCE, len(windows), WINDOWS_AT_ONCE)):
+            at = start[some, None] + np.arange(WINDOW)
+            words = np.where(at < stop[some, None], row[np.minimum(at, len(row) - 1)], len(self.words))
+            cosines = (self.place[words].sum(1) @ self.targets) / np.sqrt(norm[some])[:, None]
+            for w, passage in zip(*np.nonzero(cosines >= MIN_COSINE), strict=True):
+                yield int(some[w]), int(passage), float(cosines[w, passage])
+
+
+def latent_spaces(benchmark: DataFrame, passages: Passages, weights: np.ndarray) -> list[tuple[LatentSpace, list[int]]]:
+    """The latent spaces of all passages, each with the passages that its targets stand for."""
+    groups: dict[int, list[tuple[int, np.ndarray]]] = defaultdict(list)
+    for passage, part in passages.parts:
+        groups[passages.space_of[part.tobytes()]].append((passage, passages.codes(part)))
+    rng = np.random.default_rng(0)
+    # Equal parts of several passages count once for the size of their space.
+    spaces = [LatentSpace(list({c.tobytes(): c for _, c in groups[g]}.values()), weights, rng) for g in range(len(groups))]
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            hashes, at = word_hashes(batch.column("text"), NOT_WORD, fold_case=True)
+            for part in (hashes[x + a: x + b] for x, y in zip(at[:-1], at[1:], strict=True) if y > x for a, b in cut(y - x)):
+                g, codes = passages.space_of[part.tobytes()], passages.codes(part)
+                rows, weighted = spaces[g].row[codes], weights[codes] / max(1e-9, np.linalg.norm(weights[codes]))
+                total = totals.setdefault(g, np.zeros_like(spaces[g].basis))
+                np.add.at(total, rows, weighted[:, None] * (weighted @ spaces[g].basis[rows]))
+        for g, total in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array([g]), pa.array([total.tobytes()])], ["space", "sums"])
 
     for _ in range(1 + POWER_ROUNDS):
-        parts = benchmark.select("text").mapInArrow(project(basis), "sums binary").toLocalIterator()
-        basis = np.linalg.qr(sum(np.frombuffer(r.sums).reshape(basis.shape) for r in parts))[0]
-    return basis
-
-
-def held_in_full(codes: np.ndarray, basis: np.ndarray, weights: np.ndarray) -> bool:
-    """Whether a passage lies in the latent space, but for rounding."""
-    found, times = np.unique(codes, return_counts=True)
-    vector = times * weights[found]
-    whole = vector @ vector
-    return whole - np.sum((vector @ basis[found]) ** 2) <= MAX_LOST * whole
-
-
-class WordIndex:
-    """Passages by word, for their exact cosines with all windows of a block of texts."""
-
-    def __init__(self, coded: list[np.ndarray], weights: np.ndarray):
-        self.size = len(coded)
-        owner = np.repeat(np.arange(self.size), [len(c) for c in coded])
-        entries, times = np.unique(np.concatenate(coded) * self.size + owner, return_counts=True)
-        codes, passage = np.divmod(entries, self.size)
-        norms = np.array([max(1e-9, np.linalg.norm(weights[c])) for c in coded])
-        value = times * weights[codes] ** 2 / norms[passage]
-        # The words that most passages hold have a dense table, the others a list of passages each.
-        frequent = np.argsort(-np.bincount(codes, minlength=len(weights)), kind="stable")[:FREQUENT]
-        self.row = np.full(len(weights), -1)
-        self.row[frequent] = np.arange(len(frequent))
-        dense = self.row[codes] >= 0
-        self.table = np.zeros((len(frequent), self.size))
-        self.table[self.row[codes[dense]], passage[dense]] = value[dense]
-        self.passage, self.value = passage[~dense], value[~dense]
-        self.first = np.searchsorted(codes[~dense], np.arange(len(weights) + 1))
-
-    def near(self, codes: np.ndarray, rows: np.ndarray, owner: np.ndarray, start: np.ndarray, norm: np.ndarray,
-             windows: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """Each of the ``windows`` with each passage near it, and their cosine."""
-        # A window is a run of steps. Empty steps after each text keep its last windows apart from the next text.
-        spare = WINDOW // STEP - 1
-        lengths = np.diff(rows)
-        base = np.concatenate([[0], np.cumsum(-(-lengths // STEP) + spare)])
-        text = np.repeat(np.arange(len(lengths)), lengths)
-        step = base[text] + (np.arange(len(codes)) - rows[text]) // STEP
-        window_at, root = np.full(base[-1], -1), np.full(base[-1], np.inf)
-        places = base[owner[windows]] + (start[windows] - rows[owner[windows]]) // STEP
-        window_at[places], root[places] = windows, np.sqrt(norm[windows])
-        many = max(4 * spare, CELLS_AT_ONCE // self.size)
-        for a in range(0, int(base[-1]), many):
-            low, high = np.searchsorted(step, [a, a + many + spare])
-            words, place = codes[low:high], step[low:high] - a
-            n = self.first[words + 1] - self.first[words]
-            entry = np.arange(n.sum()) + np.repeat(self.first[words] - np.cumsum(n) + n, n)
-            cell = np.repeat(place, n) * self.size + self.passage[entry]
-            sums = np.bincount(cell, self.value[entry], (many + spare) * self.size).reshape(-1, self.size)
-            row = self.row[words]
-            cell = (place * len(self.table) + row)[row >= 0]
-            sums += np.bincount(cell, minlength=(many + spare) * len(self.table)).reshape(-1, len(self.table)) @ self.table
-            limit = root[a: a + many]
-            totals = sum(sums[k: k + len(limit)] for k in range(spare + 1))
-            for at, passage in zip(*np.nonzero(totals >= MIN_COSINE * limit[:, None]), strict=True):
-                yield int(window_at[a + at]), int(passage), float(totals[at, passage] / limit[at])
+        totals = [np.zeros_like(s.basis) for s in spaces]
+        for r in benchmark.select("text").mapInArrow(sums, "space long, sums binary").toLocalIterator():
+            totals[r.space] += np.frombuffer(r.sums).reshape(totals[r.space].shape)
+        for space, total in zip(spaces, totals, strict=True):
+            space.basis = np.linalg.qr(total)[0]
+    for g, space in enumerate(spaces):
+        space.prepare([c for _, c in groups[g]], weights)
+    return [(space, [i for i, _ in groups[g]]) for g, space in enumerate(spaces)]
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -179,24 +165,24 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row per (document, passage): ``doc_id``, ``item_id``, ``start_word`` (the window's first
     word), ``cosine`` (to the passage or a part of it) and ``shared``, the share of the passage's words that stand there in order.
-    All windows of all whole texts are searched. The benchmark is a fixed collection that fits in
-    the driver; documents never pass through it. Null and empty texts, on either side, match
-    nothing; a repeated document gives repeated rows; other columns are ignored.
+    All windows of all whole texts are searched. Driver and tasks hold ``MAX_CHARACTERS`` of benchmark
+    text at a time; a larger benchmark is searched for in several passes over the documents, which never
+    go through the driver. Null and empty texts, on either side, match nothing; a repeated document gives
+    repeated rows; other columns are ignored.
     """
+    benchmark = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
+    passes = -(-(benchmark.agg(F.sum(F.length("text"))).first()[0] or 0) // MAX_CHARACTERS)
+    share = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, passes)))
+    return reduce(DataFrame.union, (_find(documents, benchmark.where(share == i)) for i in range(max(1, passes))))
+
+
+def _find(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     schema = "doc_id long, item_id long, start_word long, cosine double, shared double"
-    benchmark = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
-    passages = Passages([(r.item_id, r.text) for r in benchmark.distinct().orderBy("item_id", "text").toLocalIterator()])
+    passages = Passages([(r.item_id, r.text) for r in benchmark.orderBy("item_id", "text").toLocalIterator()])
     if not passages.ids:
         return documents.sparkSession.createDataFrame([], schema)
     weights = word_weights(documents, passages)
-    basis = latent_space(benchmark, passages, weights)
-    size = len(passages.vocabulary)
-    place = np.vstack([basis * weights[:size, None], np.zeros(basis.shape[1])]).astype(np.float32)
-    item_of, coded = zip(*((i, passages.codes(w[a:b])) for i, w in enumerate(passages.words) for a, b in cut(len(w))), strict=True)
-    held = np.array([held_in_full(c, basis, weights) for c in coded])
-    latent, exact = np.flatnonzero(held), np.flatnonzero(~held)
-    targets = np.stack([place[coded[i]].sum(0) / max(1e-9, np.linalg.norm(weights[coded[i]])) for i in latent]).T if len(latent) else None
-    index = WordIndex([coded[i] for i in exact], weights) if len(exact) else None
+    spaces = latent_spaces(benchmark, passages, weights)
     words = [w.tolist() for w in passages.words]
 
     def confirm(item: int, around: list) -> float | None:
@@ -223,21 +209,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 stop = np.minimum(start + WINDOW, rows[owner + 1])
                 squares = weights[codes] ** 2
                 total = np.concatenate([[0], np.cumsum(squares)])
-                known = np.concatenate([[0], np.cumsum(np.where(codes < size, squares, 0))])
                 norm = np.maximum(total[stop] - total[start], 1e-9)
-                # A window with little weight in benchmark words lies far from every passage.
-                near = np.flatnonzero(known[stop] - known[start] >= MIN_COSINE**2 * norm)
-
-                def candidates() -> Iterator[tuple[int, int, float]]:
-                    for w in near.tolist() if targets is not None else []:
-                        cosines = (place[codes[start[w]: stop[w]]].sum(0) @ targets) / np.sqrt(norm[w])
-                        for at in np.flatnonzero(cosines >= MIN_COSINE).tolist():
-                            yield w, item_of[latent[at]], float(cosines[at])
-                    if index and len(near):
-                        for w, at, cosine in index.near(codes, rows, owner, start, norm, near):
-                            yield w, item_of[exact[at]], cosine
-
-                for w, item, cosine in candidates():
+                candidates = ((w, items[at], cosine) for space, items in spaces for w, at, cosine in space.near(codes, squares, start, stop, norm))
+                for w, item, cosine in candidates:
                     row, margin = int(owner[w]), len(words[item])
                     key = (first_row + row, item)
                     if key in found and cosine <= found[key][1]:

@@ -3,7 +3,7 @@
 Addresses and numbers of known form are the seeds. The two words before each seed are a
 lexical pattern; a pattern that mostly precedes one kind of personal data is trusted, and what
 else it precedes joins the known identifiers. These in turn support further patterns. The
-graph between patterns and identifiers is scored for a fixed number of rounds.
+graph between patterns and identifiers is scored until no identifier changes.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: What an identifier of unknown form may look like.
 IDENTIFIER = r"(?<![^\s(\[<\"':])(?:[^\s@]{1,64}@[^\s@]{1,255}|[+(]?[0-9][0-9\x20().-]{5,30}[0-9])(?![0-9A-Za-z])"
 
-ROUNDS = 3
 MIN_SUPPORT = 5
 MIN_CONFIDENCE = 0.8
 
@@ -69,11 +68,14 @@ def discovered_spans(documents: DataFrame) -> DataFrame:
                 F.get(exact_spans(F.col("m.found")), F.lit(0))["rank"].alias("rank")), "personal-data")
     uses = mentions.where("pattern <> ''").groupBy("pattern", "value").agg(F.min("rank").alias("rank"))
     known = uses.where("rank is not null").groupBy("value").agg(F.min("rank").alias("known"))
-    for _ in range(ROUNDS):
+    state, settled = None, False
+    while not settled:  # identifiers only join, and their kinds only fall in rank, so this ends
         trusted = _trusted_patterns(uses, known)
         scores = (uses.join(trusted, "pattern").groupBy("value", "kind").agg(F.max("confidence").alias("confidence"))
                   .groupBy("value").agg(F.max_by("kind", "confidence").alias("known")))
         known, _ = store(known.union(scores).groupBy("value").agg(F.min("known").alias("known")), "personal-data")
+        before, state = state, known.agg(F.count("*"), F.sum("known")).first()
+        settled = state == before
     return (mentions.where("rank is null").join(_trusted_patterns(uses, known), "pattern").groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.struct(F.col("start"), F.col("kind").alias("rank"), F.col("end")))).alias("added")))
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from relaylog.llm import decontamination, secrets
 
 
@@ -48,6 +50,31 @@ def test_finds_passages_and_leaves_clean_texts(spark, make_documents, odd_texts)
     assert decontamination.find_contamination(documents.limit(0), benchmark).count() == 0
 
 
+def test_every_passage_of_a_large_benchmark_lies_in_its_space(spark, make_documents):
+    rng = random.Random(12)
+    items = [" ".join(f"w{int(9000 * rng.random() ** 2)}" for _ in range(rng.randrange(1, 300))) for _ in range(700)]
+    rows = list(enumerate([*items, items[0].upper()]))
+    passages = decontamination.Passages(rows)
+    weights = decontamination.word_weights(make_documents(items[:100]), passages)
+    spaces = decontamination.latent_spaces(spark.createDataFrame(rows, "item_id long, text string"), passages, weights)
+    assert len(spaces) > 3 and {i for _, owners in spaces for i in owners} == set(range(701))
+    parts = {g: [p for _, p in passages.parts if passages.space_of[p.tobytes()] == g] for g in range(len(spaces))}
+    for g, (space, _) in enumerate(spaces):
+        for target, part in zip(space.targets.T, parts[g], strict=True):
+            codes, times = np.unique(passages.codes(part), return_counts=True)
+            whole = np.sum((times * weights[codes]) ** 2) / np.sum(times * weights[codes] ** 2)
+            assert abs(np.sum(target**2) - whole) < 1e-3
+
+
+def test_a_benchmark_may_take_several_passes(spark, make_documents, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_CHARACTERS", 1500)
+    rng = random.Random(13)
+    items = [" ".join(f"w{rng.randrange(3000)}" for _ in range(30)) for _ in range(40)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = decontamination.find_contamination(make_documents([f"before {item} after" for item in items]), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in rows) == [(i, i) for i in range(40)]
+
+
 def test_finds_every_copy_of_a_large_benchmark(spark, make_documents):
     rng = random.Random(9)
     sentence = lambda n: " ".join(rng.choice(["the", "of", "and"]) if rng.random() < 0.4 else f"w{int(9000 * rng.random() ** 2)}" for _ in range(n))
