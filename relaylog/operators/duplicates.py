@@ -67,6 +67,20 @@ def duplicate_content(messages: DataFrame, buckets: int = DEFAULT_SALT_BUCKETS)
     return salted_semi_join(keyed, duplicate_groups(candidates), "_group", buckets).drop("_group")
 
 
+def _record_uuid():
+    return F.when(F.col("uuid").isNull(), F.lit("unknown-uuid")).otherwise(strip_ws("uuid"))
+
+
+def records_per_content(messages: DataFrame) -> DataFrame:
+    """Per content held by two or more cleaned rows, how many of them ``duplicate_records`` keeps.
+
+    One aggregate on the content's hash, so no text is moved.
+    """
+    kept = (_record_uuid() != "") & strip_ws("direction").isin(*DIRECTIONS)
+    return (content_candidates(messages).select(content_key().alias("_group"), kept.alias("_kept")).groupBy("_group")
+            .agg(F.count(F.lit(1)).alias("group_size"), F.count_if("_kept").alias("records")).where("group_size > 1"))
+
+
 def duplicate_records(duplicates: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """Shape duplicate rows into records; returns (kept, rejected).
 
@@ -79,7 +93,7 @@ def duplicate_records(duplicates: DataFrame, as_of: dt.datetime) -> tuple[DataFr
         F.coalesce(F.col("id"), F.lit(0).cast("bigint")).alias("id"),
         strip_ws("content").alias("content"),
         F.coalesce(read_time("inserted_at"), ntz(as_of)).alias("inserted_at"),
-        F.when(F.col("uuid").isNull(), F.lit("unknown-uuid")).otherwise(strip_ws("uuid")).alias("uuid"),
+        _record_uuid().alias("uuid"),
         F.when(F.col("direction").isNull(), F.lit("unknown")).otherwise(strip_ws("direction")).alias("direction"),
         F.lit(None).cast("string").alias("duplicate_group"),
     )
@@ -196,14 +210,14 @@ def duplicate_time_window(messages: DataFrame, window_seconds: int = 60) -> Data
     ).where(F.col("_kind") != 0)
     edge_count = F.when(F.col("_kind") == 1, F.col("_upto")).otherwise(F.col("_in_cell") - F.col("_upto"))
     edges = ranked.groupBy("_group", "_us").agg(F.sum(edge_count).alias("_edges"))
-    counted = (
-        rows.join(whole, on=["_group", "_sec"], how="inner")
-        .join(edges, on=["_group", "_us"], how="left")
-        .withColumn("_copies", F.col("_whole") + F.coalesce(F.col("_edges"), F.lit(0)) - 1)
-    )
-    return counted.where(F.col("_copies") > 0).select(
-        "id", "uuid", "content", "inserted_at", F.col("_copies").cast("bigint").alias("window_copies")
+    # Every time has its edge parts. Texts are joined once, to the times that have copies.
+    copies = (
+        edges.withColumn("_sec", F.floor(F.col("_us") / F.lit(1_000_000)).cast("bigint"))
+        .join(whole, on=["_group", "_sec"])
+        .select("_group", "_us", (F.col("_whole") + F.col("_edges") - 1).cast("bigint").alias("window_copies"))
+        .where("window_copies > 0")
     )
+    return rows.join(copies, on=["_group", "_us"]).select("id", "uuid", "content", "inserted_at", "window_copies")
 
 
 def duplicate_key_clusters(messages: DataFrame, updates: DataFrame | None = None) -> DataFrame:

@@ -85,10 +85,12 @@ def messages_without_status_rows(messages_clean: DataFrame, statuses_clean: Data
 
 
 def quality_counters(messages: DataFrame, statuses: DataFrame, as_of: dt.datetime,
-                     duplicates: DataFrame | None = None, cleaned: bool = False, only: tuple[str, ...] = COUNTERS) -> DataFrame:
+                     duplicates: DataFrame | None = None, cleaned: bool = False, only: tuple[str, ...] = COUNTERS,
+                     duplicate_groups: DataFrame | None = None) -> DataFrame:
     """One row with the report counters named in ``only`` over the cleaned feeds.
 
-    A feed is read, and messages are joined to statuses, only for counters that need it.
+    A feed is read, and messages are joined to statuses, only for counters that need it. Duplicates come
+    as rows, or as groups with their number of ``records``.
     """
     m = messages if cleaned else clean_messages(messages)
     s = statuses if cleaned else clean_statuses(statuses)
@@ -101,6 +103,8 @@ def quality_counters(messages: DataFrame, statuses: DataFrame, as_of: dt.datetim
         parts.append(_one_row(messages_without_status_rows(m, s), messages_without_status="count(1)"))
     if duplicates is not None:
         parts.append(_one_row(duplicates, duplicates_found="count(1)"))
+    if duplicate_groups is not None:
+        parts.append(_one_row(duplicate_groups, duplicates_found="coalesce(sum(records), 0)"))
     return _sum_rows(parts).select(*only)
 
 

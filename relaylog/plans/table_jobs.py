@@ -30,7 +30,7 @@ from relaylog.plans import bucketed_view, incremental, period_summaries, pipelin
 from relaylog.schemas import STATUS_TIME_COLUMNS
 from relaylog.session import scratch_path
 from relaylog.sources import catalog, jsonl
-from relaylog.streaming import alerts, jobs
+from relaylog.streaming import alerts, jobs, replies
 from relaylog.sources.tables import read_message_updates, read_messages, read_quality_rules, read_statuses
 
 # Run time used when a job is asked for a reproducible report.
@@ -152,8 +152,8 @@ def quality_checks(spark, root):
 def quality_report(spark, root):
     """The one-row quality report with counters, checks and the run time."""
     m, s = _m(spark, root), _s(spark, root)
-    repeated, _rejected = duplicates.duplicate_records(duplicates.duplicate_content(m), DEFAULT_AS_OF)
-    return quality.quality_report(quality.quality_counters(m, s, DEFAULT_AS_OF, duplicates=repeated), DEFAULT_AS_OF)
+    groups = duplicates.records_per_content(m)
+    return quality.quality_report(quality.quality_counters(m, s, DEFAULT_AS_OF, duplicate_groups=groups), DEFAULT_AS_OF)
 
 
 def quality_summary(spark, root):
@@ -459,10 +459,10 @@ def message_tracking_stream(spark, root):
 
 def status_dedup_stream(spark, root):
     """Streams the log through id dedup and returns the rows passed on."""
-    out = scratch_path(spark, "dedup_stream_out")
-    q = jobs.start_status_dedup(jobs.status_stream(spark, root, "statuses.parquet"), out, scratch_path(spark, "dedup_stream"))
-    jobs.run_to_end(q)
-    return spark.read.parquet(out).select(*_s(spark, root).columns)
+    ns = fresh_namespace("dedup_stream")
+    jobs.run_to_end(jobs.start_status_dedup(
+        jobs.status_stream(spark, root, "statuses.parquet"), ns, "status_events", scratch_path(spark, "dedup_stream")))
+    return jobs.read_latest(spark, ns, "status_events", "id")
 
 
 def hourly_status_counts_stream(spark, root):
@@ -591,6 +591,14 @@ def undelivered_alerts_stream(spark, root):
     return alerts.read_undelivered(spark, ns, "delivery_times", DEFAULT_AS_OF)
 
 
+def reply_match_stream(spark, root):
+    """Streams messages and returns each reply with the message that prompted it, at most 24 hours before."""
+    ns = fresh_namespace("reply_stream")
+    jobs.run_to_end(replies.start_reply_matching(
+        jobs.message_stream(spark, root, "messages.parquet"), ns, scratch_path(spark, "reply_stream"), DEFAULT_AS_OF))
+    return replies.read_reply_matches(spark, ns)
+
+
 def frequent_contact_journeys(spark, root):
     """Sequences of read and unread messages that at least 30% of the contacts go through."""
     return journeys.frequent_journeys(_m(spark, root), _s(spark, root), 0.3)

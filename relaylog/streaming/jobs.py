@@ -154,16 +154,23 @@ def read_tracked_view(spark: SparkSession, namespace: str, table: str) -> DataFr
     return _tracked(catalog.read_table(spark, namespace, table)).drop(EPOCH, WRITTEN)
 
 
-def start_status_dedup(statuses: DataFrame, output_path: str, checkpoint: str,
+def start_status_dedup(statuses: DataFrame, namespace: str, table: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
-    """Pass each status id on once; the seen ids are streaming state in the checkpoint.
+    """Pass each status id on once: the first row with that id, by the order of files and of rows in them.
 
-    The file sink commits each micro-batch exactly once, so a restart neither
-    repeats nor loses rows.
+    ``statuses`` is a stream of Parquet files. The state keeps the first row of each id, whichever
+    task reads it first, and the time of the micro-batch that brought it. Only ids new in a
+    micro-batch are written; ``read_latest`` returns them, without the rows of a stopped write.
     """
-    writer = statuses.dropDuplicates(["id"]).writeStream.format("parquet").outputMode("append")
-    writer = writer.option("checkpointLocation", checkpoint).option("path", output_path)
-    return _trigger(writer, available_now).start()
+    place = F.struct("_batch", "_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+    placed = statuses.withColumn("_batch", F.current_timestamp()).select("*", place.alias("_place"))
+    firsts = placed.groupBy("id").agg(
+        F.min_by(F.struct(*STATUS_SCHEMA.fieldNames()), "_place").alias("row"), F.min("_batch").alias("first_batch"), F.max("_batch").alias("last_batch"))
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        append_changes(batch.where("first_batch = last_batch").select("row.*"), namespace, table, epoch)
+
+    return start(firsts.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now)
 
 
 def hourly_status_counts(statuses: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from relaylog.functions.times import read_time
@@ -191,3 +193,10 @@ def test_double_send_window_with_a_bulk_send(spark):
     got = {r["id"]: r["window_copies"] for r in duplicates.duplicate_time_window(df).collect()}
     assert got == expected
     assert got[1001] == 3 and got[1000] == 1 and 2000 not in got
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_records_per_content_adds_up_to_the_duplicate_records(spark, data_dir, folder):
+    messages = read_messages(spark, f"{data_dir}/{folder}")
+    kept, _ = duplicates.duplicate_records(duplicates.duplicate_content(messages), dt.datetime(2024, 6, 1))
+    assert duplicates.records_per_content(messages).agg(F.sum("records")).first()[0] == kept.count() > 0

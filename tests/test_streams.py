@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from relaylog.operators import rollup, unify, versions
 from relaylog.plans import incremental
+from relaylog.schemas import MESSAGE_SCHEMA, STATUS_SCHEMA
 from relaylog.sources import catalog
 from relaylog.sources.tables import read_message_updates, read_messages, read_statuses
-from relaylog.streaming import jobs
+from relaylog.streaming import jobs, replies
 from tests.conftest import normalized
 
 
@@ -89,14 +91,46 @@ def test_replayed_batch_takes_the_place_of_its_first_write(spark, tmp_dir):
 
 
 def test_status_dedup_stream_restart(spark, sf001, chunks, tmp_dir):
-    feed, ckpt, out = (os.path.join(tmp_dir, x) for x in ("feed", "ckpt", "out"))
-    _feed(chunks["statuses"], feed, 1)
-    jobs.run_to_end(jobs.start_status_dedup(jobs.status_stream(spark, feed, max_files_per_trigger=1), out, ckpt))
-    _feed(chunks["statuses"], feed, 4)
-    jobs.run_to_end(jobs.start_status_dedup(jobs.status_stream(spark, feed, max_files_per_trigger=1), out, ckpt))
-    got = spark.read.parquet(out)
-    assert got.count() == got.select("id").distinct().count()
-    assert got.select("id").distinct().count() == read_statuses(spark, sf001).select("id").distinct().count()
+    ns, feed, ckpt = f"t_{uuid.uuid4().hex[:8]}", os.path.join(tmp_dir, "feed"), os.path.join(tmp_dir, "ckpt")
+    for files in (1, 4):
+        _feed(chunks["statuses"], feed, files)
+        jobs.run_to_end(jobs.start_status_dedup(jobs.status_stream(spark, feed, max_files_per_trigger=2), ns, "events", ckpt))
+    ids = [r.id for r in catalog.read_table(spark, ns, "events").collect()]
+    assert len(ids) == len(set(ids)) == read_statuses(spark, sf001).select("id").distinct().count()
+
+
+def test_status_dedup_keeps_the_first_row(spark, tmp_dir):
+    """An early small file and a late large one, read in one micro-batch. The events are made up for the test."""
+    ns, feed = f"t_{uuid.uuid4().hex[:8]}", os.path.join(tmp_dir, "feed")
+    fields = ", ".join(f"CAST({'id' if f.name == 'id' else 'NULL'} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in STATUS_SCHEMA if f.name != "status")
+    for status, rows in (("sent", 100), ("read", 50_000)):
+        spark.range(rows).selectExpr(fields.split(", ")[0], f"'{status}' AS status", *fields.split(", ")[1:]).coalesce(1).write.mode("append").parquet(feed)
+    jobs.run_to_end(jobs.start_status_dedup(jobs.status_stream(spark, feed), ns, "events", os.path.join(tmp_dir, "ckpt")))
+    found = jobs.read_latest(spark, ns, "events", "id")
+    assert found.count() == 50_000 and found.where("status = 'sent'").count() == found.where("id < 100 and status = 'sent'").count() == 100
+
+
+def test_replies_over_several_batches(spark, tmp_dir):
+    """Prompts that arrive late, a restart, and old messages that are forgotten. The messages are made up for the test."""
+    ns, feed, ckpt = f"t_{uuid.uuid4().hex[:8]}", os.path.join(tmp_dir, "feed"), os.path.join(tmp_dir, "ckpt")
+    as_of = dt.datetime(2024, 6, 1)
+
+    def arrive(*rows):
+        values = [{"id": i, "uuid": f"u{i}", "direction": d, "masked_author": "c" if d == "inbound" else "line",
+                   "masked_addressees": "c" if d == "outbound" else "line", "inserted_at": t} for i, d, t in rows]
+        spark.createDataFrame([tuple(v.get(f.name) for f in MESSAGE_SCHEMA) for v in values], MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+        jobs.run_to_end(replies.start_reply_matching(jobs.message_stream(spark, feed), ns, ckpt, as_of))
+        return {(r.id, r.prompt_id, r.gap_seconds) for r in replies.read_reply_matches(spark, ns).collect()}
+
+    first = arrive((1, "outbound", "2024-03-01 10:00:00"), (2, "inbound", "2024-03-02 10:00:00"), (3, "inbound", "2024-03-02 10:00:01"))
+    assert first == {(2, 1, 86400.0)}
+    second = arrive((4, "outbound", "2024-03-02 09:00:00"), (5, "inbound", "2024-03-08 12:00:00"))
+    assert second == {(2, 4, 3600.0), (3, 4, 3601.0)}
+    third = arrive((6, "outbound", "2024-03-20 12:00:00"), (7, "inbound", "2024-03-20 12:00:00"), (8, "outbound", "2024-03-08 11:00:00"))
+    assert third == second | {(5, 8, 3600.0), (7, 6, 0.0)}
+    # Both are over a week older than what came before, so the reply stays without its prompt.
+    assert arrive((9, "outbound", "2024-03-09 11:00:00"), (10, "inbound", "2024-03-09 12:00:00")) == third
+    assert {r.id for r in catalog.read_table(spark, ns, replies.OPEN).collect()} == {6, 7}
 
 
 def test_hourly_counts_stream_restart(spark, sf001, chunks, tmp_dir):
