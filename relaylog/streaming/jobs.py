@@ -19,7 +19,7 @@ from relaylog.sources import catalog
 
 def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files in ``folder``, oldest first, with a declared schema."""
+    """A stream of the Parquet files in ``folder`` (a path or pattern), oldest first, with a declared schema."""
     reader = spark.readStream.schema(schema).option("latestFirst", False)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -28,6 +28,11 @@ def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
     return reader.parquet(folder)
 
 
+def stored(root: str, name: str) -> str:
+    """Where to stream a stored table from: a pattern, as it may be one file or a folder of files."""
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
+
+
 def status_stream(spark, folder, file_glob=None, max_files_per_trigger=None) -> DataFrame:
     return read_stream(spark, folder, STATUS_SCHEMA, file_glob, max_files_per_trigger)
 

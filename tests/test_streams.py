@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from relaylog.operators import rollup, unify, versions
-from relaylog.plans import incremental
+from relaylog.plans import incremental, table_jobs
 from relaylog.schemas import MESSAGE_SCHEMA, STATUS_SCHEMA
 from relaylog.sources import catalog
 from relaylog.sources.tables import read_message_updates, read_messages, read_statuses
@@ -172,3 +172,22 @@ def test_compaction_keeps_latest_rows(spark, tmp_dir):
     after = sorted(tuple(r) for r in jobs.read_latest(spark, ns, "t", "k").collect())
     assert before == after == [("a", 10), ("b", 2)]
     assert catalog.read_table(spark, ns, "t").count() == 2
+
+
+@pytest.fixture(scope="module")
+def table_folders(spark, data_dir, tmp_path_factory):
+    """The smallest tables, each stored as a folder of files."""
+    root = str(tmp_path_factory.mktemp("folders"))
+    for name in ("messages", "statuses", "message_updates", "quality_rules"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").coalesce(1).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+@pytest.mark.parametrize("job", [
+    table_jobs.hourly_status_counts_stream,
+    table_jobs.message_tracking_stream,
+    table_jobs.message_updates_stream,
+])
+def test_streams_of_tables_stored_as_folders(spark, data_dir, table_folders, job):
+    expected = job(spark, f"{data_dir}/sf0.001").collect()
+    assert expected and normalized(job(spark, table_folders).collect()) == normalized(expected)
