@@ -187,6 +187,7 @@ def table_folders(spark, data_dir, tmp_path_factory):
     table_jobs.hourly_status_counts_stream,
     table_jobs.message_tracking_stream,
     table_jobs.message_updates_stream,
+    table_jobs.reply_match_stream,
 ])
 def test_streams_of_tables_stored_as_folders(spark, data_dir, table_folders, job):
     expected = job(spark, f"{data_dir}/sf0.001").collect()
