@@ -190,6 +190,7 @@ def table_folders(spark, data_dir, tmp_path_factory):
     table_jobs.reply_match_stream,
     table_jobs.status_dedup_stream,
     table_jobs.status_rollup_stream,
+    table_jobs.undelivered_alerts_stream,
 ])
 def test_streams_of_tables_stored_as_folders(spark, data_dir, table_folders, job):
     expected = job(spark, f"{data_dir}/sf0.001").collect()
