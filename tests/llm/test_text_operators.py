@@ -24,6 +24,7 @@ def test_packing_round_trip(make_documents, odd_texts):
     for r in rows:
         ids = whole[r.doc_id][r.start: r.start + r.length]
         assert zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)) == r.ids_crc32 and r.doc_tokens == len(whole[r.doc_id])
+        assert r.ids == ids
         by_doc[r.doc_id].append((r.start, r.length))
         by_sequence[r.sequence_id].append((r.offset, r.length))
     assert {d: len(w) for d, w in enumerate(whole)} == {d: sum(n for _, n in p) for d, p in by_doc.items()}
