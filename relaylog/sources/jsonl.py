@@ -12,11 +12,12 @@ from pyspark.sql import types as T
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def write_jsonl(df: DataFrame, path: str) -> int:
+def write_jsonl(df: DataFrame, path: str, compression: str = "none") -> int:
     """Replace the folder ``path`` with ``df`` as JSON Lines; returns the objects written.
 
     Nulls are written as ``null`` rather than dropped, and times keep six
-    fractional digits. An empty ``df`` still replaces earlier files.
+    fractional digits. An empty ``df`` still replaces earlier files. As every object
+    repeats all its keys, files with ``compression`` "gzip" are far smaller.
     """
     obs = Observation(f"objects_{uuid.uuid4().hex}")
     (
@@ -25,6 +26,7 @@ def write_jsonl(df: DataFrame, path: str) -> int:
         .option("ignoreNullFields", False)
         .option("timestampNTZFormat", TIME_FORMAT)
         .option("timestampFormat", TIME_FORMAT)
+        .option("compression", compression)
         .json(path)
     )
     return int(obs.get["rows"])

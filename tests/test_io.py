@@ -169,3 +169,14 @@ def test_a_stop_between_derived_tables_really_stops(spark, odd_dir, tmp_dir):
         pipeline.daily_etl_run(m, s, AS_OF, ns, tmp_dir, on_table_written=stop)
     assert catalog.table_exists(spark, ns, "message_status_flat")
     assert not catalog.table_exists(spark, ns, "unified_messages")
+
+
+def test_compressed_jsonl_is_small_and_reads_back(spark, tmp_dir):
+    rows = spark.range(2000).selectExpr("id", *(f"CAST(NULL AS STRING) AS an_empty_column_{i}" for i in range(20))).coalesce(1)
+    sizes = {}
+    for compression in ("none", "gzip"):
+        path = os.path.join(tmp_dir, compression)
+        assert jsonl.write_jsonl(rows, path, compression) == 2000
+        sizes[compression] = sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path))
+    assert sizes["gzip"] * 5 < sizes["none"]
+    assert {r.id for r in jsonl.read_jsonl_as_text(spark, path, rows.columns).collect()} == {str(i) for i in range(2000)}
