@@ -116,8 +116,8 @@ def export_results(results: TransformResults, out_dir: str) -> dict[str, int]:
     """
     base = out_dir.rstrip("/")
     return {
-        "unified_messages": jsonl.write_jsonl(results.unified_messages, f"{base}/unified_messages"),
-        "duplicates": jsonl.write_jsonl(results.duplicates, f"{base}/duplicates"),
+        "unified_messages": jsonl.write_jsonl(results.unified_messages, f"{base}/unified_messages", "gzip"),
+        "duplicates": jsonl.write_jsonl(results.duplicates, f"{base}/duplicates", "gzip"),
         "quality_report": jsonl.write_json_document(results.quality_report, f"{base}/quality_report"),
     }
 

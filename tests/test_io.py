@@ -180,3 +180,12 @@ def test_compressed_jsonl_is_small_and_reads_back(spark, tmp_dir):
         sizes[compression] = sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path))
     assert sizes["gzip"] * 5 < sizes["none"]
     assert {r.id for r in jsonl.read_jsonl_as_text(spark, path, rows.columns).collect()} == {str(i) for i in range(2000)}
+
+
+def test_exported_tables_are_compressed(spark, tmp_dir):
+    rows = spark.range(3).toDF("id")
+    results = pipeline.TransformResults(rows, rows, rows, rows, rows)
+    pipeline.export_results(results, tmp_dir)
+    for name in ("unified_messages", "duplicates"):
+        parts = [f for f in os.listdir(os.path.join(tmp_dir, name)) if f.startswith("part-")]
+        assert parts and all(f.endswith(".json.gz") for f in parts)
