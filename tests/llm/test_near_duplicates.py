@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 
 from relaylog.llm import near_duplicates
 from relaylog.llm.components import components
+from relaylog.llm.storage import store
 
 
 def plain_set(text, size=4):
@@ -92,3 +94,33 @@ def test_components_of_chains_and_stars(spark):
     star = [(5, i) for i in range(1000, 1300)] + [(1299, 7), (7, 7), (900, 900)]
     found = {r.node: r.component for r in components(spark.createDataFrame(chain + star, "a long, b long")).collect()}
     assert found == {**{i: 100 for i in range(101, 161)}, **{i: 5 for i in [7, *range(1000, 1300)]}}
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    names = lambda: set(re.findall(r"shuffle_\d+_\d+_\d+\.data", disk.getAllFiles().mkString(" ")))
+    before = names()
+    store(spark.range(1000).repartition(7, "id"), "shuffled")
+    for _ in range(50):
+        if not names() - before:
+            return
+        time.sleep(0.1)
+    pytest.fail("shuffle files stay")
+
+
+def test_a_pass_moves_no_more_text_than_there_is(monkeypatch, make_documents):
+    rng, moved, compare = random.Random(4), [], near_duplicates.Workspace.store
+    words = [f"w{i}" for i in range(60)]
+    texts = [edited(rng, words, 0.03) for _ in range(200)]
+
+    def stored(self, table, purpose):
+        if purpose == "near-duplicate-links":
+            moved.append(purpose)
+        return compare(self, table, purpose)
+
+    monkeypatch.setattr(near_duplicates.Workspace, "store", stored)
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 70)
+    monkeypatch.setattr(near_duplicates, "PASS_SHINGLES", 1)
+    found = near_duplicates.link_documents(make_documents(texts)).collect()
+    assert sorted(tuple(r) for r in found) == plain_components(texts)
+    assert len(moved) >= 3
