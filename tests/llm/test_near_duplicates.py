@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from relaylog.llm import near_duplicates
@@ -124,3 +126,19 @@ def test_a_pass_moves_no_more_text_than_there_is(monkeypatch, make_documents):
     found = near_duplicates.link_documents(make_documents(texts)).collect()
     assert sorted(tuple(r) for r in found) == plain_components(texts)
     assert len(moved) >= 3
+
+
+def test_large_blocks_need_little_memory():
+    """Two sides of a cluster with 1000 short texts each."""
+    rng, words = random.Random(6), [f"w{i}" for i in range(40)]
+    texts = pa.array([edited(rng, words, 0.02) for _ in range(2000)])
+    keys = [near_duplicates.set_key(s) for s in near_duplicates.shingle_sets(texts)]
+    same, count = pa.array([1] * 2000), pa.array(range(2000))
+    batch = pa.RecordBatch.from_arrays([same, count, same, pa.array([True] * 2000), pa.array([-1, 1] * 1000), pa.array(keys), texts],
+                                       ["block", "node", "copies", "native", "side", "set_key", "text"])
+    tracemalloc.start()
+    try:
+        linked = sum(b.num_rows for b in near_duplicates.compare_blocks(iter([batch]), 4, 85))
+        assert linked > 1000 and tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
