@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 WRITE_MODES = ("replace", "append")
+#: Message and status uuids are long hexadecimal texts, which Parquet's default codec hardly shortens.
+COMPRESSION = "zstd"
 
 
 def check_mode(mode: str) -> None:
@@ -49,10 +51,10 @@ def write_table(df: DataFrame, namespace: str, table: str, mode: str = "replace"
     rows = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if mode == "append" and table_exists(spark, namespace, table):
         spark.catalog.refreshTable(qualified(namespace, table))
-        rows.write.mode("append").format("parquet").saveAsTable(qualified(namespace, table))
+        rows.write.mode("append").format("parquet").option("compression", COMPRESSION).saveAsTable(qualified(namespace, table))
     else:
         folder = f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/{table}__{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=COMPRESSION)
         _point_to(spark, namespace, table, folder, df.schema)
     return int(obs.get["rows"])
 
@@ -72,7 +74,7 @@ def _point_to(spark: SparkSession, namespace: str, table: str, folder: str, sche
         spark.catalog.refreshTable(name)
     else:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, path=folder, source="parquet", schema=schema)
+        spark.catalog.createTable(name, path=folder, source="parquet", schema=schema, compression=COMPRESSION)
     folders = _written.setdefault((namespace, table), [])
     folders.append(folder)
     while len(folders) > KEPT_VERSIONS + 1:

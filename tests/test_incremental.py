@@ -97,3 +97,11 @@ def test_merge_stopped_before_its_marker_counts_once(spark, odd_dir, monkeypatch
     assert incremental.merge_status_batch(spark, ns, "state", statuses, "all")
     expected = normalized(rollup.message_status_flat(statuses).collect())
     assert normalized(incremental.stored_rollup(spark, ns, "state").collect()) == expected
+
+
+def test_stored_files_are_compressed_well(spark):
+    ns = f"t_{uuid.uuid4().hex[:8]}"
+    for mode in ("replace", "append"):
+        catalog.write_table(spark.range(5), ns, "t", mode)
+        assert all(f.endswith(".zstd.parquet") for f in catalog.read_table(spark, ns, "t").inputFiles())
+    assert catalog.read_table(spark, ns, "t").count() == 10

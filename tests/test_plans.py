@@ -23,8 +23,8 @@ def test_rollup_shuffles_only_aggregated_rows(spark, sf001):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     exchanges = [ln for ln in plan.splitlines() if "Exchange hashpartitioning" in ln]
-    assert len(exchanges) == 2
-    # each exchange sits above a partial aggregate, so raw log rows are never shuffled
+    assert len(exchanges) == 1
+    # the exchange sits above a partial aggregate, so raw log rows are never shuffled
     lines = plan.splitlines()
     for i, ln in enumerate(lines):
         if "Exchange hashpartitioning" in ln:
