@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaylog.functions.times import read_time
-from relaylog.operators.rollup import merge_states, rollup_state, state_to_flat
+from relaylog.operators.rollup import merge_states, pack_state, rollup_state, state_to_flat, unpack_state
 from relaylog.operators.versions import SOURCE, build_history, merge_history, newest_ranked, version_rows
 from relaylog.schemas import MESSAGE_COLUMNS
 from relaylog.sources import catalog
@@ -34,12 +34,16 @@ def arrival_batch(col: str = "inserted_at") -> F.Column:
     return F.coalesce(F.date_format(read_time(col), "yyyy-MM-dd"), F.lit(FIRST_BATCH))
 
 
-def _state_rows(stored: DataFrame) -> DataFrame:
-    """The partial rollups of finished merges. Their ids are few: a compaction leaves one."""
+def _state(stored: DataFrame) -> DataFrame:
+    """The rollup of all finished merges. Their ids are few: a compaction leaves one.
+
+    A single merge has one row per message already, so its rows are not moved again.
+    """
     markers = stored.where(F.col(BATCH_COLUMN).isNotNull()).select(MERGE_COLUMN).distinct()
     finished = [r[MERGE_COLUMN] for r in markers.collect()]
     rows = stored.where(F.col("message_uuid").isNotNull() & F.col(MERGE_COLUMN).isin(finished))
-    return rows.drop(BATCH_COLUMN, MERGE_COLUMN)
+    state = unpack_state(rows.drop(BATCH_COLUMN, MERGE_COLUMN))
+    return merge_states(state) if len(finished) > 1 else state
 
 
 def merged_batches(spark: SparkSession, namespace: str, table: str) -> DataFrame:
@@ -62,7 +66,7 @@ def merge_status_batch(spark: SparkSession, namespace: str, table: str, batch: D
             if stored.where(F.col(BATCH_COLUMN) == F.lit(batch_id)).limit(1).count() > 0:
                 return False
     merge_id = uuid.uuid4().hex
-    rows = rollup_state(batch).selectExpr("*", f"CAST(NULL AS STRING) AS `{BATCH_COLUMN}`", f"'{merge_id}' AS `{MERGE_COLUMN}`")
+    rows = pack_state(rollup_state(batch)).selectExpr("*", f"CAST(NULL AS STRING) AS `{BATCH_COLUMN}`", f"'{merge_id}' AS `{MERGE_COLUMN}`")
     catalog.write_table(rows, namespace, table, "append")
     values = {BATCH_COLUMN: f"'{batch_id}'", MERGE_COLUMN: f"'{merge_id}'"}
     marker = spark.range(1).selectExpr(
@@ -75,14 +79,14 @@ def merge_status_batch(spark: SparkSession, namespace: str, table: str, batch: D
 def compact_rollup(spark: SparkSession, namespace: str, table: str) -> int:
     """Fold the stored partial rollups into one row per message, keeping the batch markers."""
     stored = catalog.read_table(spark, namespace, table)
-    state = merge_states(_state_rows(stored)).withColumn(BATCH_COLUMN, F.lit(None).cast("string"))
+    state = pack_state(_state(stored)).withColumn(BATCH_COLUMN, F.lit(None).cast("string"))
     markers = stored.where(F.col(BATCH_COLUMN).isNotNull()).drop(MERGE_COLUMN)
     return catalog.write_table(state.unionByName(markers).withColumn(MERGE_COLUMN, F.lit(uuid.uuid4().hex)), namespace, table)
 
 
 def stored_rollup(spark: SparkSession, namespace: str, table: str) -> DataFrame:
     """The 41-column rollup held by a stored mergeable table."""
-    return state_to_flat(merge_states(_state_rows(catalog.read_table(spark, namespace, table))))
+    return state_to_flat(_state(catalog.read_table(spark, namespace, table)))
 
 
 def merge_by_arrival_day(spark: SparkSession, statuses: DataFrame, namespace: str, table: str,
@@ -91,23 +95,26 @@ def merge_by_arrival_day(spark: SparkSession, statuses: DataFrame, namespace: st
 
     The log is landed once, partitioned by arrival day, so each batch read is a
     partition scan. The list of days is calendar-sized. The stored rollup is
-    compacted every ``compact_every`` batches and after the last one.
+    compacted after the last batch, and before that whenever the batches since the
+    last compaction are ``compact_every`` at least and as many as those before it.
+    So compactions rewrite each row a few times only, however long the history is.
     """
-    statuses.withColumn("_batch", arrival_batch()).write.mode("overwrite").partitionBy("_batch").parquet(landing_path)
+    (statuses.withColumn("_batch", arrival_batch()).write.mode("overwrite").partitionBy("_batch")
+     .parquet(landing_path, compression=catalog.COMPRESSION))
     landed = spark.read.parquet(landing_path)
     days = sorted(r["_batch"] for r in landed.select("_batch").distinct().collect())
     done = set()
     if catalog.table_exists(spark, namespace, table):
         done = {r[BATCH_COLUMN] for r in merged_batches(spark, namespace, table).collect()}
-    since_compaction = 0
+    compacted, since_compaction = len(done), 0
     for day in days:
         batch = landed.where(F.col("_batch") == F.lit(day)).drop("_batch")
         if merge_status_batch(spark, namespace, table, batch, day, merged=done):
             done.add(day)
             since_compaction += 1
-        if since_compaction >= compact_every:
+        if since_compaction >= max(compact_every, compacted):
             compact_rollup(spark, namespace, table)
-            since_compaction = 0
+            compacted, since_compaction = len(done), 0
     if since_compaction:
         compact_rollup(spark, namespace, table)
     return stored_rollup(spark, namespace, table)

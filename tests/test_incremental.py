@@ -12,6 +12,7 @@ from relaylog.plans import incremental
 from relaylog.sources import catalog
 from relaylog.sources.tables import read_message_updates, read_messages, read_statuses
 from tests.conftest import normalized
+from tests.tables import statuses as small_statuses
 
 
 def test_batches_merge_to_full_rollup_and_repeat_is_noop(spark, odd_dir):
@@ -31,6 +32,7 @@ def test_batches_merge_to_full_rollup_and_repeat_is_noop(spark, odd_dir):
     assert normalized(got.collect()) == normalized(rollup.message_status_flat(statuses).collect())
     incremental.compact_rollup(spark, ns, "state")
     compacted = incremental.stored_rollup(spark, ns, "state")
+    assert "Exchange" not in compacted._jdf.queryExecution().executedPlan().toString()
     assert normalized(compacted.collect()) == normalized(rollup.message_status_flat(statuses).collect())
     assert not incremental.merge_status_batch(spark, ns, "state", groups["early"].drop("_b"), "early")
     ledger = sorted(r[0] for r in incremental.merged_batches(spark, ns, "state").collect())
@@ -44,6 +46,29 @@ def test_state_form_equals_direct_rollup(spark, odd_dir):
     assert normalized(merged.collect()) == normalized(rollup.message_status_flat(statuses).collect())
 
 
+def test_packed_state_keeps_ranks_that_differ(spark):
+    """Made-up rows: the latest event lacks fields that older ones have, and some times are null."""
+    rows = [{"id": 1, "uuid": "a", "message_uuid": "m", "status": "read", "timestamp": "2024-03-01 10:00:00", "number_id": 7},
+            {"id": 2, "uuid": "b", "message_uuid": "m", "status": "read", "timestamp": "2024-03-02 10:00:00", "message_id": 8},
+            {"id": 3, "uuid": None, "message_uuid": "m", "status": "read", "timestamp": None, "inserted_at": "2024-03-03 10:00:00"},
+            {"id": 4, "uuid": None, "message_uuid": "n", "status": "sent", "timestamp": None, "number_id": 9}]
+    state = rollup.rollup_state(small_statuses(spark, rows))
+    packed = rollup.pack_state(state)
+    assert normalized(rollup.unpack_state(packed).collect()) == normalized(state.collect())
+    found = {r.message_uuid: r for r in packed.collect()}
+    assert found["m"].read_status_message_id.rank is None and found["m"].read_status_number_id.rank.uuid == "a"
+
+
+def test_compactions_grow_rare(spark, tmp_dir, monkeypatch):
+    rows = [{"id": i, "message_uuid": f"m{i % 3}", "status": "sent", "inserted_at": f"2024-03-0{i + 1} 10:00:00"} for i in range(7)]
+    compact, calls = incremental.compact_rollup, []
+    monkeypatch.setattr(incremental, "compact_rollup", lambda *args: calls.append(args) or compact(*args))
+    statuses, ns = small_statuses(spark, rows), f"t_{uuid.uuid4().hex[:8]}"
+    got = incremental.merge_by_arrival_day(spark, statuses, ns, "state", f"{tmp_dir}/landing", compact_every=1)
+    assert normalized(got.collect()) == normalized(rollup.message_status_flat(statuses).collect())
+    assert len(calls) == 4
+
+
 def test_upsert_and_history_merge(spark, odd_dir):
     messages, updates = read_messages(spark, odd_dir), read_message_updates(spark, odd_dir)
     ns = f"t_{uuid.uuid4().hex[:8]}"
