@@ -1,7 +1,7 @@
 """Message versions: newest version per uuid, dated history, and status row repeats.
 
 A re-export carries later versions of messages. The newest version of a uuid
-is chosen by an aggregate (``max_by`` over a rank), not a window, so the
+is chosen by an aggregate (the maximum of ranked rows), not a window, so the
 choice is reduced before the shuffle.
 """
 
@@ -30,10 +30,9 @@ def newest_ranked(rows: DataFrame) -> DataFrame:
     values settle what is left.
     """
     timed = rows.where(F.col("uuid").isNotNull()).withColumn("_updated", read_time("updated_at"))
-    row = F.struct(*[F.col(c) for c in MESSAGE_COLUMNS], F.col(SOURCE))
-    rank = F.struct(F.col("_updated"), F.col(SOURCE), row)
-    return timed.groupBy("uuid").agg(F.max_by(row, rank).alias("_row")).select(
-        *[F.col(f"_row.{c}").alias(c) for c in MESSAGE_COLUMNS], F.col(f"_row.{SOURCE}").alias(SOURCE)
+    ranked = F.struct("_updated", SOURCE, *[c for c in MESSAGE_COLUMNS if c != "uuid"])
+    return timed.groupBy("uuid").agg(F.max(ranked).alias("_row")).select(
+        *[F.col(c if c == "uuid" else f"_row.{c}").alias(c) for c in (*MESSAGE_COLUMNS, SOURCE)]
     )
 
 

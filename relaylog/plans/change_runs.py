@@ -8,6 +8,9 @@ run that is already there changes nothing when it is repeated.
 
 Duplicates, the quality report and the two quality tables depend on all messages, so they are
 derived again from the stored ones.
+
+Versions, rollup and view are stored in buckets by message uuid. Only a run's new rows are
+dealt out by uuid; finding current versions, joining and reading the view move nothing.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from relaylog.operators.cleaning import conform_messages, dq_missing_required_fields
 from relaylog.operators.duplicates import dq_duplicate_messages
-from relaylog.operators.rollup import merge_states, rollup_state, state_to_flat
+from relaylog.operators.rollup import merge_states, pack_state, rollup_state, state_to_flat, unpack_state
 from relaylog.operators.unify import join_rollup
 from relaylog.operators.versions import SOURCE, newest_ranked
 from relaylog.plans.pipeline import transform_all
@@ -45,8 +48,12 @@ def _rows_of(spark: SparkSession, namespace: str, table: str, attempts: list[str
 
 def _newest_view(rows: DataFrame) -> DataFrame:
     """The row of each uuid that the latest run wrote."""
-    row = F.struct(*(F.col(c) for c in (*unified_columns(), RUN_NUMBER)))
-    return rows.groupBy("message_uuid").agg(F.max_by(row, RUN_NUMBER).alias("row")).select("row.*")
+    row = F.struct(*(c for c in (*unified_columns(), RUN_NUMBER) if c != "message_uuid"))
+    return rows.groupBy("message_uuid").agg(F.max_by(row, RUN_NUMBER).alias("row")).select("message_uuid", "row.*")
+
+
+def _merged_rollup(rows: DataFrame) -> DataFrame:
+    return merge_states(unpack_state(rows))
 
 
 def run_changes(messages: DataFrame, statuses: DataFrame, run: str, as_of: dt.datetime, namespace: str) -> bool:
@@ -62,23 +69,28 @@ def run_changes(messages: DataFrame, statuses: DataFrame, run: str, as_of: dt.da
     attempt, number = uuid.uuid4().hex, len(done)
     attempts = [*done.values(), attempt]
 
-    def append(rows: DataFrame, table: str) -> None:
-        catalog.write_table(rows.withColumn(ATTEMPT, F.lit(attempt)), namespace, table, "append")
+    def append(rows: DataFrame, table: str, key: str | None = None) -> None:
+        catalog.write_table(rows.withColumn(ATTEMPT, F.lit(attempt)), namespace, table, "append", key)
 
-    append(messages.select(*MESSAGE_COLUMNS).withColumn(SOURCE, F.lit(number)), "message_versions")
-    append(statuses.select(*STATUS_COLUMNS), "statuses")
-    append(rollup_state(statuses), "status_rollup")
-    stored = _rows_of(spark, namespace, "message_versions", attempts)
-    touched = messages.select("uuid").union(statuses.select("message_uuid")).where("uuid is not null").distinct()
-    current = newest_ranked(stored.join(touched, "uuid", "left_semi").select(stored.columns)).drop(SOURCE)
-    rollup = _rows_of(spark, namespace, "status_rollup", attempts)
-    rollup = rollup.join(touched.withColumnRenamed("uuid", "message_uuid"), "message_uuid", "left_semi").select(rollup.columns)
-    view = join_rollup(conform_messages(current), state_to_flat(merge_states(rollup)))
-    append(view.withColumn(RUN_NUMBER, F.lit(number)), "unified_changes")
+    def stored(table: str, of: list[str] = attempts) -> DataFrame:
+        return _rows_of(spark, namespace, table, of)
 
     # Messages without a uuid have no versions, and every one of them counts.
-    everything = newest_ranked(stored).drop(SOURCE).unionByName(stored.where("uuid is null").drop(SOURCE))
-    results = transform_all(everything, _rows_of(spark, namespace, "statuses", attempts), as_of)
+    messages = messages.select(*MESSAGE_COLUMNS)
+    append(messages.where("uuid is not null").withColumn(SOURCE, F.lit(number)), "message_versions", "uuid")
+    append(messages.where("uuid is null"), "messages_without_uuid")
+    append(statuses.select(*STATUS_COLUMNS), "statuses")
+    append(pack_state(rollup_state(statuses)), "status_rollup", "message_uuid")
+    current = newest_ranked(stored("message_versions")).drop(SOURCE)
+    view = join_rollup(conform_messages(current), state_to_flat(_merged_rollup(stored("status_rollup"))))
+    for table, key in (("message_versions", "uuid"), ("status_rollup", "message_uuid")):
+        touched = stored(table, [attempt]).select(F.col(key).alias("message_uuid")).distinct().withColumn(table, F.lit(True))
+        view = view.join(touched, "message_uuid", "left")
+    view = view.where("message_versions OR status_rollup").select(*unified_columns(), F.lit(number).alias(RUN_NUMBER))
+    append(view, "unified_changes", "message_uuid")
+
+    everything = current.unionByName(stored("messages_without_uuid"))
+    results = transform_all(everything, stored("statuses"), as_of)
     derived = {"duplicates": results.duplicates, "quality_report": results.quality_report,
                "dq_duplicate_messages": dq_duplicate_messages(everything), "dq_missing_required_fields": dq_missing_required_fields(everything)}
     for table, rows in derived.items():
@@ -99,7 +111,7 @@ def fold(spark: SparkSession, namespace: str) -> None:
     The rows left count as written by the last finished run. Nothing else may run meanwhile.
     """
     attempts = list(finished_runs(spark, namespace).values())
-    tables = {"unified_changes": _newest_view, "status_rollup": merge_states}
+    tables = {"unified_changes": _newest_view, "status_rollup": lambda rows: pack_state(_merged_rollup(rows))}
     for table, reduce in tables.items():
         rows = reduce(_rows_of(spark, namespace, table, attempts))
-        catalog.write_table(rows.withColumn(ATTEMPT, F.lit(attempts[-1])), namespace, table)
+        catalog.write_table(rows.withColumn(ATTEMPT, F.lit(attempts[-1])), namespace, table, key="message_uuid")

@@ -85,3 +85,8 @@ def test_fold_keeps_the_view(spark, namespace, runs):
     assert normalized(change_runs.read_view(spark, namespace).collect()) == expected(spark)
     change_runs.run_changes(messages(spark, []), statuses(spark, [status(9, "u2", "read", "2024-03-20 10:00:00")]), "three", AS_OF, namespace)
     assert {r.message_uuid: r.read for r in change_runs.read_view(spark, namespace).collect()}["u2"] == 2
+
+
+def test_reading_the_view_moves_no_rows(spark, namespace, runs):
+    runs()
+    assert "Exchange" not in change_runs.read_view(spark, namespace)._jdf.queryExecution().executedPlan().toString()
