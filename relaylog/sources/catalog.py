@@ -53,8 +53,8 @@ def write_table(df: DataFrame, namespace: str, table: str, mode: str = "replace"
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
     obs = Observation(f"rows_{uuid.uuid4().hex}")
-    rows = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = rows.repartition(BUCKETS, key).write.bucketBy(BUCKETS, key) if key else rows.write
+    rows = (df.repartition(BUCKETS, key) if key else df).observe(obs, F.count(F.lit(1)).alias("rows"))
+    writer = rows.write.bucketBy(BUCKETS, key) if key else rows.write
     writer = writer.format("parquet").option("compression", COMPRESSION)
     version = f"{table}__{uuid.uuid4().hex}"
     folder = f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/{version}"
