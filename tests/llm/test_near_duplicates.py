@@ -128,6 +128,25 @@ def test_a_pass_moves_no_more_text_than_there_is(monkeypatch, make_documents):
     assert len(moved) >= 3
 
 
+def test_texts_with_a_common_passage_are_not_compared(monkeypatch, make_documents):
+    """Made-up texts that have a third of their words in common, and one near copy."""
+    rng, placed, keep = random.Random(9), [], near_duplicates.Workspace.store
+    passage = [f"common{i}" for i in range(50)]
+    texts = [" ".join(passage + [f"w{rng.randrange(10**6)}" for _ in range(100)]) for _ in range(300)]
+    texts.append(texts[0] + " end")
+
+    def stored(self, table, purpose):
+        result = keep(self, table, purpose)
+        if purpose == "near-duplicate-blocks":
+            placed.append(result.count())
+        return result
+
+    monkeypatch.setattr(near_duplicates.Workspace, "store", stored)
+    found = near_duplicates.link_documents(make_documents(texts), words=5, percent=80).collect()
+    assert sorted(tuple(r) for r in found) == plain_components(texts, 5, 80)
+    assert placed[0] < 20
+
+
 def test_large_blocks_need_little_memory():
     """Two sides of a cluster with 1000 short texts each."""
     rng, words = random.Random(6), [f"w{i}" for i in range(40)]
